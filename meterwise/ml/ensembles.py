@@ -1,0 +1,44 @@
+"""Putting fitted trees together into ordinary Spark ML models, which can be saved and scored like any other.
+
+Spark offers the constructors only on the JVM side, so this module is the one place that calls them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark import SparkContext
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+
+WeightedTree = tuple[DecisionTreeRegressionModel, float]
+
+
+def _java_array(element_type, values: Sequence):
+    array = SparkContext._gateway.new_array(element_type, len(values))
+    for at, value in enumerate(values):
+        array[at] = value
+    return array
+
+
+def _regression_package():
+    return SparkContext._jvm.org.apache.spark.ml.regression
+
+
+def _java_trees(trees: Sequence[DecisionTreeRegressionModel]):
+    return _java_array(_regression_package().DecisionTreeRegressionModel, [tree._java_obj for tree in trees])
+
+
+def average_of(trees: Sequence[DecisionTreeRegressionModel]) -> RandomForestRegressionModel:
+    """The forest that predicts the mean of the trees."""
+    build = _regression_package().RandomForestRegressionModel
+    forest = RandomForestRegressionModel(build(f"forest_{uuid.uuid4().hex}", _java_trees(trees), trees[0].numFeatures))
+    return forest
+
+
+def weighted_sum_of(members: Sequence[WeightedTree]) -> GBTRegressionModel:
+    """The boosted model that predicts the weighted sum of the trees."""
+    trees, weights = zip(*members, strict=True)
+    java_weights = _java_array(SparkContext._jvm.double, [float(weight) for weight in weights])
+    build = _regression_package().GBTRegressionModel
+    return GBTRegressionModel(build(f"boosted_{uuid.uuid4().hex}", _java_trees(trees), java_weights, trees[0].numFeatures))
