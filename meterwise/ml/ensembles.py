@@ -10,6 +10,9 @@ from collections.abc import Sequence
 
 from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
+from pyspark.ml.wrapper import JavaModel
+
+from meterwise.ml.training import LABEL
 
 WeightedTree = tuple[DecisionTreeRegressionModel, float]
 
@@ -29,16 +32,24 @@ def _java_trees(trees: Sequence[DecisionTreeRegressionModel]):
     return _java_array(_regression_package().DecisionTreeRegressionModel, [tree._java_obj for tree in trees])
 
 
+def _configured(model: JavaModel, **settings) -> JavaModel:
+    model._set(labelCol=LABEL, **settings)._transfer_params_to_java()
+    return model
+
+
 def average_of(trees: Sequence[DecisionTreeRegressionModel]) -> RandomForestRegressionModel:
     """The forest that predicts the mean of the trees."""
-    build = _regression_package().RandomForestRegressionModel
-    forest = RandomForestRegressionModel(build(f"forest_{uuid.uuid4().hex}", _java_trees(trees), trees[0].numFeatures))
-    return forest
+    forest = _regression_package().RandomForestRegressionModel(
+        f"forest_{uuid.uuid4().hex}", _java_trees(trees), trees[0].numFeatures
+    )
+    return _configured(RandomForestRegressionModel(forest), numTrees=len(trees))
 
 
 def weighted_sum_of(members: Sequence[WeightedTree]) -> GBTRegressionModel:
     """The boosted model that predicts the weighted sum of the trees."""
     trees, weights = zip(*members, strict=True)
     java_weights = _java_array(SparkContext._jvm.double, [float(weight) for weight in weights])
-    build = _regression_package().GBTRegressionModel
-    return GBTRegressionModel(build(f"boosted_{uuid.uuid4().hex}", _java_trees(trees), java_weights, trees[0].numFeatures))
+    boosted = _regression_package().GBTRegressionModel(
+        f"boosted_{uuid.uuid4().hex}", _java_trees(trees), java_weights, trees[0].numFeatures
+    )
+    return _configured(GBTRegressionModel(boosted), maxIter=len(trees))

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.runtime import materialize
+from meterwise.runtime import concurrently, materialize
 from meterwise.sources.schemas import FARE, KEY
 
 FEATURES = "features"

@@ -54,11 +54,11 @@ def cleaning_preset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_dropoff_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """List the trips that lack a drop-off coordinate, and write all the others as ``trips``."""
+    """List the trips that lack a drop-off coordinate in ``missing_dropoffs``; the others go to ``trips``."""
     trips, dropoff = read_trips(spark, data_dir), [DROPOFF.longitude, DROPOFF.latitude]
     outputs = Outputs(spark, output_dir, "missing_dropoff_trips")
     outputs.table("trips", null_non_finite(drop_missing(trips, dropoff)))
-    return null_non_finite(missing_rows(trips, dropoff))
+    return outputs.table("missing_dropoffs", null_non_finite(missing_rows(trips, dropoff)))
 
 
 def exclude_voided_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,6 +23,9 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# With another mark for null than the empty text, a bare empty field reads as null but a quoted one stays text.
+_CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\0"}
+
 
 class Outputs:
     """The output folder of one job; a new folder in shared scratch space if none is given.
@@ -59,7 +62,7 @@ class Outputs:
         """Write ``<name>.csv`` as a folder of headed CSV files."""
         path = self.path(f"{name}.csv")
         df.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
-        return self.spark.read.schema(df.schema).options(**_CSV_OPTIONS, multiLine=True).csv(path)
+        return self.spark.read.schema(df.schema).options(**_CSV_READ_OPTIONS).csv(path)
 
     def submission(self, predictions: DataFrame) -> DataFrame:
         """Write ``submission.csv`` with the columns ``key`` and ``fare_amount``; no fare is an empty field."""
