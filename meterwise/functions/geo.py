@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterwise.functions.numeric import any_of, holds, is_finite
+from meterwise.functions.numeric import any_of, clamp, holds, is_finite
 
 EARTH_RADIUS_KM = 6378.137
 
@@ -84,6 +84,6 @@ def great_circle_km(
     from_lat, to_lat = F.radians(start.lat), F.radians(end.lat)
     turn = F.radians(end.lon) - F.radians(start.lon)
     cosine = F.sin(from_lat) * F.sin(to_lat) + F.cos(from_lat) * F.cos(to_lat) * F.cos(turn)
-    arc = F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0))) * radius
+    arc = F.acos(clamp(cosine, 1.0)) * radius
     travelled = F.when(start.differs_from(end), arc)
     return F.when(start.is_known() & end.is_known(), F.greatest(travelled, F.lit(float(at_least))))

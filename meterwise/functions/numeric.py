@@ -36,6 +36,16 @@ def is_positive(value: Column) -> Column:
     return (value > 0) & (value < math.inf)
 
 
+def has_value(value: Column) -> Column:
+    """As ``is_finite``, for derived columns: a filter computes its input anew wherever it is named."""
+    return F.abs(value.cast("double")) < math.inf
+
+
+def clamp(value: Column, limit: float) -> Column:
+    """``value`` held between minus and plus ``limit``. Null does not stay null, so test for it first."""
+    return F.least(F.greatest(value, F.lit(-limit)), F.lit(limit))
+
+
 def finite_or_null(value: Column) -> Column:
     """``value`` with NaN and infinity turned into null."""
     return F.when(is_finite(value), value)
@@ -62,6 +72,11 @@ def round_half_up(value: Column, digits: int = 1) -> Column:
     return value.try_cast(f"decimal(18,{digits})")
 
 
+def constants(values: Iterable[float]) -> Column:
+    """An array of finite doubles. For long lists this is much quicker to build than ``lit``."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def polynomial(x: Column, coefficients: Sequence[float]) -> Column:
     """The polynomial with the given coefficients, constant term first."""
     *lower, leading = coefficients

@@ -72,6 +72,7 @@ def prediction_grid(
     for name, step in ((x, "x_step"), (y, "y_step")):
         low, high = F.lit(moments[name]["minimum"]), F.lit(moments[name]["maximum"])
         values[name] = evenly_spaced(low, high, F.col(step), steps - 1)
-    grid = rows.sparkSession.range(steps * steps).selectExpr(f"int(id div {steps}) AS x_step", f"int(id % {steps}) AS y_step")
+    points = rows.sparkSession.range(steps * steps)
+    grid = points.selectExpr(f"int(id div {steps}) AS x_step", f"int(id % {steps}) AS y_step")
     scored = model.transform(assembler(features).transform(grid.withColumns(values)))
     return scored.select("x_step", "y_step", x, y, PREDICTION)

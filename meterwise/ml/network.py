@@ -15,7 +15,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasMaxIter, HasPredictionCol, HasSeed, HasStepSize, HasTol
+from pyspark.ml.param.shared import (
+    HasFeaturesCol,
+    HasLabelCol,
+    HasMaxIter,
+    HasPredictionCol,
+    HasSeed,
+    HasStepSize,
+    HasTol,
+)
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -111,7 +119,8 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
             losses += new_losses
             logger.info("Epoch %d: training MSE %.4f", len(losses), losses[-1] * scales[-1] ** 2)
 
-        model = NeuralModel(weights=weights.tolist(), means=means, scales=scales, losses=[loss * scales[-1] ** 2 for loss in losses])
+        in_label_units = [loss * scales[-1] ** 2 for loss in losses]
+        model = NeuralModel(weights=weights.tolist(), means=means, scales=scales, losses=in_label_units)
         return self._copyValues(model)
 
     def _standardised(self, dataset: DataFrame) -> tuple[DataFrame, int, list[float], list[float]]:

@@ -10,7 +10,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.functions.numeric import is_finite
+from meterwise.functions.numeric import has_value
 from meterwise.functions.power import box_cox, yeo_johnson
 from meterwise.ml.params import Saveable, param
 from meterwise.ml.power_likelihood import BINS_PER_UNIT, BOX_COX, HIGHEST_POWER, YEO_JOHNSON, best_exponent
@@ -34,7 +34,7 @@ def _summarise(df: DataFrame, value: str, method: str, by: Sequence[str]) -> Dat
         powers.append(powers[-1] * offset)
     return (
         df.select(*by, F.col(value).cast("double").alias("_value"))
-        .where(is_finite(F.col("_value")))
+        .where(has_value(F.col("_value")))
         .withColumn("_logarithm", _logarithm(F.col("_value"), method))
         .withColumn("centre", (F.floor(logarithm * BINS_PER_UNIT) + 0.5) / BINS_PER_UNIT)
         .withColumn("_offset", logarithm - F.col("centre"))
@@ -74,6 +74,10 @@ class PowerModel(_PowerParams, Model):
     def getExponent(self) -> float | None:
         return self.getOrDefault(self.exponent)
 
+    def exponent_column(self) -> Column:
+        """The exponent as a constant column, for reports."""
+        return F.lit(self.getExponent()).cast("double")
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         exponent, transform = self.getExponent(), _TRANSFORMS[self.getOrDefault(self.method)]
         result = F.lit(None) if exponent is None else transform(F.col(self.getInputCol()), exponent)

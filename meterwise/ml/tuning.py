@@ -101,10 +101,10 @@ def trial_table(spark: SparkSession, results: Sequence[StageResult]) -> DataFram
 
 def stage_table(spark: SparkSession, results: Sequence[StageResult], validation_rows: int) -> DataFrame:
     """One row per stage, with its number of trials and the best settings so far."""
-    rows = [
-        (number, result.stage.name, len(result.trials), *_described(result.best), validation_rows, result.best.validation_rmse)
-        for number, result in enumerate(results, start=1)
-    ]
+    rows = []
+    for number, result in enumerate(results, start=1):
+        stage = number, result.stage.name, len(result.trials)
+        rows.append((*stage, *_described(result.best), validation_rows, result.best.validation_rmse))
     outcome = "validation_rows bigint, validation_rmse double"
     return small_table(spark, rows, f"stage int, setting string, trials int, {_TRIAL_COLUMNS}, {outcome}")
 

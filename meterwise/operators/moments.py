@@ -14,32 +14,40 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.distributions import student_critical_value
 
+# ``variance`` and ``std`` are those of a sample, and ``sigma`` is the deviation of a population.
+MOMENTS = ("n", "mean", "variance", "std", "sigma", "minimum", "maximum")
+
 
 def varies(value: Column) -> Column:
     """An aggregate: there are at least two different values."""
     return F.min(value) < F.max(value)
 
 
-def moment_columns(value: Column) -> dict[str, Column]:
-    """Aggregates by name: ``n``, ``mean``, sample ``variance`` and ``std``, population ``sigma``, extremes."""
+def moment_sums(value: Column) -> list[Column]:
+    """The aggregates from which ``finish_moments`` works out the ``MOMENTS``."""
     value = value.cast("double")
-    count, spread = F.count(value), varies(value)
-    population_variance = F.when(spread, F.var_pop(value)).when(count > 0, 0.0)
-    sample_variance = F.when(count > 1, population_variance * (count / (count - 1)))
-    return {
-        "n": count,
-        "mean": F.when(spread, F.avg(value)).otherwise(F.min(value)),
-        "variance": sample_variance,
-        "std": F.sqrt(sample_variance),
-        "sigma": F.sqrt(population_variance),
-        "minimum": F.min(value),
-        "maximum": F.max(value),
-    }
-
-
-def group_moments(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with the ``moment_columns`` of its non-null values."""
-    return df.groupBy(*by).agg(*(column.alias(name) for name, column in moment_columns(F.col(value)).items()))
+    sums = {"n": F.count, "mean": F.avg, "variance": F.var_samp, "minimum": F.min, "maximum": F.max}
+    return [aggregate(value).alias(name) for name, aggregate in sums.items()]
+
+
+def finish_moments(sums: DataFrame) -> DataFrame:
+    """Make the ``moment_sums`` exact where all values are equal, and add the two deviations."""
+    n, variance, spread = F.col("n"), F.col("variance"), F.col("minimum") < F.col("maximum")
+    sample_variance = F.when(spread, variance).when(n > 1, 0.0)
+    return sums.withColumns(
+        {
+            "mean": F.when(spread, F.col("mean")).otherwise(F.col("minimum")),
+            "variance": sample_variance,
+            "std": F.sqrt(sample_variance),
+            "sigma": F.when(spread, F.sqrt(variance * (n - 1) / n)).when(n > 0, 0.0),
+        }
+    )
+
+
+def group_moments(df: DataFrame, value: str, by: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """One row per group with the ``MOMENTS`` of its non-null values, and any further aggregates by name."""
+    further = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return finish_moments(df.groupBy(*by).agg(*moment_sums(F.col(value)), *further))
 
 
 def mean_interval(mean: Column, std: Column, size: Column, level: float = 0.95) -> tuple[Column, Column]:

@@ -11,8 +11,9 @@ from meterwise.functions.numeric import holds
 from meterwise.operators.features import CENTS, DISTANCE
 from meterwise.operators.joins import attach
 from meterwise.operators.moments import group_moments, mean_interval
+from meterwise.operators.quantiles import sketched_percentiles
 from meterwise.operators.ranking import with_position
-from meterwise.runtime import materialize
+from meterwise.runtime import materialize, store
 from meterwise.sources.schemas import KEY
 
 IS_INLIER = "is_inlier"
@@ -79,41 +80,53 @@ def mark_by_zscore(df: DataFrame, rule: ZScoreRule, value: str = DISTANCE) -> Da
 class IntervalRule:
     """Trims fares under ``below_cents`` that have ``min_rows`` trips, by the interval of their mean distance.
 
-    The interval is Student's at ``level``, with the row count of the whole table as its sample size.
+    The interval is Student's at ``level``. Its sample size is the row count of the whole table, or else that of
+    the fare.
     """
 
     below_cents: int = 1650
     min_rows: int = 4
     level: float = 0.95
+    sized_by_table: bool = True
 
 
-def _with_interval(df: DataFrame, rule: IntervalRule, value: str) -> DataFrame:
-    """Add the bounds ``_low`` and ``_high``, which are null at fares that the rule leaves alone."""
-    moments = materialize(group_moments(df, value, [CENTS]))
-    total = moments.agg(F.sum("n")).first()[0] or 0
-    low, high = mean_interval(F.col("mean"), F.col("std"), F.lit(total), rule.level)
-    trimmed = moments.where((F.col(CENTS) < rule.below_cents) & (F.col("n") >= rule.min_rows))
-    return attach(df, trimmed.select(CENTS, low.alias("_low"), high.alias("_high")), [CENTS], "left")
+CHEAP_FARES = IntervalRule()
+
+# The share of a common fare's trips at either end among which those to trim are sought.
+_TAIL_SHARE = 0.01
+
+
+def _with_interval(df: DataFrame, rule: IntervalRule, value: str, **aggregates: Column) -> DataFrame:
+    """Add the bounds ``_low`` and ``_high`` and further aggregates; all null at fares that the rule leaves alone."""
+    per_fare = materialize(group_moments(df, value, [CENTS], **aggregates))
+    size = F.lit(per_fare.agg(F.sum("n")).first()[0] or 0) if rule.sized_by_table else F.col("n")
+    low, high = mean_interval(F.col("mean"), F.col("std"), size, rule.level)
+    trimmed = per_fare.where((F.col(CENTS) < rule.below_cents) & (F.col("n") >= rule.min_rows))
+    return attach(df, trimmed.select(CENTS, low.alias("_low"), high.alias("_high"), *aggregates), [CENTS], "left")
 
 
 def mark_by_interval_position(
-    df: DataFrame, rule: IntervalRule = IntervalRule(), value: str = DISTANCE, key: str = KEY
+    df: DataFrame, rule: IntervalRule = CHEAP_FARES, value: str = DISTANCE, key: str = KEY
 ) -> DataFrame:
     """Add ``is_inlier``, reading the whole parts of the two bounds as numbers of trips to trim.
 
     The lower bound says how many of the fare's shortest trips go, and the upper how many of its longest.
-    Equal values are ordered by key. Only fares that lose a trip are sorted.
+    Equal values are ordered by key. Where that is a small part of a fare's trips, only its tails are sorted.
     """
-    bounded = _with_interval(df, rule, value)
-    loses_trips = holds((F.col("_high") >= 1) & F.col(value).isNotNull())
-    ranked = with_position(bounded.where(loses_trips), [value, key], [CENTS], position="_place", size="_size")
-    place = F.col("_place")
+    x, place = F.col(value), F.col("_place")
+    tails = sketched_percentiles(x, [100 * _TAIL_SHARE, 100 - 100 * _TAIL_SHARE], rank_error=_TAIL_SHARE / 4)
+    bounded = _with_interval(df, rule, value, _n=F.count(x), _short=tails[0], _long=tails[1])
+    tails_suffice = F.col("_high") <= F.col("_n") * _TAIL_SHARE / 2
+    in_a_tail = (x <= F.col("_short")) | (x >= F.col("_long"))
+    at_risk = holds((F.col("_high") >= 1) & x.isNotNull() & (in_a_tail | ~tails_suffice))
+
+    ranked = with_position(store(bounded.where(at_risk)), [value, key], [CENTS], position="_place", size="_size")
     inside = (place >= F.floor("_low")) & (place < F.col("_size") - F.floor("_high"))
-    untouched = bounded.where(~loses_trips).select(*df.columns, F.lit(True).alias(IS_INLIER))
-    return ranked.select(*df.columns, inside.alias(IS_INLIER)).unionByName(untouched)
+    safe = bounded.where(~at_risk).select(*df.columns, F.lit(True).alias(IS_INLIER))
+    return ranked.select(*df.columns, inside.alias(IS_INLIER)).unionByName(safe)
 
 
-def mark_by_interval_value(df: DataFrame, rule: IntervalRule = IntervalRule(), value: str = DISTANCE) -> DataFrame:
+def mark_by_interval_value(df: DataFrame, rule: IntervalRule = CHEAP_FARES, value: str = DISTANCE) -> DataFrame:
     """Add ``is_inlier``, reading the two bounds as the least and greatest value that may stay."""
     outside = holds(~F.col(value).between(F.col("_low"), F.col("_high")))
     return _with_interval(df, rule, value).select(*df.columns, (~outside).alias(IS_INLIER))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.numeric import finite_or_null
 from meterwise.operators.cleaning import is_missing
 from meterwise.operators.joins import join_groups
-from meterwise.operators.moments import group_moments, moment_columns
+from meterwise.operators.moments import finish_moments, group_moments, moment_sums
 from meterwise.operators.quantiles import QUARTILES, exact_quartiles, sketched_percentiles
 
 # The rows of a summary table, in order, and the statistic that each one shows.
@@ -38,11 +38,8 @@ def _as_numbers(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ``column_name`` with the count, moments and extremes of its finite values."""
-    rows = {
-        name: [aggregate.alias(statistic) for statistic, aggregate in moment_columns(F.col(name)).items()]
-        for name in columns
-    }
-    return aggregate_rows(_as_numbers(df, columns), "column_name", rows)
+    sums = {name: moment_sums(F.col(name)) for name in columns}
+    return finish_moments(aggregate_rows(_as_numbers(df, columns), "column_name", sums))
 
 
 def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -7,16 +7,14 @@ row's position is its place in its range plus the number of rows in earlier rang
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.operators.joins import broadcast_if_small, join_groups
-from meterwise.runtime import materialize, small_table
+from meterwise.runtime import materialize, small_table, store
 
 POSITION = "position"
-SIZE = "size"
 RANGE = "_range"
 
 
@@ -24,7 +22,7 @@ def sort_into_ranges(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """Store the rows in sorted ranges, with the range's number and a ``_row`` that counts up inside it."""
     ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     marks = {RANGE: F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(ranged.withColumns(marks))
+    return store(ranged.withColumns(marks))
 
 
 def range_offsets(ranged: DataFrame, by: Sequence[str], weight: Column) -> DataFrame:
@@ -64,45 +62,6 @@ def with_position(
     return join_groups(ranged, range_offsets(ranged, by, F.lit(1)), [*by, RANGE]).select(*df.columns, *added)
 
 
-def _reaches(df: DataFrame, key: str, position: Column) -> Column:
-    """A condition that holds from a position of the unique ``key`` onwards; ``position`` may use ``size``.
-
-    Only the keys are sorted. The rows themselves are then picked by a comparison, which reaches the scan.
-    """
-    keys = with_position(df.select(key), [key], size=SIZE)
-    first = keys.where(F.col(POSITION) >= position).agg(F.min(key)).first()[0]
-    return F.lit(False) if first is None else F.col(key) >= first
-
-
-def head_rows(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """The first ``rows`` rows in the order of a unique key; all if there are fewer."""
-    return df.where(~_reaches(df, key, F.lit(rows)))
-
-
-def in_tail(df: DataFrame, rows: int, key: str, at_most: Fraction = Fraction(1)) -> Column:
-    """A condition that holds for the last ``rows`` rows by a unique key, but ``at_most`` a share of all."""
-    share = F.expr(f"{SIZE} * {at_most.numerator} div {at_most.denominator}")
-    return _reaches(df, key, F.col(SIZE) - F.least(F.lit(rows), share))
-
-
-def tail_rows(df: DataFrame, rows: int, key: str) -> DataFrame:
-    """The last ``rows`` rows in the order of a unique key; all if there are fewer."""
-    return df.where(in_tail(df, rows, key))
-
-
-def tail_split(df: DataFrame, test_share: Fraction, key: str) -> DataFrame:
-    """Add ``split``: 'test' for the last ``test_share`` of the rows by key, rounded up, else 'train'."""
-    train_share = 1 - test_share
-    is_test = _reaches(df, key, F.expr(f"{SIZE} * {train_share.numerator} div {train_share.denominator}"))
-    return df.withColumn("split", F.when(is_test, "test").otherwise("train"))
-
-
-def head_split(df: DataFrame, train_rows: int, key: str) -> DataFrame:
-    """Add ``position`` by key and ``split``: 'train' for the first ``train_rows`` rows, else 'test'."""
-    is_train = F.col(POSITION) < train_rows
-    return with_position(df, [key]).withColumn("split", F.when(is_train, "train").otherwise("test"))
-
-
 def newest_rows(df: DataFrame, key: str, version: str) -> DataFrame:
     """Of each key, the row with the greatest ``version``.
 

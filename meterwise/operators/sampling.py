@@ -9,13 +9,14 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterwise.operators.slicing import locate
 from meterwise.sources.schemas import KEY
 
 logger = logging.getLogger(__name__)
@@ -30,15 +31,6 @@ FETCHED_TICKETS = 20_000
 _TICKET_BITS = 64
 
 
-def _find(counts: Iterable[tuple], position: int) -> tuple:
-    """Of (item, count) pairs in item order: the item at a position, the position inside it, and its count."""
-    for item, count in sorted(counts):
-        if position < count:
-            return item, position, count
-        position -= count
-    raise RuntimeError("The table changed while it was being split")
-
-
 def _count_by(tickets: DataFrame, item: Column) -> list[tuple]:
     return [tuple(row) for row in tickets.groupBy(item).count().collect()]
 
@@ -47,10 +39,10 @@ def _ticket_at(tickets: DataFrame, buckets: Sequence[tuple], position: int) -> C
     """The (ticket, key) pair at a 0-based position, given the counts of the widest buckets."""
     shift = _TICKET_BITS - BITS_PER_PASS
     while True:
-        bucket, position, count = _find(buckets, position)
+        bucket, position, count = locate(buckets, position)
         inside = tickets.where(F.shiftright("ticket", shift) == bucket)
         if count <= FETCHED_TICKETS or shift == 0:
-            (ticket, key), _, _ = _find(_count_by(inside, F.struct("ticket", "key")), position)
+            (ticket, key), _, _ = locate(_count_by(inside, F.struct("ticket", "key")), position)
             return F.struct(F.lit(ticket).cast("bigint").alias("ticket"), F.lit(key).alias("key"))
         shift = max(shift - BITS_PER_PASS, 0)
         buckets = _count_by(inside, F.shiftright("ticket", shift))

@@ -12,8 +12,8 @@ from meterwise.operators.features import DISTANCE, IS_AIRPORT, with_distance, wi
 from meterwise.operators.moments import Line, fit_line, line_columns
 from meterwise.operators.outliers import TWO_SIDED, UPPER_TAIL, with_zscore
 from meterwise.operators.profile import aggregate_rows
-from meterwise.operators.ranking import tail_split
 from meterwise.operators.sampling import TEST_SHARE
+from meterwise.operators.slicing import tail_split
 from meterwise.plans.steps import cleaned_trips, distinct_scoring_trips, in_split
 from meterwise.sources.schemas import FARE, KEY, PASSENGERS
 from meterwise.sources.sinks import Outputs

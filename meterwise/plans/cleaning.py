@@ -14,14 +14,15 @@ from meterwise.operators.cleaning import (
     WIDE8_MOVING,
     drop_missing,
     has_both_ends,
+    keep_positive,
     lacks_any,
     missing_rows,
     null_non_finite,
 )
-from meterwise.operators.features import CENTS, with_fare_cents
+from meterwise.operators.features import CENTS, DISTANCE, with_distance, with_fare_cents
 from meterwise.operators.joins import exclude_rows, frequent_groups, stack
 from meterwise.operators.profile import filter_audit
-from meterwise.plans.steps import FEWEST_STUDIED_TRIPS, cleaned_trips, is_half_unit_fare
+from meterwise.plans.steps import FEWEST_STUDIED_TRIPS, cleaned_trips, distinct_scoring_trips, is_half_unit_fare
 from meterwise.sources.schemas import KEY
 from meterwise.sources.sinks import Outputs
 from meterwise.sources.tables import read_scoring_trips, read_table, read_trips
@@ -53,6 +54,16 @@ def cleaning_preset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_audit(trips, presets).withColumnRenamed("filter", "preset")
 
 
+def complete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the trips that have a value in every column, however implausible: the least that a learner needs."""
+    return drop_missing(read_trips(spark, data_dir))
+
+
+def moving_scoring_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the scoring trips that cover some distance, each once and with that distance. No fare is needed."""
+    return keep_positive(with_distance(distinct_scoring_trips(spark, data_dir)), DISTANCE)
+
+
 def missing_dropoff_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the trips that lack a drop-off coordinate in ``missing_dropoffs``; the others go to ``trips``."""
     trips, dropoff = read_trips(spark, data_dir), [DROPOFF.longitude, DROPOFF.latitude]

@@ -34,7 +34,8 @@ def hourly_airport_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_percentile_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Save the exact fare of moving trips at every fifth percentile from 10 to 100 as ``fare_percentiles.csv``."""
-    values = exact_percentiles(cleaned_trips(spark, data_dir, WIDE8_MOVING), FARE, REPORTED_PERCENTILES)
+    trips = cleaned_trips(spark, data_dir, WIDE8_MOVING)
+    values = exact_percentiles(trips, FARE, REPORTED_PERCENTILES, few_values=True)
     wanted = small_table(spark, zip(REPORTED_PERCENTILES), "percentile int")
     report = wanted.join(values, "percentile", "left").coalesce(1).sortWithinPartitions("percentile")
     return Outputs(spark, output_dir, "fare_percentile_report").csv("fare_percentiles", report)
@@ -108,4 +109,5 @@ def fare_linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_fare_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fare on distance for each calendar month, to show how the tariff moves over the years."""
     trips = with_features(cleaned_trips(spark, data_dir, WIDE.timed()))
-    return count_as_trips(group_lines(trips, DISTANCE, FARE, ["year", "month"])).withColumnRenamed("mean_y", "mean_fare")
+    lines = group_lines(trips, DISTANCE, FARE, ["year", "month"])
+    return count_as_trips(lines).withColumnRenamed("mean_y", "mean_fare")

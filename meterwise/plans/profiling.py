@@ -70,7 +70,8 @@ def labelled_vs_scoring_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def moments(trips: DataFrame, side: str) -> DataFrame:
         table = column_moments(with_features(in_city.keep(trips)), BASE_FEATURES)
-        return table.select("column_name", "n", "mean", "sigma").toDF("feature", f"{side}_rows", f"{side}_mean", f"{side}_std")
+        names = {"column_name": "feature", "n": f"{side}_rows", "mean": f"{side}_mean", "sigma": f"{side}_std"}
+        return table.select(*names).withColumnsRenamed(names)
 
     labelled = moments(read_trips(spark, data_dir), "labelled")
     scoring = moments(distinct_scoring_trips(spark, data_dir), "scoring")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from meterwise.functions.geo import SHORTEST_KM
 from meterwise.operators.cleaning import TIGHT, WIDE8, has_both_ends, null_non_finite
 from meterwise.operators.features import CENTS, DISTANCE, fare_distances
-from meterwise.operators.ranking import head_rows, head_split, tail_rows, with_position
+from meterwise.operators.ranking import with_position
 from meterwise.operators.sampling import SEED, sample_exact, with_folds, with_holdout, with_three_way_split
+from meterwise.operators.slicing import head_rows, head_split, tail_rows
 from meterwise.plans.steps import cleaned_trips
 from meterwise.sources.schemas import KEY
 from meterwise.sources.tables import read_scoring_trips, read_trips

@@ -19,7 +19,8 @@ from meterwise.ml.training import training_matrix
 from meterwise.ml.tuning import load_settings
 from meterwise.operators.cleaning import TIGHT
 from meterwise.operators.features import BASE_FEATURES, with_features
-from meterwise.operators.ranking import in_tail, newest_rows
+from meterwise.operators.ranking import newest_rows
+from meterwise.operators.slicing import in_tail
 from meterwise.plans.steps import boosting_matrices, cleaned_trips, distinct_scoring_trips, timed_trips
 from meterwise.sources.csv_lines import accepted_lines, parse_lines, read_lines, rejected_lines
 from meterwise.sources.files import is_finished
@@ -69,7 +70,8 @@ def fare_submission_job(
     outputs, scoring = Outputs(spark, output_dir, "fare_submission_job"), distinct_scoring_trips(spark, data_dir)
     trips = TIGHT.keep(timed_trips(read_trips(spark, data_dir), outputs))
     held_out = in_tail(trips, scoring.where(is_scorable()).count() or 1, KEY, at_most=Fraction(1, 2))
-    train, validation, box_cox = boosting_matrices(trips.withColumn("split", F.when(held_out, "validation").otherwise("train")))
+    split = F.when(held_out, "validation").otherwise("train")
+    train, validation, box_cox = boosting_matrices(trips.withColumn("split", split))
 
     fit = fit_with_patience(train, validation, load_settings(spark, settings_path) if settings_path else settings)
     logger.info("Best round %d, with validation RMSE %.4f", fit.best_round, fit.best_rmse)
@@ -106,4 +108,5 @@ def csv_to_submission_restart(
     if not is_finished(spark, model_path):
         matrix = training_matrix(outputs.table_once("training_table", training_table), BASE_FEATURES, key="line_id")
         save_model(spark, fare_model(fit_boosted(matrix, settings)), model_path)
-    return _submit(score_trips(load_model(spark, model_path), outputs.table_once("scoring_trips", scoring_trips)), outputs)
+    scoring = outputs.table_once("scoring_trips", scoring_trips)
+    return _submit(score_trips(load_model(spark, model_path), scoring), outputs)

@@ -53,6 +53,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder.
+
+    It suits large tables better than ``materialize``, as readers can skip columns and rows. Partitions are not kept.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, "stored")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few fitted numbers or settings, which Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema)

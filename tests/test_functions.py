@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterwise.functions.clock import calendar_parts, circle_point, parse_pickup_time, rush_hour_flag
-from meterwise.functions.distributions import normal_quantile, normal_upper_tail, student_critical_value
+from meterwise.functions.distributions import normal_upper_tail, student_critical_value, with_normal_quantile
 from meterwise.functions.geo import AIRPORTS, DROPOFF, PICKUP, SHORTEST_KM, great_circle_km, touches
 from meterwise.functions.numeric import round_half_up, to_cents
 from meterwise.functions.power import box_cox, yeo_johnson
@@ -51,6 +51,21 @@ def test_other_times_are_null(spark):
     assert evaluate(spark, parse_pickup_time, texts, "string") == [None] * len(texts)
 
 
+def test_only_the_exact_layout_is_read(spark):
+    good, marks = "2012-06-15 17:26:21 UTC", ["", " ", "\t", "+", "-", ".", ":", "T", "Z", "0", "9", "00", "９"]
+    once = {good[:at] + mark + good[at + 1 :] for at in range(len(good) + 1) for mark in marks}
+    texts = sorted({text[:at] + mark + text[at + 1 :] for text in once for at in range(len(text)) for mark in marks})
+
+    def strictly(text: str) -> datetime | None:
+        try:
+            time = datetime.strptime(text, "%Y-%m-%d %H:%M:%S UTC")
+        except ValueError:
+            return None
+        return time if f"{time} UTC" == text else None
+
+    assert evaluate(spark, parse_pickup_time, texts, "string") == [strictly(text) for text in texts]
+
+
 def test_rush_hour_includes_both_ends(spark):
     assert evaluate(spark, rush_hour_flag, [15, 16, 20, 21, None], "int") == [0, 1, 1, 0, 0]
 
@@ -105,8 +120,10 @@ def test_power_transforms(spark):
 def test_normal_quantile(spark):
     shares = [1e-300, 1e-13, 1e-9, 0.001, 0.074, 0.076, 0.3, 0.5, 0.9, 0.975, 1 - 1e-12]
     expected = [NormalDist().inv_cdf(share) for share in shares]
-    assert evaluate(spark, normal_quantile, shares) == pytest.approx(expected, rel=1e-14)
-    assert evaluate(spark, normal_quantile, [0.0, 1.0, -1.0, None]) == [None] * 4
+    rows = with_normal_quantile(small_table(spark, zip([*shares, 0.0, 1.0, -1.0, None]), "x double"), "z", F.col(X))
+    quantiles = [row.z for row in rows.collect()]
+    assert quantiles[:-4] == pytest.approx(expected, rel=1e-14)
+    assert quantiles[-4:] == [None] * 4
 
 
 def test_normal_upper_tail(spark):

@@ -19,6 +19,7 @@ from tests.support import as_pandas, assert_same_rows, featured, read_csv
 
 FOREST = ForestSettings(trees=8, depth=6)
 BOOSTING = BoostingSettings(rounds=6, depth=4, rate=0.4, min_leaf_rows=3, patience=2)
+STOCHASTIC = replace(BOOSTING, row_fraction=0.5, shrink_every_tree=True)
 
 
 def in_key_order(df) -> pd.DataFrame:
@@ -29,7 +30,8 @@ def assert_predicts_well(rows: pd.DataFrame, held_out: pd.Series, limit: float =
     """The held-out error is under ``limit`` times that of predicting the mean fare."""
     assert np.isfinite(rows.prediction).all()
     fares = rows.fare_amount
-    assert (fares - rows.prediction)[held_out].abs().mean() < limit * (fares - fares[~held_out].mean())[held_out].abs().mean()
+    error_of_mean = (fares[held_out] - fares[~held_out].mean()).abs().mean()
+    assert (fares - rows.prediction)[held_out].abs().mean() < limit * error_of_mean
 
 
 def assert_metrics_describe(rows: pd.DataFrame, folder, by: str = "split") -> None:
@@ -104,7 +106,8 @@ def test_forest_jobs(spark, small_dir, tmp_path, job, kept, test_part, expected_
 
     importances = read_csv(tmp_path / "importances.csv").set_index("feature").importance
     assert (importances.sum(), importances.idxmax()) == (pytest.approx(1), "distance")
-    assert len(pd.read_parquet(tmp_path / "unreadable_times.parquet")) == len(featured(small_dir, "labelled WHERE NOT timed"))
+    set_aside = pd.read_parquet(tmp_path / "unreadable_times.parquet")
+    assert len(set_aside) == len(featured(small_dir, "labelled WHERE NOT timed"))
     if expected_use:
         complete = featured(small_dir, "labelled WHERE timed AND located AND fare_amount + passenger_count IS NOT NULL")
         complete = complete[~complete.trip_key.isin(rows.trip_key[is_test])]
@@ -116,7 +119,7 @@ def test_forest_jobs(spark, small_dir, tmp_path, job, kept, test_part, expected_
     "job, kept, held_out, limit",
     [
         (partial(boosting.default_boosted_fit, settings=BOOSTING), "wide", "test", 0.45),
-        (partial(boosting.stochastic_boosted_fit, settings=replace(BOOSTING, row_fraction=0.5, shrink_every_tree=True)), "tight", "validation", 0.45),
+        (partial(boosting.stochastic_boosted_fit, settings=STOCHASTIC), "tight", "validation", 0.45),
         (networks.neural_fare_job, "wide", "test", 0.6),
         (networks.deep_neural_fit, "tight", "test", 0.5),
     ],
@@ -196,14 +199,18 @@ def test_feature_importances(spark, small_dir):
 
 
 def test_every_model_family_beats_the_mean(spark, medium_dir):
-    errors = as_pandas(comparisons.model_family_comparison(spark, medium_dir, FOREST, BOOSTING)).set_index(["split", "model"])
+    errors = as_pandas(comparisons.model_family_comparison(spark, medium_dir, FOREST, BOOSTING))
+    errors = errors.set_index(["split", "model"])
     assert errors.r2["train", "mean"] == pytest.approx(0, abs=1e-9)
     assert (errors.mae["test"][["forest", "boosted", "neural"]] < errors.mae["test", "mean"] / 2).all()
 
 
 @pytest.mark.parametrize(
     "job",
-    [partial(submissions.fare_submission_job, settings=BOOSTING), partial(submissions.saved_forest_scoring, settings=FOREST)],
+    [
+        partial(submissions.fare_submission_job, settings=BOOSTING),
+        partial(submissions.saved_forest_scoring, settings=FOREST),
+    ],
 )
 def test_submissions_can_be_repeated_from_the_saved_model_alone(spark, medium_dir, tmp_path, job):
     result = job(spark, medium_dir, str(tmp_path))
@@ -217,7 +224,8 @@ def test_submissions_can_be_repeated_from_the_saved_model_alone(spark, medium_di
 
 
 def test_odd_scoring_trips_all_get_a_row(spark, odd_dir):
-    rows, trips = in_key_order(submissions.fare_submission_job(spark, odd_dir, settings=BOOSTING)), featured(odd_dir, "scoring")
+    rows = in_key_order(submissions.fare_submission_job(spark, odd_dir, settings=BOOSTING))
+    trips = featured(odd_dir, "scoring")
     assert rows.trip_key.tolist() == trips.trip_key.tolist()
     assert rows.scorable.tolist() == (trips.located & trips.timed).tolist() == np.isfinite(rows.fare_amount).tolist()
 

@@ -71,7 +71,8 @@ def test_rounds_left(errors, left):
 
 
 def test_each_shrunk_tree_removes_its_share_of_the_error(spark):
-    rows = table(spark, ((f"k{at}", at % 2, 10.0 * (at % 2)) for at in range(20)), "trip_key string, x int, fare_amount double")
+    two_fares = ((f"k{at}", at % 2, 10.0 * (at % 2)) for at in range(20))
+    rows = table(spark, two_fares, "trip_key string, x int, fare_amount double")
     matrix = training_matrix(rows, ["x"])
     fit = fit_with_patience(matrix, matrix, BoostingSettings(rounds=3, depth=1, rate=0.25, shrink_every_tree=True))
     assert fit.train_rmse == pytest.approx([5 * 0.75, 5 * 0.75**2, 5 * 0.75**3])
@@ -101,7 +102,8 @@ def test_network_gradients_match_finite_differences():
     def evaluate(at):
         return network_kernels.loss_and_gradient(network_kernels.layers(at, widths), inputs, labels)
 
-    slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in 1e-6 * np.eye(len(weights))]
+    steps = 1e-6 * np.eye(len(weights))
+    slopes = [(evaluate(weights + step)[0] - evaluate(weights - step)[0]) / 2e-6 for step in steps]
     np.testing.assert_allclose(evaluate(weights)[1], slopes, atol=1e-7)
 
 

@@ -15,7 +15,7 @@ from meterwise.operators.outliers import (
     mark_by_zscore,
     with_zscore,
 )
-from meterwise.plans.outliers import interval_position_trim, two_sided_outlier_filter
+from meterwise.plans.outliers import interval_position_trim, interval_value_trim, two_sided_outlier_filter
 from tests.brute_force import mean_interval
 from tests.support import assert_same_rows, featured, read_csv, table
 
@@ -73,6 +73,12 @@ def test_interval_bounds_as_positions(spark, cents, distances, kept):
     assert kept_distances(mark_by_interval_position(one_fare(spark, cents, distances))) == kept
 
 
+def test_a_common_fare_is_trimmed_from_its_tails_with_ties_by_key(spark):
+    distances = [0.5] * 5 + [2 + step / 3000 for step in range(3000)] + [9.0] * 5
+    trimmed = mark_by_interval_position(one_fare(spark, 650, distances)).where("NOT is_inlier")
+    assert sorted(row.trip_key for row in trimmed.collect()) == ["k00", "k01", "k3008", "k3009"]
+
+
 def test_interval_bounds_as_values(spark):
     assert kept_distances(mark_by_interval_value(one_fare(spark, 650, TENTHS))) == [1.4, 1.5, 1.6, 1.7]
 
@@ -88,6 +94,16 @@ def test_interval_position_trim(spark, data_dir, many_partitions, either_join):
     assert_same_rows(interval_position_trim(spark, data_dir), pd.concat(kept))
 
 
+def test_interval_value_trim(spark, data_dir):
+    trips = featured(data_dir, "labelled WHERE wide8").assign(distance=lambda rows: rows.positive_distance)
+    kept = []
+    for cents, fare in trips.groupby("fare_cents"):
+        if cents < 1650 and len(fare) >= 4:
+            fare = fare[fare.distance.between(*mean_interval(fare.distance, len(fare)))]
+        kept.append(fare[["trip_key", "fare_cents", "distance"]])
+    assert_same_rows(interval_value_trim(spark, data_dir), pd.concat(kept))
+
+
 def test_the_two_sided_filter_reports_its_counts(spark, odd_dir, tmp_path):
     after = two_sided_outlier_filter(spark, odd_dir, str(tmp_path)).count()
     before = len(featured(odd_dir, "labelled WHERE minimal AND located"))
