@@ -36,10 +36,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in store.listStatus(location)]
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file unless the path exists."""
+    store, location = _locate(spark, path)
+    store.createNewFile(location)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
-    store, location = _locate(spark, child(folder, _FINISHED_MARK))
-    store.create(location).close()
+    create_empty(spark, child(folder, _FINISHED_MARK))
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:

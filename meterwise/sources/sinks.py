@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.runtime import fresh_folder
-from meterwise.sources.files import child, is_finished, mark_finished
+from meterwise.sources.files import child, create_empty, exists, is_finished, mark_finished
 from meterwise.sources.schemas import CSV_KEY, FARE, KEY
-from meterwise.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
 
@@ -30,27 +29,33 @@ _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\0"}
 class Outputs:
     """The output folder of one job; a new folder in shared scratch space if none is given.
 
-    Each output has its own name inside the folder. A rerun replaces those and leaves the rest alone. The
-    writing methods return what they wrote, read back from storage, so that later steps do not compute it again.
+    Each output has its own name inside the folder. The writing methods return what they wrote, read back from
+    storage, so that later steps do not compute it again.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None, job: str):
-        self.spark = spark
+        self.spark, self.job = spark, job
         self.folder = str(folder) if folder else fresh_folder(spark, job)
         logger.info("%s writes to %s", job, self.folder)
 
     def path(self, name: str) -> str:
-        return child(self.folder, name)
+        """Where an output goes. A rerun may replace it, so whatever this job did not put there is refused."""
+        path, claim = child(self.folder, name), child(self.folder, "_claims", f"{self.job}.{name}")
+        if not exists(self.spark, claim):
+            if exists(self.spark, path):
+                raise FileExistsError(f"{path} was not written by {self.job}; choose another output folder")
+            create_empty(self.spark, claim)
+        return path
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Write ``<name>.parquet``, in the layout that the readers of a data folder expect."""
-        path = table_path(self.folder, name)
+        path = self.path(f"{name}.parquet")
         df.write.parquet(path, mode="overwrite")
         return self.spark.read.schema(df.schema).parquet(path)
 
     def table_once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The table that an earlier run finished in this folder. If there is none, it is built and written first."""
-        path = table_path(self.folder, name)
+        path = self.path(f"{name}.parquet")
         if is_finished(self.spark, path):
             logger.info("Reusing %s", path)
             return self.spark.read.parquet(path)

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.sources.files import child, is_file
-from meterwise.sources.schemas import TABLES
+from meterwise.sources.schemas import TABLES, as_ddl
+
+# Bounds the work that a stream has to repeat after a stop.
+FILES_PER_BATCH = 1000
 
 
 class MissingColumnError(ValueError):
@@ -16,13 +19,11 @@ def table_path(folder: str, name: str) -> str:
     return child(folder, f"{name}.parquet")
 
 
-def _as_declared(stored: DataFrame, name: str) -> DataFrame:
+def _require_columns(stored: DataFrame, name: str) -> None:
     """Given a schema, Spark fills absent columns with nulls, and every filter would then drop every row."""
-    schema = TABLES[name]
-    missing = [column for column in schema if column not in stored.columns]
+    missing = [column for column in TABLES[name] if column not in stored.columns]
     if missing:
         raise MissingColumnError(f"Table {name} lacks: {', '.join(missing)}")
-    return stored.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in schema.items()))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     Values are left as stored, NaN included, so that filters still reach the scan.
     """
-    return _as_declared(spark.read.parquet(table_path(data_dir, name)), name)
+    stored = spark.read.parquet(table_path(data_dir, name))
+    _require_columns(stored, name)
+    return stored.selectExpr(*(f"CAST({column} AS {kind}) AS {column}" for column, kind in TABLES[name].items()))
 
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,14 +46,11 @@ def read_scoring_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scoring_trips")
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table as a stream: files that are added to its folder arrive as new rows."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """A table as a stream with its declared schema: files that are added to its folder arrive as new rows."""
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    _require_columns(spark.read.parquet(path), name)
+    reader = spark.readStream.schema(as_ddl(TABLES[name])).option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a pattern, so a single file is named by a pattern that only it matches.
     source = child(data_dir, f"{{{name}.parquet}}") if is_file(spark, path) else path
-    return _as_declared(reader.parquet(source), name)
+    return reader.parquet(source)

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterwise.sources.sinks import Outputs
-from meterwise.sources.tables import table_path
+
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
@@ -28,8 +31,22 @@ def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Remembered keys outgrow memory, so streams started in here use RocksDB, unless the session names a store."""
+    is_chosen = spark.conf.get(STATE_STORE_SETTING, None) is not None
+    if not is_chosen:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+    try:
+        yield
+    finally:
+        if not is_chosen:
+            spark.conf.unset(STATE_STORE_SETTING)
+
+
 def _catch_up(writer: DataStreamWriter, outputs: Outputs) -> None:
-    query = writer.option("checkpointLocation", outputs.path("progress")).trigger(availableNow=True).start()
+    with _state_on_disk(outputs.spark):
+        query = writer.option("checkpointLocation", outputs.path("progress")).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
@@ -38,7 +55,7 @@ def _catch_up(writer: DataStreamWriter, outputs: Outputs) -> None:
 
 def append_to_table(stream: DataFrame, outputs: Outputs, name: str, *partition_by: str) -> DataFrame:
     """Append the stream to a table and return the table. Its commit log hides the files of a stopped batch."""
-    path = table_path(outputs.folder, name)
+    path = outputs.path(f"{name}.parquet")
     writer = stream.writeStream.format("parquet").option("path", path)
     _catch_up(writer.partitionBy(*partition_by) if partition_by else writer, outputs)
     return outputs.spark.read.schema(stream.schema).parquet(path)

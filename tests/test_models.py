@@ -56,6 +56,11 @@ def test_a_forest_is_the_mean_of_all_its_different_trees(train, held_out):
     assert metrics(forest, held_out).r2 > 0.85
 
 
+def test_a_deep_forest_keeps_to_its_budget_of_leaves(train):
+    forest = fit_forest(train, ForestSettings(trees=2, depth=18, max_leaves=10))
+    assert all(1 < tree.numNodes < 2 * 10 for tree in forest.trees)
+
+
 @pytest.mark.parametrize("fit", [fit_forest, fit_boosted, NeuralRegressor().fit])
 def test_no_rows_is_a_plain_error(train, fit):
     with pytest.raises(ValueError, match="No trips"):
