@@ -19,8 +19,8 @@ PREDICTION = "prediction"
 
 # Tree learners shuffle one set of histograms per partition, so partitions are made large. A small table still
 # gets a few, of up to the lower size, to keep several cores busy.
-PARTITION_ROWS = 1_000_000
-SMALL_PARTITION_ROWS = 100_000
+PARTITION_ROWS = 500_000
+SMALL_PARTITION_ROWS = 50_000
 SMALL_TABLE_PARTITIONS = 8
 
 

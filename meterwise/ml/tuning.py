@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.ml.boosting import BoostingSettings, fit_with_patience
 from meterwise.runtime import concurrently, small_table
 
-# Where the search starts. Every level of every tree is a Spark job, so trials get a small budget of rounds: it
+# Where the search starts. Every level of every fit is a Spark job, so trials get a small budget of rounds: it
 # only has to rank the candidates. Raise it for a finer search; the patience then ends trials that go nowhere.
-TUNING_START = BoostingSettings(rounds=30, depth=5, rate=0.2, min_leaf_rows=20, patience=1000)
+TUNING_START = BoostingSettings(rounds=50, depth=5, min_leaf_rows=20, patience=1000, trees_per_fit=10)
 
 _TRIAL_COLUMNS = (
     "feature_fraction double, leaves int, row_fraction double, penalty double, min_leaf_rows int, rounds int"
@@ -32,7 +32,7 @@ class Stage:
 
 STAGES = (
     Stage("feature_fraction", "feature_fraction", (0.6, 0.8, 1.0)),
-    Stage("leaves", "depth", (3, 4, 5, 6)),
+    Stage("leaves", "depth", (4, 5, 6)),
     Stage("row_fraction", "row_fraction", (0.6, 0.8, 1.0)),
     Stage("penalty", "penalty", (0.0, 0.01, 0.1)),
     Stage("min_leaf_rows", "min_leaf_rows", (5, 20, 50, 100)),

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from meterwise.operators.ranking import POSITION, with_position
 from meterwise.runtime import store
 
-# About this many keys are fetched at a time. Each sample narrows the search some fiftyfold.
-SAMPLED_KEYS = 40_000
+# About this many keys are fetched at a time. Each sample narrows the search nearly twentyfold.
+SAMPLED_KEYS = 5_000
 
 
 def locate(counts: Iterable[tuple], position: int) -> tuple:

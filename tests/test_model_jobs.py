@@ -19,7 +19,7 @@ from tests.support import as_pandas, assert_same_rows, featured, read_csv
 
 FOREST = ForestSettings(trees=8, depth=6)
 BOOSTING = BoostingSettings(rounds=6, depth=4, rate=0.4, min_leaf_rows=3, patience=2)
-STOCHASTIC = replace(BOOSTING, row_fraction=0.5, shrink_every_tree=True)
+STOCHASTIC = replace(BOOSTING, row_fraction=0.5)
 
 
 def in_key_order(df) -> pd.DataFrame:
@@ -175,7 +175,7 @@ def test_prediction_surface(spark, small_dir):
 
 
 def test_tuning_changes_one_setting_at_a_time_and_feeds_the_submission(spark, small_dir, tmp_path):
-    start = BoostingSettings(rounds=2, depth=3, min_leaf_rows=20)
+    start = BoostingSettings(rounds=2, depth=3, min_leaf_rows=20, trees_per_fit=2)
     stages = as_pandas(boosting.boosted_tuning_job(spark, small_dir, str(tmp_path), start))
     names = ["feature_fraction", "leaves", "row_fraction", "penalty", "min_leaf_rows"]
     assert stages.setting.tolist() == names
