@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark import SparkContext
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, RandomForestRegressionModel
-from pyspark.ml.wrapper import JavaModel
 
 from meterwise.ml.training import LABEL
 
@@ -32,9 +31,10 @@ def _java_trees(trees: Sequence[DecisionTreeRegressionModel]):
     return _java_array(_regression_package().DecisionTreeRegressionModel, [tree._java_obj for tree in trees])
 
 
-def _configured(model: JavaModel, **settings) -> JavaModel:
-    model._set(labelCol=LABEL, **settings)._transfer_params_to_java()
-    return model
+def _configured(java_model, **settings):
+    for name, value in {"labelCol": LABEL, **settings}.items():
+        java_model.set(java_model.getParam(name), value)
+    return java_model
 
 
 def average_of(trees: Sequence[DecisionTreeRegressionModel]) -> RandomForestRegressionModel:
@@ -42,7 +42,7 @@ def average_of(trees: Sequence[DecisionTreeRegressionModel]) -> RandomForestRegr
     forest = _regression_package().RandomForestRegressionModel(
         f"forest_{uuid.uuid4().hex}", _java_trees(trees), trees[0].numFeatures
     )
-    return _configured(RandomForestRegressionModel(forest), numTrees=len(trees))
+    return RandomForestRegressionModel(_configured(forest, numTrees=len(trees)))
 
 
 def weighted_sum_of(members: Sequence[WeightedTree]) -> GBTRegressionModel:
@@ -52,4 +52,4 @@ def weighted_sum_of(members: Sequence[WeightedTree]) -> GBTRegressionModel:
     boosted = _regression_package().GBTRegressionModel(
         f"boosted_{uuid.uuid4().hex}", _java_trees(trees), java_weights, trees[0].numFeatures
     )
-    return _configured(GBTRegressionModel(boosted), maxIter=len(trees))
+    return GBTRegressionModel(_configured(boosted, maxIter=len(trees)))

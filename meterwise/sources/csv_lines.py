@@ -105,8 +105,9 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
         .withColumn("_fields", _split_fields(F.col("_line")))
         .withColumns(texts)
         .withColumns(values)
-        # Behind a generator, a filter on the status cannot be rewritten into parsing each line many times.
-        .select(*lines.columns, *schema, F.inline(F.array(_verdict(schema))))
+        # Spark would rewrite a later filter to parse the line anew for each condition. A generator stops that.
+        .select(*lines.columns, F.inline(F.array(F.struct(*schema, _verdict(schema).alias("_verdict")))))
+        .select(*lines.columns, *schema, "_verdict.*")
     )
 
 

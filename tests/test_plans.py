@@ -4,8 +4,11 @@ import re
 
 import pytest
 
+from meterwise.operators.cleaning import TIGHT
 from meterwise.operators.ranking import newest_rows
 from meterwise.plans import distances, fares, features, ingest, outliers, places, selection
+from meterwise.sources.csv_lines import accepted_lines, parse_lines
+from meterwise.sources.schemas import TRIPS
 from meterwise.sources.tables import read_table
 from tests.support import physical_plan
 
@@ -62,6 +65,11 @@ def test_a_line_is_split_into_fields_only_once(spark, small_dir):
     assert physical_plan(ingest.csv_file_audit(spark, small_dir)).count("regexp_extract_all") == 1
 
 
+def test_filters_on_parsed_fields_do_not_repeat_the_parsing(spark, small_dir):
+    parsed = accepted_lines(parse_lines(read_table(spark, small_dir, "trip_lines"), TRIPS))
+    assert physical_plan(TIGHT.timed().keep(parsed)).count("regexp_extract_all") == 1
+
+
 def test_old_versions_are_dropped_before_the_shuffle(spark, small_dir):
     plan = physical_plan(newest_rows(read_table(spark, small_dir, "trip_feed"), "trip_key", "delivery_id"))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
