@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 from meterwise.llm.arrays import as_binary, plain_words, text_slices
 from meterwise.llm.secret_features import CONTEXT_CHARACTERS, LONGEST_WORD, SHORTEST_WORD, candidate_spans, describe
 from meterwise.llm.tables import DOC_ID, ROW, TEXT, whole_text
-from meterwise.runtime import ship_with_tasks, store
+from meterwise.runtime import fresh_folder, ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
@@ -112,7 +112,11 @@ def fit_secret_filter(
     if examples.select("label").distinct().count() < 2:
         raise ValueError("The findings must include both secrets and false alarms")
     forest = RandomForestClassifier(numTrees=trees, maxDepth=10, featureSubsetStrategy="onethird", seed=0)
-    return SecretFilter(forest.fit(examples), dictionary)
+    # A newly fitted forest holds on to its session through its training summary, and a session cannot always be sent
+    # to tasks. One that comes back from storage has no summary.
+    path = fresh_folder(findings.sparkSession, "secret-forest")
+    forest.fit(examples).save(path)
+    return SecretFilter(RandomForestClassificationModel.load(path), dictionary)
 
 
 def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None, threshold: float = 0.5) -> DataFrame:
