@@ -35,6 +35,9 @@ HASH_SEED = 42
 _SHINGLES_AT_ONCE = (1 << 16) - 1
 _NODES_AT_ONCE = 50_000
 
+# A path numbers the choices of block that led to a bucket.
+_ROOT_PATH = 1
+
 
 @dataclass(frozen=True)
 class SimHash:
@@ -87,7 +90,7 @@ def _bounded_buckets(nodes: DataFrame, rule: SimHash) -> DataFrame:
     rule that allows seven levels, and so at most 4 ** 7 masks however large the corpus.
     """
     blocks = rule.max_distance + 1
-    waiting, masks, settled = nodes.withColumn("path", F.lit(1).cast("long")), {1: 0}, []
+    waiting, masks, settled = nodes, {_ROOT_PATH: 0}, []
     while masks:
         steps = [
             (path, path * blocks + block, wider)
@@ -124,7 +127,7 @@ def _links(nodes: DataFrame, rule: SimHash) -> DataFrame:
 
 def group_fingerprints(prints: DataFrame, rule: SimHash = SimHash()) -> DataFrame:
     """Add to stored rows of ``doc_id`` and ``fingerprint`` the least id that each can reach, as ``component_id``."""
-    nodes = store(prints.groupBy("fingerprint").agg(F.min(DOC_ID).alias("node")))
+    nodes = store(prints.groupBy("fingerprint").agg(F.min(DOC_ID).alias("node"), F.lit(_ROOT_PATH).alias("path")))
     roots = connected_components(store(_links(nodes, rule)))
     components = nodes.join(roots, "node", "left").withColumn("component_id", F.coalesce("root", "node"))
     return join_salted(prints, components, ["fingerprint"], DOC_ID).select(DOC_ID, "fingerprint", "component_id")
