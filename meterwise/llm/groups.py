@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.runtime import store
@@ -61,9 +61,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     step, other, still = _small_star, _large_star, 0
     while still < 2:
-        seen = Observation()
-        stepped = step(links).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        links = store(stepped.observe(seen, F.count_if("moved").alias("moves")).drop("moved"))
-        still = 0 if seen.get["moves"] else still + 1
-        step, other = other, step
+        stepped = store(step(links).groupBy("high", "low").agg(F.max("moved").alias("moved")))
+        still = 0 if stepped.where("moved").count() else still + 1
+        links, step, other = stepped.drop("moved"), other, step
     return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
