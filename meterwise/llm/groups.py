@@ -1,4 +1,4 @@
-"""Joins and connected components that stay even when one key holds most of the rows."""
+"""Shuffles: freeing them, and joins and connected components that stay even when one key holds most rows."""
 
 from __future__ import annotations
 
@@ -10,12 +10,24 @@ from pyspark.sql import functions as F
 from meterwise.runtime import store
 
 _SALT = "_salt"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_and_release(df: DataFrame) -> DataFrame:
+    """``store``, after which Spark frees the shuffle files behind ``df`` at once rather than at some later time."""
+    settings = df.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return store(df)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def join_salted(
     rows: DataFrame,
     groups: DataFrame,

@@ -5,8 +5,9 @@ prefixes of at least that length, and only the earliest of them is not a repeat.
 the corpus, so it is divided in a way that never parts equal windows:
 
 1. A window's *anchor* is the least hash of the shorter strings inside it, so equal windows have equal anchors.
-   Consecutive windows with one anchor form a *segment*. If its anchor occurs nowhere else, it repeats nothing.
-2. The other segments are gathered by anchor. Copies of a segment are entered once, under their earliest place.
+   Consecutive windows with one anchor form a *segment*. If its anchor occurs only once, it repeats nothing.
+2. The other segments are gathered by anchor. Copies of a segment are entered once, under their earliest place. The
+   segments of a very common anchor are first split into single windows, each anchored by all its bytes.
 3. Tasks sort the suffixes of their segments column by column (``bwt``) and report each window that comes first.
 4. The windows of step 2 that were not reported are the repeats, and their bytes go.
 
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterwise.llm.arrays import (
-    SLICE_BYTES,
     as_binary,
     bounds_of,
     flatten,
@@ -38,19 +38,25 @@ from meterwise.llm.arrays import (
     whole_groups,
 )
 from meterwise.llm.bwt import sort_suffixes
-from meterwise.llm.groups import shuffle_partitions
+from meterwise.llm.groups import shuffle_partitions, store_and_release
 from meterwise.llm.tables import DOC_ID, TEXT, one_text_per_id
 from meterwise.llm.task_files import private_folder
-from meterwise.runtime import fresh_folder, ship_with_tasks
+from meterwise.runtime import fresh_folder, ship_with_tasks, store
+from meterwise.sources.files import qualified
 
 ship_with_tasks(__name__)
 
-COLLECTION_SEGMENTS = 16_384
+CROWD = 16_384
 
+# Most segments that a task gets are copies, so it takes several crowds' worth into one collection.
+_CROWDS_PER_COLLECTION = 4
 # Hashing is fastest on pieces that fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
+# Segments and single windows overlap, so cutting them out multiplies the bytes.
+_CUT_AT_ONCE = 1 << 16
 # Anchors that collide only cost time, and short ones shuffle smaller.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
+_PLACE_MASK = np.uint64((1 << 24) - 1)
 
 _PLACE = {DOC_ID: pa.int64(), "start": pa.int32()}
 _ANCHORED = pa.schema({"anchor": pa.int64(), **_PLACE, "windows": pa.int32(), "surplus": pa.bool_()})
@@ -60,16 +66,28 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "length": pa.int64()}))
 _RESULT = pa.schema({DOC_ID: pa.int64(), "n_bytes": pa.int64(), "removed": _SPANS, "kept": pa.binary()})
 
 
+def _anchors(data: np.ndarray, gram: int, grams_per_window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For the window at each place of the data and at its end: its anchor, and whether it has that anchor twice."""
+    anchors, twice = np.zeros(len(data) + 1, np.uint64), np.zeros(len(data) + 1, bool)
+    for at in range(0, len(data), _HASHED_AT_ONCE):
+        hashes = gram_hashes(data[at : at + _HASHED_AT_ONCE + gram + grams_per_window - 2], gram)
+        # With their places in the low bits, the least hash is found once from the left and once from the right.
+        placed = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
+        leftmost, rightmost = (sliding_minima(side, grams_per_window) for side in (placed, placed ^ _PLACE_MASK))
+        anchors[at : at + len(leftmost)] = hashes.take((leftmost & _PLACE_MASK).view(np.int64))
+        twice[at : at + len(leftmost)] = leftmost ^ rightmost != _PLACE_MASK
+    return anchors, twice
+
+
 def _segments(docs: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
-    """For each segment of the documents: its anchor, its document's id, its start there and its number of windows."""
+    """For each segment of the documents: its anchor, its document's id, its start there and its number of windows.
+
+    A segment that has its anchor twice may repeat itself, and is listed twice.
+    """
     data, bounds = flatten(docs[TEXT])
     gram = max(1, 2 * window // 5)
     longest = window - gram + 1
-    anchors = np.zeros(len(data) + 1, np.uint64)
-    for at in range(0, len(data), _HASHED_AT_ONCE):
-        hashes = gram_hashes(data[at : at + _HASHED_AT_ONCE + window - 1], gram)
-        minima = sliding_minima(hashes, longest)
-        anchors[at : at + len(minima)] = minima
+    anchors, twice = _anchors(data, gram, longest)
 
     window_stops = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     is_edge = np.concatenate(([True], anchors[1:] != anchors[:-1]))
@@ -78,15 +96,14 @@ def _segments(docs: pa.RecordBatch, window: int) -> tuple[np.ndarray, ...]:
     # Periodic text keeps one anchor for any length; it is cut so that the strings of a collection stay short.
     parts = -(-np.diff(edges) // longest)
     starts = np.repeat(edges[:-1], parts) + longest * ranges(np.zeros_like(parts), parts)
-    windows = np.diff(starts, append=len(data))
     rows = np.searchsorted(bounds, starts, "right") - 1
-    inside = starts < window_stops[rows]
-    starts, windows, rows = starts[inside], windows[inside], rows[inside]
-    return anchors[starts] & _ANCHOR_MASK, docs[DOC_ID].to_numpy()[rows], starts - bounds[rows], windows
+    listings = (starts < window_stops[rows]) * (1 + np.logical_or.reduceat(twice, starts))
+    columns = anchors[starts] & _ANCHOR_MASK, docs[DOC_ID].to_numpy()[rows], starts - bounds[rows]
+    return tuple(np.repeat(column, listings) for column in (*columns, np.diff(starts, append=len(data))))
 
 
-def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
-    """Per document, the list of its segments whose anchor is ``shared`` with another segment."""
+def _shared_segments(texts: DataFrame, window: int, crowd: int) -> DataFrame:
+    """The segments whose anchor another segment has too. They are ``crowded`` if more than ``crowd`` have it."""
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,47 +114,67 @@ def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
             yield pa.record_batch([anchors, *others, surplus], _ANCHORED)
 
     # Two segments of a batch prove their anchor shared. The surplus is dealt out by document, so that no anchor
-    # floods a task. The texts come in the order of their ids, so a task that is run again picks the same two.
-    anchored = texts.mapInArrow(anchor, from_arrow_schema(_ANCHORED))
+    # floods a task. Sorting first makes a task that is run again pick the same two.
+    anchored = texts.sortWithinPartitions(DOC_ID).mapInArrow(anchor, from_arrow_schema(_ANCHORED))
     together = Window.partitionBy("anchor", F.when(F.col("surplus"), F.col(DOC_ID)))
-    shared = anchored.withColumn("met", F.count("*").over(together)).where(F.col("surplus") | (F.col("met") > 1))
-    return _listed(shared, "shared", "anchor", "start", "windows")
+    counted = anchored.withColumn("met", F.count("*").over(together))
+    shared = store_and_release(counted.where(F.col("surplus") | (F.col("met") > 1)).drop("surplus", "met"))
+    crowds = shared.groupBy("anchor").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
+    # Both sides are stored, so Spark broadcasts the crowds if they are few and else splits their skewed partitions.
+    return shared.join(store_and_release(crowds), "anchor", "left").fillna({"crowded": False})
 
 
-def _listed(rows: DataFrame, name: str, *fields: str) -> DataFrame:
+def _listed(rows: DataFrame, name: str) -> DataFrame:
     """The rows of each document as one list, which its length bounds. Partial lists would only enlarge the shuffle."""
-    by_document = rows.select(DOC_ID, *fields).repartition(DOC_ID).groupBy(DOC_ID)
-    return by_document.agg(F.collect_list(F.struct(*fields)).alias(name))
+    listed = F.collect_list(F.struct(*rows.drop(DOC_ID).columns))
+    return rows.repartition(DOC_ID).groupBy(DOC_ID).agg(listed.alias(name))
 
 
-def _cut_out(texts_with_shared: DataFrame, window: int) -> DataFrame:
-    """One row for each shared segment, with its bytes."""
+def _earliest_copies(segments: pa.RecordBatch) -> pa.RecordBatch:
+    """Of equal segments only the earliest, with the order of the rows kept."""
+    by_place = np.lexsort((segments["start"].to_numpy(), segments[DOC_ID].to_numpy()))
+    _, firsts = np.unique(segments["segment"].dictionary_encode().indices.to_numpy()[by_place], return_index=True)
+    return segments.take(np.sort(by_place[firsts]))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch[TEXT], SLICE_BYTES // 4):
-                data, bounds = flatten(batch[TEXT][rows])
-                owners = batch["shared"][rows].value_parent_indices()
-                anchors, starts, windows = (field.to_numpy() for field in batch["shared"][rows].flatten().flatten())
-                sizes = windows + window - 1
-                cuts = data[ranges(bounds[owners.to_numpy()] + starts, sizes)]
-                segments = unflatten(cuts, bounds_of(sizes))
-                yield pa.record_batch([anchors, batch[DOC_ID][rows].take(owners), starts, segments], _SEGMENTS)
 
-    return texts_with_shared.mapInArrow(cut, from_arrow_schema(_SEGMENTS))
+def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return unflatten(data[ranges(starts, sizes)], bounds_of(sizes))
 
 
-def _earliest_copies(segments: DataFrame) -> DataFrame:
-    """Each distinct segment once, at its earliest place.
+def _cut_out(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The ``shared`` segments of the documents with their bytes, and whether they are ``crowded``."""
+    data, bounds = flatten(docs[TEXT])
+    owners, shared = docs["shared"].value_parent_indices().to_numpy(), docs["shared"].flatten()
+    starts, sizes = shared.field("start").to_numpy(), shared.field("windows").to_numpy() + window - 1
+    cuts = _substrings(data, bounds[owners] + starts, sizes)
+    segments = pa.record_batch([shared.field("anchor"), docs[DOC_ID].take(owners), starts, cuts], _SEGMENTS)
+    return segments.append_column("crowded", shared.field("crowded"))
 
-    The place is packed into one decimal, whose minimum Spark can keep in a hash table before the shuffle.
-    """
-    starts_per_id = 1 << 31
-    place = F.col(DOC_ID).cast("decimal(19)") * starts_per_id + F.col("start")
-    start = F.pmod("place", F.lit(starts_per_id))
-    doc_id = F.call_function("div", F.col("place") - start, F.lit(starts_per_id))
-    earliest = segments.groupBy("anchor", "segment").agg(F.min(place).alias("place"))
-    return earliest.select("anchor", doc_id.alias(DOC_ID), start.cast("int").alias("start"), "segment")
+
+def _single_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    data, bounds = flatten(segments["segment"])
+    windows = np.diff(bounds) - window + 1
+    places, owners = ranges(bounds[:-1], windows), np.repeat(segments[DOC_ID].to_numpy(), windows)
+    anchors, starts = gram_hashes(data, window)[places] & _ANCHOR_MASK, ranges(segments["start"].to_numpy(), windows)
+    cuts = _substrings(data, places, np.full_like(places, window))
+    return pa.record_batch([anchors, owners, starts, cuts], _SEGMENTS)
+
+
+def _gather(texts_with_shared: DataFrame, window: int) -> DataFrame:
+    """The shared segments with their bytes, sorted by anchor. A batch sends only one copy of each."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [_cut_out(batch[rows], window) for rows in text_slices(batch[TEXT], _CUT_AT_ONCE)]
+            segments = _earliest_copies(pa.concat_batches(parts))
+            is_crowded = segments["crowded"].to_numpy(False)
+            yield segments.drop_columns("crowded").filter(~is_crowded)
+            crowded = segments.filter(is_crowded)
+            for rows in text_slices(crowded["segment"], _CUT_AT_ONCE):
+                yield _earliest_copies(_single_windows(crowded[rows], window))
+
+    segments = texts_with_shared.mapInArrow(cut, from_arrow_schema(_SEGMENTS))
+    return segments.repartition(shuffle_partitions(segments), "anchor").sortWithinPartitions("anchor")
 
 
 def _first_windows(segments: pa.RecordBatch, window: int, scratch: str) -> pa.RecordBatch:
@@ -166,9 +203,9 @@ def _may_overlap(segments: pa.RecordBatch, window: int) -> np.ndarray:
     return accompanied | [text.find(core) != text.rfind(core) for text, core in cores]
 
 
-def _first_by_suffix_order(segments: DataFrame, window: int, collection_segments: int, scratch: str) -> DataFrame:
+def _first_by_suffix_order(gathered: DataFrame, window: int, collection_rows: int, scratch: str) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection in whole_groups(batches, "anchor", collection_segments):
+        for collection in map(_earliest_copies, whole_groups(batches, "anchor", collection_rows)):
             contested = _may_overlap(collection, window)
             if contested.any():
                 yield _first_windows(collection.filter(contested), window, scratch)
@@ -176,15 +213,7 @@ def _first_by_suffix_order(segments: DataFrame, window: int, collection_segments
             windows = np.diff(flatten(alone["segment"])[1]) - window + 1
             yield pa.record_batch([alone[DOC_ID], alone["start"], windows], _RUNS)
 
-    by_anchor = segments.repartition(shuffle_partitions(segments), "anchor").sortWithinPartitions("anchor")
-    return by_anchor.mapInArrow(sort, from_arrow_schema(_RUNS))
-
-
-def _first_in_crowds(segments: DataFrame, window: int) -> DataFrame:
-    """Split the segments of anchors that outgrow a collection into single windows, which spread by their bytes."""
-    shifted = segments.withColumn("shift", F.explode(F.sequence(F.lit(0), F.length("segment") - window)))
-    single = {"segment": F.substring("segment", F.col("shift") + 1, window), "start": F.col("start") + F.col("shift")}
-    return _earliest_copies(shifted.withColumns(single)).select(DOC_ID, "start", F.lit(1).alias("windows"))
+    return gathered.mapInArrow(sort, from_arrow_schema(_RUNS))
 
 
 def _window_mask(runs: pa.ListScalar, size: int) -> np.ndarray:
@@ -203,27 +232,25 @@ def _without_repeats(text: bytes, shared: pa.ListScalar, first: pa.ListScalar, w
     return [(start, stop - start) for start, stop in zip(starts, stops, strict=True)], kept
 
 
-def remove_repeats(
-    docs: DataFrame, window: int = 100, collection_segments: int = COLLECTION_SEGMENTS, scratch: str | None = None
-) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = CROWD, scratch: str | None = None) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the ``removed`` spans as byte ``start`` and ``length``, and ``kept``.
 
     A byte is removed if it lies in a string of ``window`` bytes that also starts earlier: in a document with a
     smaller id, or further up in the same one. Strings are judged on the input and never cross documents. ``kept``
-    is binary, since a cut can fall inside a character. A task sorts about ``collection_segments`` segments at a
-    time, in files under ``scratch`` (by default in the shared folder) that it removes again.
+    is binary, since a cut can fall inside a character. ``crowd`` bounds the segments of one anchor that a task sorts
+    together. It does so in files under ``scratch``, by default in the shared folder, and removes them again.
 
     Null texts are empty, texts shorter than a window stay whole, and long ones need no special care. Rows with a
     null id are left out, and of rows that share an id the one with the greatest text stands for all. Other columns
     are ignored. No documents give no rows.
     """
-    scratch = scratch or fresh_folder(docs.sparkSession, "suffixes")
+    scratch = qualified(docs.sparkSession, scratch or fresh_folder(docs.sparkSession, "suffixes"))
     texts = one_text_per_id(docs)
-    shared = _shared_segments(texts, window)
-    distinct = _earliest_copies(_cut_out(texts.join(shared, DOC_ID), window))
-    crowds = distinct.groupBy("anchor").agg(F.count("segment").alias("size")).where(F.col("size") > collection_segments)
-    first = _first_by_suffix_order(distinct.join(crowds, "anchor", "anti"), window, collection_segments, scratch)
-    first = first.union(_first_in_crowds(distinct.join(crowds, "anchor", "semi"), window))
+    shared = _listed(_shared_segments(texts, window, crowd), "shared")
+    # Both joins below read one and the same shuffle of the texts.
+    texts = texts.repartition(DOC_ID)
+    gathered = _gather(texts.join(shared, DOC_ID), window)
+    first = _listed(_first_by_suffix_order(gathered, window, _CROWDS_PER_COLLECTION * crowd, scratch), "first")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -233,5 +260,5 @@ def remove_repeats(
                 removed, kept = zip(*(_without_repeats(*document, window) for document in documents), strict=True)
                 yield pa.record_batch([batch[DOC_ID][rows], [len(text) for text in whole], removed, kept], _RESULT)
 
-    judged = texts.join(shared, DOC_ID, "left").join(_listed(first, "first", "start", "windows"), DOC_ID, "left")
+    judged = texts.join(shared, DOC_ID, "left").join(first, DOC_ID, "left")
     return judged.mapInArrow(remove, from_arrow_schema(_RESULT))

@@ -38,9 +38,11 @@ def named_texts(docs: DataFrame) -> DataFrame:
 
 
 def one_text_per_id(docs: DataFrame) -> DataFrame:
-    """``named_texts``, partitioned and ordered by id. Of rows that share an id, the greatest text is taken."""
-    by_id = named_texts(docs).repartition(DOC_ID).groupBy(DOC_ID)
-    return by_id.agg(F.max(TEXT).alias(TEXT)).sortWithinPartitions(DOC_ID)
+    """``named_texts`` with the greatest text of rows that share an id. The ids alone tell whether there are any."""
+    texts = named_texts(docs)
+    if texts.groupBy(DOC_ID).count().where(F.col("count") > 1).isEmpty():
+        return texts
+    return texts.groupBy(DOC_ID).agg(F.max(TEXT).alias(TEXT))
 
 
 def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
