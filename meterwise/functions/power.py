@@ -6,16 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _bend(logarithm: Column, exponent: float) -> Column:
-    return F.expm1(logarithm * exponent) / exponent if exponent else logarithm
+def _bend(logarithm: Column, exponent: float | Column) -> Column:
+    power = F.lit(exponent)
+    return F.when(power == 0, logarithm).otherwise(F.try_divide(F.expm1(logarithm * power), power))
 
 
-def box_cox(value: Column, exponent: float) -> Column:
+def box_cox(value: Column, exponent: float | Column) -> Column:
     """``(value ** exponent - 1) / exponent``, or the logarithm at exponent 0; null unless ``value > 0``."""
     return _bend(F.log(value), exponent)
 
 
-def yeo_johnson(value: Column, exponent: float) -> Column:
+def yeo_johnson(value: Column, exponent: float | Column) -> Column:
     """The extension of Box-Cox to zero and negative values. It maps 0 to 0."""
     above = _bend(F.log1p(value), exponent)
     below = -_bend(F.log1p(-value), 2 - exponent)

@@ -14,6 +14,8 @@ from meterwise.functions.numeric import has_value
 from meterwise.functions.power import box_cox, yeo_johnson
 from meterwise.ml.params import Saveable, param
 from meterwise.ml.power_likelihood import BINS_PER_UNIT, BOX_COX, HIGHEST_POWER, YEO_JOHNSON, best_exponent
+from meterwise.operators.joins import attach
+from meterwise.runtime import materialize
 
 _TRANSFORMS = {BOX_COX: box_cox, YEO_JOHNSON: yeo_johnson}
 
@@ -61,6 +63,18 @@ def group_exponents(df: DataFrame, value: str, by: Sequence[str], method: str =
     return _summarise(df, value, method, by).groupBy(*by).applyInArrow(solve, schema)
 
 
+def transform_within_groups(
+    df: DataFrame, value: str, by: Sequence[str], method: str = BOX_COX, min_rows: int = 2
+) -> DataFrame:
+    """Add the ``exponent`` of each row's own group and the ``transformed`` value.
+
+    Both are null in a group that has fewer than ``min_rows`` values or only equal ones.
+    """
+    exponents = materialize(group_exponents(df, value, by, method).where(F.col("n") >= min_rows).drop("n"))
+    transformed = _TRANSFORMS[method](F.col(value), F.col("exponent"))
+    return attach(df, exponents, by, "left").withColumn("transformed", transformed)
+
+
 class _PowerParams(Saveable, HasInputCol, HasOutputCol):
     method = param("method", "'box-cox' or 'yeo-johnson'")
     defaults = {"method": BOX_COX}
