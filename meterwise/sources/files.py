@@ -48,6 +48,15 @@ def create_empty(spark: SparkSession, path: str) -> None:
     store.createNewFile(location)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file within its store. Where the store allows, a file at ``target`` is replaced in the same step."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    store, location = _locate(spark, source)
+    replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replacing[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(store.getUri(), store.getConf()).rename(location, hadoop.Path(target), replacing)
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     create_empty(spark, child(folder, _FINISHED_MARK))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.runtime import fresh_folder
-from meterwise.sources.files import child, create_empty, exists, is_finished, mark_finished
+from meterwise.sources.files import child, create_empty, exists, is_finished, list_names, mark_finished, move_file
 from meterwise.sources.schemas import CSV_KEY, FARE, KEY
 
 logger = logging.getLogger(__name__)
@@ -63,15 +64,21 @@ class Outputs:
         mark_finished(self.spark, path)
         return table
 
-    def csv(self, name: str, df: DataFrame) -> DataFrame:
-        """Write ``<name>.csv`` as a folder of headed CSV files."""
+    def csv(self, name: str, df: DataFrame, one_file: bool = False) -> DataFrame:
+        """Write ``<name>.csv`` as a folder of headed CSV files, or as one such file, which a single task writes."""
         path = self.path(f"{name}.csv")
-        df.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
+        if one_file:
+            staging = child(self.path("_staging"), uuid.uuid4().hex)
+            df.coalesce(1).write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(staging)
+            (part,) = (file for file in list_names(self.spark, staging) if file.startswith("part-"))
+            move_file(self.spark, child(staging, part), path)
+        else:
+            df.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
         return self.spark.read.schema(df.schema).options(**_CSV_READ_OPTIONS).csv(path)
 
-    def submission(self, predictions: DataFrame) -> DataFrame:
+    def submission(self, predictions: DataFrame, one_file: bool = False) -> DataFrame:
         """Write ``submission.csv`` with the columns ``key`` and ``fare_amount``; no fare is an empty field."""
-        written = self.csv("submission", predictions.select(F.col(KEY).alias(CSV_KEY), FARE))
+        written = self.csv("submission", predictions.select(F.col(KEY).alias(CSV_KEY), FARE), one_file)
         return written.withColumnRenamed(CSV_KEY, KEY)
 
     def append_log(self, name: str, lines: DataFrame) -> None:
