@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import holds
 from meterwise.operators.cleaning import WIDE
+from meterwise.runtime import store
 from meterwise.sources.csv_lines import (
     ACCEPTED,
     BAD_VALUE,
@@ -16,13 +17,14 @@ from meterwise.sources.csv_lines import (
     parse_lines,
     read_lines,
     rejected_lines,
+    without_sound_texts,
 )
 from meterwise.sources.schemas import TABLES, TRIPS
 from meterwise.sources.sinks import Outputs
 
 
 def _ingest(lines: DataFrame, table: str, outputs: Outputs) -> DataFrame:
-    parsed = parse_lines(lines, TABLES[table])
+    parsed = store(without_sound_texts(parse_lines(lines, TABLES[table])))
     outputs.table(f"{table}_quarantine", rejected_lines(parsed))
     return outputs.table(table, accepted_lines(parsed).select(*TABLES[table]))
 

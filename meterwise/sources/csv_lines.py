@@ -111,6 +111,11 @@ def parse_lines(lines: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
+def without_sound_texts(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in a form that is small to store: only a rejected line keeps its text."""
+    return parsed.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
+
+
 def accepted_lines(parsed: DataFrame) -> DataFrame:
     """The lines that hold a trip, with their typed fields."""
     return parsed.where(F.col("status") == ACCEPTED).drop("status", "reason")
