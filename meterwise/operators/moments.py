@@ -56,6 +56,11 @@ def mean_interval(mean: Column, std: Column, size: Column, level: float = 0.95)
     return mean - margin, mean + margin
 
 
+def prediction_interval(mean: Column, std: Column, size: Column, level: float = 0.95) -> tuple[Column, Column]:
+    """The bounds within which one more value falls, given the moments of ``size`` values from a normal law."""
+    return mean_interval(mean, std * F.sqrt(size + 1), size, level)
+
+
 def line_columns(x: Column, y: Column) -> list[Column]:
     """Aggregates ``n``, ``mean_y``, ``slope`` and ``intercept`` of the least-squares line of y on x.
 

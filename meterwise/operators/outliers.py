@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterwise.functions.numeric import holds
 from meterwise.operators.features import CENTS, DISTANCE
 from meterwise.operators.joins import attach
-from meterwise.operators.moments import group_moments, mean_interval
+from meterwise.operators.moments import group_moments, mean_interval, prediction_interval
 from meterwise.operators.quantiles import sketched_percentiles
 from meterwise.operators.ranking import with_position
 from meterwise.runtime import materialize, store
@@ -55,8 +55,12 @@ class ZScoreRule:
         return F.coalesce(~(self.too_long() | self.too_short()), F.lit(self.keep_constant))
 
 
-# Practically every fare, in both directions; and mid-priced fares, 14.1 to 60, for over-long trips only.
+# Practically every fare, in both directions.
 TWO_SIDED = ZScoreRule(cutoff=3, above_cents=0, below_cents=999_900, two_sided=True)
+# This one also tests the fares so small that they round to no cent at all.
+TWO_SIDED_FROM_ZERO = ZScoreRule(cutoff=3, above_cents=-1, below_cents=999_900, two_sided=True)
+
+# Mid-priced fares, 14.1 to 60, for over-long trips only.
 UPPER_TAIL = ZScoreRule(cutoff=3, above_cents=1410, below_cents=6000, two_sided=False)
 STRICT_UPPER_TAIL = ZScoreRule(cutoff=2.58, above_cents=1410, below_cents=6000, two_sided=False)
 
@@ -81,13 +85,15 @@ class IntervalRule:
     """Trims fares under ``below_cents`` that have ``min_rows`` trips, by the interval of their mean distance.
 
     The interval is Student's at ``level``. Its sample size is the row count of the whole table, or else that of
-    the fare.
+    the fare. With ``for_one_trip`` it is widened to predict one more trip's distance; unlike the interval of the
+    mean, that does not shrink to nothing as the table grows.
     """
 
     below_cents: int = 1650
     min_rows: int = 4
     level: float = 0.95
     sized_by_table: bool = True
+    for_one_trip: bool = False
 
 
 CHEAP_FARES = IntervalRule()
@@ -100,7 +106,8 @@ def _with_interval(df: DataFrame, rule: IntervalRule, value: str, **aggregates:
     """Add the bounds ``_low`` and ``_high`` and further aggregates; all null at fares that the rule leaves alone."""
     per_fare = materialize(group_moments(df, value, [CENTS], **aggregates))
     size = F.lit(per_fare.agg(F.sum("n")).first()[0] or 0) if rule.sized_by_table else F.col("n")
-    low, high = mean_interval(F.col("mean"), F.col("std"), size, rule.level)
+    interval = prediction_interval if rule.for_one_trip else mean_interval
+    low, high = interval(F.col("mean"), F.col("std"), size, rule.level)
     trimmed = per_fare.where((F.col(CENTS) < rule.below_cents) & (F.col("n") >= rule.min_rows))
     return attach(df, trimmed.select(CENTS, low.alias("_low"), high.alias("_high"), *aggregates), [CENTS], "left")
 

@@ -10,7 +10,7 @@ from meterwise.ml.training import PREDICTION
 from meterwise.operators.cleaning import WIDE, WIDE8_MOVING
 from meterwise.operators.features import DISTANCE, IS_AIRPORT, with_distance, with_fare_cents, with_features
 from meterwise.operators.moments import Line, fit_line, line_columns
-from meterwise.operators.outliers import TWO_SIDED, UPPER_TAIL, with_zscore
+from meterwise.operators.outliers import TWO_SIDED_FROM_ZERO, UPPER_TAIL, with_zscore
 from meterwise.operators.profile import aggregate_rows
 from meterwise.operators.sampling import TEST_SHARE
 from meterwise.operators.slicing import tail_split
@@ -39,7 +39,7 @@ def cleaning_effect_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
     The test trips are the last fifth by key. All lines are fitted in one pass and all are tested in another.
     """
     trips = with_fare_cents(_split_by_key(spark, data_dir))
-    cleaners = {"none": F.lit(True), "two_sided": TWO_SIDED.passes(), "upper_tail": UPPER_TAIL.passes()}
+    cleaners = {"none": F.lit(True), "two_sided": TWO_SIDED_FROM_ZERO.passes(), "upper_tail": UPPER_TAIL.passes()}
     fits = {name: line_columns(F.when(kept, F.col(DISTANCE)), F.col(FARE)) for name, kept in cleaners.items()}
     errors = {}
     for name, *fitted in aggregate_rows(with_zscore(trips.where(in_split("train"))), "cleaner", fits).collect():

@@ -21,7 +21,7 @@ WITH parts AS (
            avg(fare_amount) - slope * avg(distance) AS intercept
     FROM (VALUES ('none'), ('two_sided'), ('upper_tail')) AS cleaners (cleaner)
     LEFT JOIN scored ON CASE cleaner
-        WHEN 'two_sided' THEN abs(z) < 3 OR fare_cents <= 0 OR fare_cents >= 999900
+        WHEN 'two_sided' THEN abs(z) < 3 OR fare_cents >= 999900
         WHEN 'upper_tail' THEN z < 3 OR fare_cents <= 1410 OR fare_cents >= 6000
         ELSE true
     END

@@ -10,7 +10,7 @@ WITH scored AS (
     WINDOW same_fare AS (PARTITION BY fare_cents)
 ), rules AS (
     SELECT *, unnest([1.65, 1.96, 2.58, 3]::DOUBLE[]) AS cutoff
-    FROM (VALUES ('two_sided', 0, 999900), ('upper_tail', 1410, 6000)) AS bands (rule, above, below)
+    FROM (VALUES ('two_sided', -1, 999900), ('upper_tail', 1410, 6000)) AS bands (rule, above, below)
 )
 SELECT rule, cutoff,
        count(trip_key) FILTER (z >= cutoff) AS too_long,
