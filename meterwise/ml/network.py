@@ -1,7 +1,8 @@
 """A feed-forward neural regressor, which Spark ML lacks.
 
-It is trained by iterative parameter mixing (McDonald, Hall and Mann 2010): every partition runs mini-batch
-descent from the current weights, and Spark averages the results by row count. Only weights leave the executors.
+It is trained by iterative parameter mixing (McDonald, Hall and Mann 2010): in an epoch, every partition runs
+mini-batch descent over its rows from the current weights, and Spark averages the results by row count. Only weights
+leave the executors.
 """
 
 from __future__ import annotations
@@ -37,12 +38,9 @@ from meterwise.runtime import materialize, small_table
 
 logger = logging.getLogger(__name__)
 
-# A Spark job should give each task at least this many rows to learn from, so small partitions run several
-# epochs between two averagings.
-ROWS_PER_TASK = 50_000
-MOST_EPOCHS_PER_JOB = 10
-
-# When the loss stalls the rate is halved, and after this many stalls training ends.
+# The loss has stalled after this many epochs in a row without progress. The rate is then halved, and after so many
+# stalls training ends.
+EPOCHS_BEFORE_STALL = 3
 STALLS_BEFORE_STOP = 3
 
 # Averages are summed as integers in units of this size. Unlike a sum of doubles, that does not depend on the
@@ -84,8 +82,8 @@ class NeuralModel(_NetworkParams, Model):
 class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasTol, HasSeed, Estimator):
     """Minimises squared error over all rows, with features and label standardised as they are in training.
 
-    ``maxIter`` bounds the epochs. The loss has stalled when it falls by less than the share ``tol``. Rows should
-    come in random order, as they do in a ``training_matrix``.
+    ``maxIter`` bounds the epochs. Progress is a loss that is lower by the share ``tol`` than at the last progress.
+    Rows should come in random order, as they do in a ``training_matrix``.
     """
 
     solver = param("solver", "'sgd' or 'adam'")
@@ -107,16 +105,15 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
         require_rows(dataset)
         rows, total, means, scales = self._standardised(dataset)
         widths = self._widths(len(means) - 1)
-        epochs_per_job = min(math.ceil(ROWS_PER_TASK * rows.rdd.getNumPartitions() / total), MOST_EPOCHS_PER_JOB)
 
         weights, rate = initial_weights(widths, self.getSeed()), self.getStepSize()
-        losses, stalls = [], 0
+        losses, reached, idle_epochs, stalls = [], math.inf, 0, 0
         while len(losses) < self.getMaxIter() and stalls < STALLS_BEFORE_STOP:
-            epochs = range(len(losses), min(len(losses) + epochs_per_job, self.getMaxIter()))
-            weights, new_losses = self._descend(rows, total, weights, widths, rate, epochs)
-            if new_losses[-1] >= min(losses, default=math.inf) * (1 - self.getTol()):
-                rate, stalls = rate / 2, stalls + 1
-            losses += new_losses
+            weights, loss = self._run_epoch(rows, total, weights, widths, rate, len(losses))
+            losses.append(loss)
+            reached, idle_epochs = (loss, 0) if loss < reached * (1 - self.getTol()) else (reached, idle_epochs + 1)
+            if idle_epochs == EPOCHS_BEFORE_STALL:
+                rate, idle_epochs, stalls = rate / 2, 0, stalls + 1
             logger.info("Epoch %d: training MSE %.4f", len(losses), losses[-1] * scales[-1] ** 2)
 
         in_label_units = [loss * scales[-1] ** 2 for loss in losses]
@@ -137,26 +134,25 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
         rows = columns.select(F.array(*scaled).cast("array<float>").alias("values"))
         return materialize(rows), moments[0]["n"], means, scales
 
-    def _descend(
-        self, rows: DataFrame, total: int, weights: np.ndarray, widths: list[int], rate: float, epochs: range
-    ) -> tuple[np.ndarray, list[float]]:
-        """Run some epochs in every partition; return the averaged weights and the mean loss of each epoch."""
+    def _run_epoch(
+        self, rows: DataFrame, total: int, weights: np.ndarray, widths: list[int], rate: float, epoch: int
+    ) -> tuple[np.ndarray, float]:
+        """Pass once over all rows; return the averaged weights and the mean loss."""
         solver, batch_rows, seed = self.getOrDefault(self.solver), self.getOrDefault(self.batchRows), self.getSeed()
 
         def learn(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng([seed, epochs.start, TaskContext.get().partitionId()])
-            descent, errors, seen = Descent(weights, widths, solver, rate), np.zeros(len(epochs)), 0
+            random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+            descent, error, seen = Descent(weights, widths, solver, rate), 0.0, 0
             for chunk in chunks:
                 values = as_matrix(chunk["values"]).astype(np.float64)
                 seen += len(values)
-                for epoch in range(len(epochs)):
-                    errors[epoch] += sum(descent.step(*batch) for batch in shuffled_batches(values, batch_rows, random))
-            units = np.rint(np.concatenate([descent.weights * seen, errors]) / total / _FIXED_POINT_UNIT)
+                error += sum(descent.step(*batch) for batch in shuffled_batches(values, batch_rows, random))
+            units = np.rint(np.append(descent.weights * seen, error) / total / _FIXED_POINT_UNIT)
             yield pa.record_batch({"slot": np.arange(len(units)), "units": units.astype(np.int64)})
 
         summed = rows.mapInArrow(learn, "slot bigint, units bigint").groupBy("slot").agg(F.sum("units").alias("units"))
         averages = summed.toArrow().sort_by("slot")["units"].to_numpy() * _FIXED_POINT_UNIT
-        return averages[: len(weights)], averages[len(weights) :].tolist()
+        return averages[:-1], float(averages[-1])
 
 
 def small_network() -> NeuralRegressor:
