@@ -6,11 +6,13 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.ml import Model
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import evenly_spaced
 from meterwise.ml.training import LABEL, PREDICTION, assembler
+from meterwise.ml.trees import error_removed
 from meterwise.operators.moments import varies
 from meterwise.operators.profile import column_moments
 from meterwise.runtime import concurrently, small_table
@@ -43,7 +45,9 @@ def metric_lines(metrics: DataFrame, titles: Mapping[str, str]) -> DataFrame:
 
 def importance_table(spark: SparkSession, model: Model, features: Sequence[str]) -> DataFrame:
     """Each ``feature`` of a tree model with its share, ``importance``, of the squared error that splits remove."""
-    shares = model.featureImportances.toArray().tolist()
+    is_boosted = isinstance(model, GBTRegressionModel)
+    removed = error_removed(spark, model) if is_boosted else model.featureImportances.toArray().tolist()
+    shares = [amount / (sum(removed) or 1) for amount in removed]
     return small_table(spark, zip(features, shares, strict=True), "feature string, importance double")
 
 

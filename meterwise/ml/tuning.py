@@ -9,12 +9,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.ml.boosting import BoostingSettings, fit_with_patience
+from meterwise.ml.boosting import TUNED_BOOSTING, BoostingSettings, fit_with_patience
 from meterwise.runtime import concurrently, small_table
 
-# Where the search starts. Every level of every fit is a Spark job, so trials get a small budget of rounds: it
-# only has to rank the candidates. Raise it for a finer search; the patience then ends trials that go nowhere.
-TUNING_START = BoostingSettings(rounds=50, depth=5, min_leaf_rows=20, patience=1000, trees_per_fit=10)
+# Where the search starts. Every level of every tree is a Spark job, and a trial runs for over a thousand rounds. The
+# high rate brings the best round early, and the penalty soon after stops trees from growing, which makes the rest cheap.
+TUNING_START = BoostingSettings(rounds=10_000, patience=1000, depth=4, rate=0.3, min_leaf_rows=100, penalty=0.02)
 
 _TRIAL_COLUMNS = (
     "feature_fraction double, leaves int, row_fraction double, penalty double, min_leaf_rows int, rounds int"
@@ -31,21 +31,22 @@ class Stage:
 
 
 STAGES = (
-    Stage("feature_fraction", "feature_fraction", (0.6, 0.8, 1.0)),
-    Stage("leaves", "depth", (4, 5, 6)),
-    Stage("row_fraction", "row_fraction", (0.6, 0.8, 1.0)),
-    Stage("penalty", "penalty", (0.0, 0.01, 0.1)),
-    Stage("min_leaf_rows", "min_leaf_rows", (5, 20, 50, 100)),
+    Stage("feature_fraction", "feature_fraction", (0.6, 1.0)),
+    Stage("leaves", "depth", (4, 8)),
+    Stage("row_fraction", "row_fraction", (0.8, 1.0)),
+    Stage("penalty", "penalty", (0.02, 0.1)),
+    Stage("min_leaf_rows", "min_leaf_rows", (20, 100)),
 )
 
 
 @dataclass(frozen=True)
 class Trial:
-    """One fit: its settings, its best round and the validation error there."""
+    """One fit: its settings, the ``rounds`` up to its best, the validation error there and the round it stopped at."""
 
     settings: BoostingSettings
     rounds: int
     validation_rmse: float
+    rounds_run: int
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class StageResult:
 
 def _run_trial(train: DataFrame, validation: DataFrame, settings: BoostingSettings) -> Trial:
     fit = fit_with_patience(train, validation, settings)
-    return Trial(settings, fit.best_round, fit.best_rmse)
+    return Trial(settings, fit.best_round, fit.best_rmse, fit.rounds_run)
 
 
 def tune_stepwise(
@@ -84,19 +85,25 @@ def tune_stepwise(
     return results
 
 
+def for_final_model(winner: BoostingSettings) -> BoostingSettings:
+    """The winning settings with the final model's budget of rounds and its patience."""
+    return replace(winner, rounds=min(winner.rounds, TUNED_BOOSTING.rounds), patience=TUNED_BOOSTING.patience)
+
+
 def _described(trial: Trial) -> tuple:
     tried = trial.settings
     return tried.feature_fraction, tried.leaves, tried.row_fraction, tried.penalty, tried.min_leaf_rows, trial.rounds
 
 
 def trial_table(spark: SparkSession, results: Sequence[StageResult]) -> DataFrame:
-    """One row per stage and trial, with its settings and validation error."""
+    """One row per stage and trial, with its settings, its best and last round and its validation error."""
     rows = [
-        (number, result.stage.name, *_described(trial), trial.validation_rmse)
+        (number, result.stage.name, *_described(trial), trial.rounds_run, trial.validation_rmse)
         for number, result in enumerate(results, start=1)
         for trial in result.trials
     ]
-    return small_table(spark, rows, f"stage int, setting string, {_TRIAL_COLUMNS}, validation_rmse double")
+    outcome = "rounds_run int, validation_rmse double"
+    return small_table(spark, rows, f"stage int, setting string, {_TRIAL_COLUMNS}, {outcome}")
 
 
 def stage_table(spark: SparkSession, results: Sequence[StageResult], validation_rows: int) -> DataFrame:

@@ -1,23 +1,29 @@
-"""Jobs that set kinds of model side by side."""
+"""Jobs that set kinds of model, or sets of features, side by side."""
 
 from __future__ import annotations
 
 from functools import partial
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.ml.boosting import DEFAULT_BOOSTING, BoostingSettings, fit_boosted
+from meterwise.ml.encoders import CyclicalEncoder
 from meterwise.ml.evaluation import importance_table, regression_metrics
 from meterwise.ml.forest import DEFAULT_FOREST, SIX_FEATURE_FOREST, ForestSettings, fit_forest
 from meterwise.ml.network import deep_network
-from meterwise.ml.training import PREDICTION, fit_all, training_matrix
-from meterwise.operators.cleaning import WIDE
-from meterwise.operators.features import BASE_FEATURES, with_features
+from meterwise.ml.training import FEATURES, PREDICTION, fit_all, training_matrix
+from meterwise.operators.cleaning import TIGHT, WIDE
+from meterwise.operators.features import AIRPORT_FEATURES, BASE_FEATURES, DISTANCE
 from meterwise.operators.joins import stack
 from meterwise.operators.sampling import with_holdout
-from meterwise.plans.steps import cleaned_trips, in_split
+from meterwise.plans.steps import in_split, model_trips, report_predictions
+from meterwise.runtime import concurrently
 from meterwise.sources.schemas import FARE
+from meterwise.sources.sinks import Outputs
+
+CYCLES = ("hour", "day", "weekday", "month")
 
 
 def feature_importances(
@@ -27,7 +33,7 @@ def feature_importances(
     boosting: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Give each base feature its share of the error that a forest, and that boosted trees, remove."""
-    matrix = training_matrix(with_features(cleaned_trips(spark, data_dir, WIDE.timed())), BASE_FEATURES)
+    matrix = training_matrix(model_trips(spark, data_dir, WIDE), BASE_FEATURES)
     learners = {"forest": partial(fit_forest, settings=forest), "boosted": partial(fit_boosted, settings=boosting)}
     models = fit_all(matrix, learners)
     return stack({name: importance_table(spark, model, BASE_FEATURES) for name, model in models.items()}, "model")
@@ -40,7 +46,7 @@ def model_family_comparison(
     boosting: BoostingSettings = DEFAULT_BOOSTING,
 ) -> DataFrame:
     """Compare the errors of a forest, boosted trees, a neural network and the mean fare on one shared split."""
-    trips = with_holdout(with_features(cleaned_trips(spark, data_dir, WIDE.timed())))
+    trips = with_holdout(model_trips(spark, data_dir, WIDE))
     matrix = training_matrix(trips, BASE_FEATURES, carry=["split"])
     train = matrix.where(in_split("train"))
     learners = {
@@ -51,3 +57,36 @@ def model_family_comparison(
     scored = {name: model.transform(matrix) for name, model in fit_all(train, learners).items()}
     scored["mean"] = matrix.withColumn(PREDICTION, F.lit(train.agg(F.avg(FARE)).first()[0]))
     return regression_metrics(stack(scored, "model"), ["model", "split"])
+
+
+def feature_set_comparison(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = DEFAULT_BOOSTING
+) -> DataFrame:
+    """Find out which engineered features lower the error of boosted trees, on one shared held-out fifth.
+
+    The base features are tried as they are, without the distance, with the rush-hour flag, with the airport flag,
+    and with the calendar on circles. Writes each set's ``predictions``, ``metrics.csv`` and ``importances.csv``.
+    """
+    outputs = Outputs(spark, output_dir, "feature_set_comparison")
+    trips = with_holdout(model_trips(spark, data_dir, TIGHT))
+    circles = CyclicalEncoder(inputCols=list(CYCLES)).fit(trips.where(in_split("train")))
+    feature_sets = {
+        "base": BASE_FEATURES,
+        "no_distance": [name for name in BASE_FEATURES if name != DISTANCE],
+        "rush_hour": [*BASE_FEATURES, "rush_time"],
+        "airport": AIRPORT_FEATURES,
+        "cyclical": [*(name for name in BASE_FEATURES if name not in CYCLES), *circles.getOutputCols()],
+    }
+    every_feature = [*AIRPORT_FEATURES, "rush_time", *circles.getOutputCols()]
+    matrix = training_matrix(circles.transform(trips), every_feature, carry=["split"]).withColumnRenamed(FEATURES, "all")
+
+    def try_set(features: list[str]) -> tuple[DataFrame, DataFrame]:
+        slicer = VectorSlicer(inputCol="all", outputCol=FEATURES, indices=list(map(every_feature.index, features)))
+        sliced = slicer.transform(matrix).drop("all")
+        model = fit_boosted(sliced.where(in_split("train")), settings)
+        return importance_table(spark, model, features), model.transform(sliced.where(in_split("test"))).drop("split")
+
+    results = zip(*concurrently(spark, try_set, feature_sets.values()), strict=True)
+    importances, scored = (stack(dict(zip(feature_sets, tables, strict=True)), "feature_set") for tables in results)
+    outputs.csv("importances", importances)
+    return report_predictions(scored, outputs, by="feature_set")

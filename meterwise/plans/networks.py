@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from meterwise.ml.network import NeuralRegressor, deep_network, small_network
 from meterwise.ml.training import training_matrix
 from meterwise.operators.cleaning import TIGHT, WIDE
-from meterwise.operators.features import BASE_FEATURES, with_features
+from meterwise.operators.features import BASE_FEATURES
 from meterwise.operators.sampling import with_holdout, with_three_way_split
-from meterwise.plans.steps import cleaned_trips, in_split, report_predictions, timed_trips
+from meterwise.plans.steps import in_split, model_trips, report_predictions
 from meterwise.sources.sinks import Outputs
-from meterwise.sources.tables import read_trips
 
 
 def _train_and_report(trips: DataFrame, network: NeuralRegressor, outputs: Outputs) -> DataFrame:
-    matrix = training_matrix(with_features(trips), BASE_FEATURES, carry=["split"])
+    matrix = training_matrix(trips, BASE_FEATURES, carry=["split"])
     model = network.fit(matrix.where(in_split("train")))
     outputs.csv("loss_curve", model.loss_curve(trips.sparkSession))
     return report_predictions(model.transform(matrix), outputs)
@@ -24,11 +23,11 @@ def _train_and_report(trips: DataFrame, network: NeuralRegressor, outputs: Outpu
 def neural_fare_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a network of five hidden units on 60% of the cleaned trips; report its validation and test loss."""
     outputs = Outputs(spark, output_dir, "neural_fare_job")
-    trips = with_three_way_split(WIDE.keep(timed_trips(read_trips(spark, data_dir), outputs)))
+    trips = with_three_way_split(model_trips(spark, data_dir, WIDE, outputs))
     return _train_and_report(trips, small_network(), outputs)
 
 
 def deep_neural_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train a network of four hidden layers on four fifths of the city trips and test it on the rest."""
-    trips = with_holdout(cleaned_trips(spark, data_dir, TIGHT.timed()))
+    trips = with_holdout(model_trips(spark, data_dir, TIGHT))
     return _train_and_report(trips, deep_network(), Outputs(spark, output_dir, "deep_neural_fit"))

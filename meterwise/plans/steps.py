@@ -8,13 +8,14 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.functions.geo import SHORTEST_KM
 from meterwise.ml.evaluation import importance_table, regression_metrics
 from meterwise.ml.power import PowerModel, fit_in_place
 from meterwise.ml.training import FEATURES, training_matrix
 from meterwise.operators.cleaning import Preset, has_readable_time
-from meterwise.operators.features import BASE_FEATURES, CENTS, DISTANCE, with_fare_cents, with_features
+from meterwise.operators.features import AIRPORT_FEATURES, BASE_FEATURES, CENTS, DISTANCE, with_fare_cents, with_features
 from meterwise.operators.outliers import UPPER_TAIL, inliers, mark_by_zscore
+from meterwise.runtime import store
+from meterwise.sources.schemas import FARE, KEY
 from meterwise.sources.sinks import Outputs
 from meterwise.sources.tables import read_scoring_trips, read_trips
 
@@ -40,6 +41,24 @@ def timed_trips(trips: DataFrame, outputs: Outputs) -> DataFrame:
     return trips.where(has_readable_time())
 
 
+def stored_features(trips: DataFrame, at_least: float = 0.0) -> DataFrame:
+    """Each trip's key, fare and features, derived once for the several passes that preparing a model takes."""
+    featured = with_fare_cents(with_features(trips, at_least))
+    return store(featured.select(KEY, FARE, CENTS, *AIRPORT_FEATURES, "rush_time"))
+
+
+def model_trips(
+    spark: SparkSession, data_dir: str, preset: Preset, outputs: Outputs | None = None, at_least: float = 0.0
+) -> DataFrame:
+    """The ``stored_features`` of the trips that pass a preset and have a readable time.
+
+    Given ``outputs``, all trips without such a time are set aside there.
+    """
+    trips = read_trips(spark, data_dir)
+    timed = timed_trips(trips, outputs) if outputs else trips.where(has_readable_time())
+    return stored_features(preset.keep(timed), at_least)
+
+
 def distinct_scoring_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per scoring key. Rows that share a key are copies, so whole rows can be compared."""
     return read_scoring_trips(spark, data_dir).distinct()
@@ -59,11 +78,10 @@ def count_as_trips(df: DataFrame) -> DataFrame:
 
 
 def boosting_matrices(trips: DataFrame) -> tuple[DataFrame, DataFrame, PowerModel]:
-    """The training and validation matrices of cleaned, split trips, and the Box-Cox transform of their distance.
+    """The training and validation matrices of split ``model_trips``, and the Box-Cox transform of their distance.
 
     The transform is fitted to the training trips, and only they lose the trips that are too long for their fare.
     """
-    trips = with_fare_cents(with_features(trips, SHORTEST_KM))
     box_cox = fit_in_place(trips.where(in_split("train")), DISTANCE)
     trips = box_cox.transform(trips)
     train = inliers(mark_by_zscore(trips.where(in_split("train")), UPPER_TAIL))

@@ -1,7 +1,8 @@
 """Jobs that train a final model and predict the fares of the scoring trips.
 
 Each returns one row per scoring key, with ``scorable`` and a ``fare_amount`` that is null where the trip lacks
-an end or a readable time. Each saves its ``model`` and writes those ``predictions`` and a ``submission.csv``.
+an end or a readable time. Each saves its ``model`` and writes those ``predictions`` and a ``submission.csv``,
+which is a folder of parts unless one file is asked for.
 """
 
 from __future__ import annotations
@@ -9,40 +10,56 @@ from __future__ import annotations
 import logging
 from fractions import Fraction
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.functions.geo import SHORTEST_KM
 from meterwise.ml.boosting import QUICK_BOOSTING, TUNED_BOOSTING, BoostingSettings, fit_boosted, fit_with_patience
 from meterwise.ml.forest import LARGE_FOREST, ForestSettings, fit_forest
+from meterwise.ml.power import PowerModel
 from meterwise.ml.scoring import fare_model, is_scorable, load_model, save_model, score_trips
 from meterwise.ml.training import training_matrix
-from meterwise.ml.tuning import load_settings
+from meterwise.ml.tuning import TUNING_START, for_final_model, load_settings, trial_table, tune_stepwise
 from meterwise.operators.cleaning import TIGHT
 from meterwise.operators.features import BASE_FEATURES, with_features
 from meterwise.operators.ranking import newest_rows
+from meterwise.operators.sampling import with_holdout
 from meterwise.operators.slicing import in_tail
-from meterwise.plans.steps import boosting_matrices, cleaned_trips, distinct_scoring_trips, timed_trips
-from meterwise.sources.csv_lines import accepted_lines, parse_lines, read_lines, rejected_lines
+from meterwise.plans.steps import boosting_matrices, distinct_scoring_trips, model_trips
+from meterwise.runtime import store
+from meterwise.sources.csv_lines import accepted_lines, parse_lines, read_lines, rejected_lines, without_sound_texts
 from meterwise.sources.files import is_finished
 from meterwise.sources.schemas import FARE, KEY, SCORING_TRIPS, TRIPS, Schema
 from meterwise.sources.sinks import Outputs
-from meterwise.sources.tables import read_trips
 
 logger = logging.getLogger(__name__)
 
 
-def _submit(scored: DataFrame, outputs: Outputs) -> DataFrame:
+def _submit(scored: DataFrame, outputs: Outputs, one_file: bool = False) -> DataFrame:
     predictions = outputs.table("predictions", scored)
-    outputs.submission(predictions)
+    outputs.submission(predictions, one_file)
     return predictions
 
 
+def _final_model(
+    train: DataFrame, validation: DataFrame, box_cox: PowerModel, settings: BoostingSettings, outputs: Outputs
+) -> PipelineModel:
+    """Boost up to the best round, which ``validation_curve.csv`` marks, and save the model with its transform."""
+    fit = fit_with_patience(train, validation, settings)
+    logger.info("Best round %d, with validation RMSE %.4f", fit.best_round, fit.best_rmse)
+    outputs.csv("validation_curve", fit.curve(outputs.spark))
+    model = fare_model(fit.best_model(train), box_cox=box_cox)
+    save_model(outputs.spark, model, outputs.path("model"))
+    return model
+
+
 def score_with_saved_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model_path: str, one_file: bool = False
 ) -> DataFrame:
     """Predict the scoring trips with a model that an earlier job saved. No labelled trips are needed."""
     scored = score_trips(load_model(spark, model_path), distinct_scoring_trips(spark, data_dir))
-    return _submit(scored, Outputs(spark, output_dir, "score_with_saved_model"))
+    return _submit(scored, Outputs(spark, output_dir, "score_with_saved_model"), one_file)
 
 
 def saved_forest_scoring(
@@ -50,7 +67,7 @@ def saved_forest_scoring(
 ) -> DataFrame:
     """Fit the large forest to all city trips, save it, and score with the model as it comes back from storage."""
     outputs = Outputs(spark, output_dir, "saved_forest_scoring")
-    matrix = training_matrix(with_features(cleaned_trips(spark, data_dir, TIGHT.timed())), BASE_FEATURES)
+    matrix = training_matrix(model_trips(spark, data_dir, TIGHT), BASE_FEATURES)
     save_model(spark, fare_model(fit_forest(matrix, settings)), outputs.path("model"))
     return score_with_saved_model(spark, data_dir, outputs.folder, model_path=outputs.path("model"))
 
@@ -61,6 +78,7 @@ def fare_submission_job(
     output_dir: str | None = None,
     settings: BoostingSettings = TUNED_BOOSTING,
     settings_path: str | None = None,
+    one_file: bool = False,
 ) -> DataFrame:
     """Train the tuned boosted model, stopping at its best round, and predict every scoring key.
 
@@ -68,17 +86,31 @@ def fare_submission_job(
     ``validation_curve.csv`` marks the round. ``settings_path`` names settings that the tuning job saved.
     """
     outputs, scoring = Outputs(spark, output_dir, "fare_submission_job"), distinct_scoring_trips(spark, data_dir)
-    trips = TIGHT.keep(timed_trips(read_trips(spark, data_dir), outputs))
+    trips = model_trips(spark, data_dir, TIGHT, outputs, SHORTEST_KM)
     held_out = in_tail(trips, scoring.where(is_scorable()).count() or 1, KEY, at_most=Fraction(1, 2))
     split = F.when(held_out, "validation").otherwise("train")
     train, validation, box_cox = boosting_matrices(trips.withColumn("split", split))
+    if settings_path:
+        settings = for_final_model(load_settings(spark, settings_path))
+    return _submit(score_trips(_final_model(train, validation, box_cox, settings, outputs), scoring), outputs, one_file)
 
-    fit = fit_with_patience(train, validation, load_settings(spark, settings_path) if settings_path else settings)
-    logger.info("Best round %d, with validation RMSE %.4f", fit.best_round, fit.best_rmse)
-    outputs.csv("validation_curve", fit.curve(spark))
-    model = fare_model(fit.model, box_cox=box_cox)
-    save_model(spark, model, outputs.path("model"))
-    return _submit(score_trips(model, scoring), outputs)
+
+def tuned_submission_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: BoostingSettings = TUNING_START
+) -> DataFrame:
+    """Search the boosted settings, fit the final model with the winners and deliver its predictions as one file.
+
+    A random fifth of the city trips judges the ``trials.csv``, which start from ``settings``, and chooses the final
+    model's round. The rows returned are read back from ``submission.csv``.
+    """
+    outputs, scoring = Outputs(spark, output_dir, "tuned_submission_job"), distinct_scoring_trips(spark, data_dir)
+    trips = with_holdout(model_trips(spark, data_dir, TIGHT, outputs, SHORTEST_KM), held_out="validation")
+    train, validation, box_cox = boosting_matrices(trips)
+    stages = tune_stepwise(train, validation, settings)
+    outputs.csv("trials", trial_table(spark, stages))
+    model = _final_model(train, validation, box_cox, for_final_model(stages[-1].best.settings), outputs)
+    delivered = outputs.submission(outputs.table("predictions", score_trips(model, scoring)), one_file=True)
+    return delivered.select(KEY, F.col(FARE).isNotNull().alias("scorable"), FARE)
 
 
 def csv_to_submission_restart(
@@ -93,7 +125,7 @@ def csv_to_submission_restart(
     outputs = Outputs(spark, output_dir, "csv_to_submission_restart")
 
     def accepted(lines: str, schema: Schema) -> DataFrame:
-        parsed = parse_lines(read_lines(spark, data_dir, lines), schema)
+        parsed = store(without_sound_texts(parse_lines(read_lines(spark, data_dir, lines), schema)))
         outputs.table(f"{lines}_quarantine", rejected_lines(parsed))
         return accepted_lines(parsed).select("line_id", *schema)
 

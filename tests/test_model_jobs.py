@@ -1,4 +1,4 @@
-"""The model jobs from end to end, with small ensembles: who is trained on, what is written, and how good it is."""
+"""The model jobs from end to end, most with small ensembles: who is trained on, what is written, how good it is."""
 
 import math
 from dataclasses import replace
@@ -10,6 +10,7 @@ import pytest
 
 from meterwise.ml.boosting import BoostingSettings
 from meterwise.ml.forest import ForestSettings
+from meterwise.ml.scoring import load_model
 from meterwise.ml.tuning import load_settings
 from meterwise.operators.features import AIRPORT_FEATURES, BASE_FEATURES
 from meterwise.plans import boosting, comparisons, forests, networks, submissions
@@ -19,7 +20,6 @@ from tests.support import as_pandas, assert_same_rows, featured, read_csv
 
 FOREST = ForestSettings(trees=8, depth=6)
 BOOSTING = BoostingSettings(rounds=6, depth=4, rate=0.4, min_leaf_rows=3, patience=2)
-STOCHASTIC = replace(BOOSTING, row_fraction=0.5)
 
 
 def in_key_order(df) -> pd.DataFrame:
@@ -118,13 +118,14 @@ def test_forest_jobs(spark, small_dir, tmp_path, job, kept, test_part, expected_
 @pytest.mark.parametrize(
     "job, kept, held_out, limit",
     [
-        (partial(boosting.default_boosted_fit, settings=BOOSTING), "wide", "test", 0.45),
-        (partial(boosting.stochastic_boosted_fit, settings=STOCHASTIC), "tight", "validation", 0.45),
+        (forests.baseline_forest_job, "wide", "test", 0.45),
+        (boosting.default_boosted_fit, "wide", "test", 0.45),
+        (boosting.stochastic_boosted_fit, "tight", "validation", 0.45),
         (networks.neural_fare_job, "wide", "test", 0.6),
         (networks.deep_neural_fit, "tight", "test", 0.5),
     ],
 )
-def test_holdout_jobs(spark, medium_dir, tmp_path, job, kept, held_out, limit):
+def test_holdout_jobs_with_their_own_settings(spark, medium_dir, tmp_path, job, kept, held_out, limit):
     rows = in_key_order(job(spark, medium_dir, str(tmp_path)))
     assert rows.trip_key.tolist() == featured(medium_dir, f"labelled WHERE {kept} AND timed").trip_key.tolist()
     assert (rows.split == held_out).mean() == pytest.approx(0.2, abs=0.0002)
@@ -175,7 +176,7 @@ def test_prediction_surface(spark, small_dir):
 
 
 def test_tuning_changes_one_setting_at_a_time_and_feeds_the_submission(spark, small_dir, tmp_path):
-    start = BoostingSettings(rounds=2, depth=3, min_leaf_rows=20, trees_per_fit=2)
+    start = BoostingSettings(rounds=4, rate=1.0, depth=3, min_leaf_rows=20, patience=1)
     stages = as_pandas(boosting.boosted_tuning_job(spark, small_dir, str(tmp_path), start))
     names = ["feature_fraction", "leaves", "row_fraction", "penalty", "min_leaf_rows"]
     assert stages.setting.tolist() == names
@@ -183,11 +184,69 @@ def test_tuning_changes_one_setting_at_a_time_and_feeds_the_submission(spark, sm
     for later in range(1, 5):
         untouched = [name for name in names if name != names[later]]
         assert stages.loc[later, untouched].tolist() == stages.loc[later - 1, untouched].tolist()
-    trials = read_csv(tmp_path / "trials.csv").groupby("stage").validation_rmse
+    trials = read_csv(tmp_path / "trials.csv")
+    assert trials.rounds_run.tolist() == (trials.rounds + start.patience).clip(upper=start.rounds).tolist()
+    trials = trials.groupby("stage").validation_rmse
     assert trials.size().tolist() == stages.trials.tolist()
     assert trials.min().tolist() == pytest.approx(stages.validation_rmse.tolist())
     best = load_settings(spark, str(tmp_path / "best_settings"))
-    assert [getattr(best, name) for name in names] == stages.loc[4, names].tolist()
+    assert [getattr(best, name) for name in [*names, "rounds"]] == stages.loc[4, [*names, "rounds"]].tolist()
+
+    final = tmp_path / "final"
+    submissions.fare_submission_job(spark, small_dir, str(final), settings_path=str(tmp_path / "best_settings"))
+    assert load_model(spark, str(final / "model")).stages[-1].getMaxDepth() == best.depth
+
+
+def test_the_tuned_submission_is_one_file_from_the_winning_settings(spark, small_dir, tmp_path):
+    start = BoostingSettings(rounds=2, depth=4, min_leaf_rows=20, penalty=0.02)
+    result = submissions.tuned_submission_job(spark, small_dir, str(tmp_path), start)
+    assert_scores_every_key(result, small_dir)
+    assert_same_rows(result.selectExpr("trip_key AS key", "fare_amount"), pd.read_csv(tmp_path / "submission.csv"))
+    trials = read_csv(tmp_path / "trials.csv")
+    assert trials.leaves.max() >= 251 and trials.groupby("stage").size().min() >= 2
+    winner = trials.query("stage == 5").nsmallest(1, "validation_rmse").iloc[0]
+    model = load_model(spark, str(tmp_path / "model")).stages[-1]
+    assert (2 ** model.getMaxDepth(), model.getMinInstancesPerNode()) == (winner.leaves, winner.min_leaf_rows)
+
+
+def test_the_tree_table_alone_reproduces_the_boosting(spark, small_dir, tmp_path):
+    settings = replace(BOOSTING, feature_fraction=0.6)
+    nodes = as_pandas(boosting.boosted_tree_table(spark, small_dir, str(tmp_path), settings))
+    trips = featured(small_dir, "labelled WHERE tight AND timed")
+    trains, predicted, errors = trips.index < len(trips) - math.ceil(len(trips) / 5), np.zeros(len(trips)), []
+    for number, tree in nodes.sort_values("node").groupby("round"):
+        reached, residual = np.ones(len(trips), int), trips.fare_amount - predicted
+        for node in tree.itertuples():
+            here = reached == node.node
+            assert node.trips == (here & trains).sum()
+            if math.isnan(node.value):
+                reached[here] = 2 * node.node + (trips[node.feature][here] > node.threshold)
+            else:
+                rate = 1 if number == 1 else settings.rate
+                assert node.value == pytest.approx(rate * residual[here & trains].mean())
+                predicted[here] += node.value
+        errors.append(math.sqrt(((trips.fare_amount - predicted)[~trains] ** 2).mean()))
+    assert read_csv(tmp_path / "validation_curve.csv").validation_rmse.tolist() == pytest.approx(errors)
+    assert set(nodes.best_round) == {np.argmin(errors) + 1}
+    assert len(errors) == min(np.argmin(errors) + 1 + settings.patience, settings.rounds)
+
+
+def test_feature_sets_share_their_holdout_and_distance_matters_most(spark, medium_dir, tmp_path):
+    rows = as_pandas(comparisons.feature_set_comparison(spark, medium_dir, str(tmp_path), BOOSTING))
+    misses = rows.assign(miss=(rows.fare_amount - rows.prediction).abs())
+    misses = misses.pivot(index="trip_key", columns="feature_set", values="miss")
+    assert misses.shape == (math.ceil(len(featured(medium_dir, "labelled WHERE tight AND timed")) / 5), 5)
+    assert np.isfinite(misses).all(axis=None) and misses.mean().idxmax() == "no_distance"
+    assert_metrics_describe(rows, tmp_path, by="feature_set")
+    used = read_csv(tmp_path / "importances.csv").groupby("feature_set").feature
+    cycles = ("hour", "day", "weekday", "month")
+    assert {name: set(features) ^ set(BASE_FEATURES) for name, features in used} == {
+        "base": set(),
+        "no_distance": {"distance"},
+        "rush_hour": {"rush_time"},
+        "airport": {"is_airport"},
+        "cyclical": {name + ending for name in cycles for ending in ("", "_cos", "_sin")},
+    }
 
 
 def test_feature_importances(spark, small_dir):

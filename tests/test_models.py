@@ -1,15 +1,18 @@
 """The regressors on small made-up trips: accuracy, stopping rules, repeatability and saving."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 
-from meterwise.ml import boosting, network_kernels
-from meterwise.ml.boosting import BoostingSettings, fit_boosted, fit_with_patience, rounds_left
-from meterwise.ml.evaluation import metric_lines, regression_metrics
-from meterwise.ml.forest import ForestSettings, fit_forest
+from meterwise.ml import network_kernels
+from meterwise.ml.boosting import BoostingSettings, fit_boosted, fit_with_patience, stopping_round
+from meterwise.ml.evaluation import importance_table, metric_lines, regression_metrics
+from meterwise.ml.forest import PRUNED_FOREST, ForestSettings, fit_forest
 from meterwise.ml.network import NeuralModel, NeuralRegressor
 from meterwise.ml.training import training_matrix
+from meterwise.ml.trees import error_removed, tree_nodes
 from meterwise.operators.features import BASE_FEATURES, with_features
 from tests.made_up import random_trips
 from tests.support import by_key, table, trip_table
@@ -29,6 +32,12 @@ def held_out(spark):
     return matrix_of(spark, random_trips(200, seed=2))
 
 
+def two_switches(spark):
+    """Fares to which one switch adds 4 and another 2, so that they explain 4 and 1 of a variance of 5."""
+    rows = ((f"k{at}", at % 2, at // 2 % 2, 4.0 * (at % 2) + 2.0 * (at // 2 % 2)) for at in range(40))
+    return training_matrix(table(spark, rows, "trip_key string, x int, y int, fare_amount double"), ["x", "y"])
+
+
 def metrics(model, rows):
     return regression_metrics(model.transform(rows)).first()
 
@@ -56,9 +65,9 @@ def test_a_forest_is_the_mean_of_all_its_different_trees(train, held_out):
     assert metrics(forest, held_out).r2 > 0.85
 
 
-def test_a_deep_forest_keeps_to_its_budget_of_leaves(train):
-    forest = fit_forest(train, ForestSettings(trees=2, depth=18, max_leaves=10))
-    assert all(1 < tree.numNodes < 2 * 10 for tree in forest.trees)
+def test_the_least_leaf_size_does_not_grow_with_the_table(spark):
+    forest = fit_forest(matrix_of(spark, random_trips(40_000)), replace(PRUNED_FOREST, trees=2))
+    assert tree_nodes(spark, forest).groupBy().min("rows").first()[0] == 4
 
 
 @pytest.mark.parametrize("fit", [fit_forest, fit_boosted, NeuralRegressor().fit])
@@ -68,32 +77,47 @@ def test_no_rows_is_a_plain_error(train, fit):
 
 
 @pytest.mark.parametrize(
-    "errors, left",
-    [([], 4), ([5, 4, 3, 2], 3), ([5, 4, 4, 4], 1), ([5, 4, 4, 4, 4], 0), ([9, 8, 7, 6, 5, 4, 3, 2, 1], 1)],
+    "errors, stop",
+    [([5, 4, 3, 2], None), ([5, 4, 4, 4], None), ([5, 4, 4, 4, 4, 1], 5), (range(20, 0, -1), 10)],
 )
-def test_rounds_left(errors, left):
-    assert rounds_left(errors, BoostingSettings(rounds=10, patience=3)) == left
+def test_stopping_round(errors, stop):
+    assert stopping_round(errors, BoostingSettings(rounds=10, patience=3)) == stop
+
+
+def test_each_tree_after_the_first_removes_its_share_of_the_error(spark):
+    matrix = two_switches(spark)
+    fit = fit_with_patience(matrix, matrix, BoostingSettings(rounds=3, depth=1, rate=0.25))
+    assert fit.train_rmse == pytest.approx([1, 0.75, 0.75**2])
+
 
+def test_each_tree_is_fitted_to_what_all_earlier_ones_left(spark):
+    rows = ((f"k{at}", at % 2, at // 2 % 2, at // 4 % 2) for at in range(40))
+    switches = table(spark, rows, "trip_key string, x int, y int, z int").selectExpr("*", "9D*x + 5*y + 4*z fare_amount")
+    model = fit_boosted(training_matrix(switches, ["x", "y", "z"]), BoostingSettings(rounds=5, depth=1, rate=0.5))
+    assert by_key(tree_nodes(spark, model).where("id = 0"), "feature", "tree") == dict(enumerate([0, 1, 2, 1, 2]))
 
-@pytest.mark.parametrize("trees_per_fit", [1, 2])
-def test_each_tree_removes_its_share_of_the_error(spark, trees_per_fit):
-    two_fares = ((f"k{at}", at % 2, 10.0 * (at % 2)) for at in range(20))
-    rows = table(spark, two_fares, "trip_key string, x int, fare_amount double")
-    matrix = training_matrix(rows, ["x"])
-    fit = fit_with_patience(matrix, matrix, BoostingSettings(rounds=3, depth=1, rate=0.25, trees_per_fit=trees_per_fit))
-    assert fit.train_rmse == pytest.approx([5 * 0.75, 5 * 0.75**2, 5 * 0.75**3])
 
+def test_boosted_importances_are_the_shares_of_the_variance(spark):
+    model = fit_boosted(two_switches(spark), BoostingSettings(rounds=12, depth=1, rate=0.5))
+    shares = by_key(importance_table(spark, model, ["x", "y"]), "importance", "feature")
+    assert shares == pytest.approx({"x": 0.8, "y": 0.2})
 
-@pytest.mark.parametrize("trees_per_fit", [1, 3])
-def test_boosting_stops_by_patience_and_keeps_the_best_round(train, held_out, monkeypatch, trees_per_fit):
-    monkeypatch.setattr(boosting, "TREES_PER_STORED_RESIDUAL", 3)
-    settings = BoostingSettings(rounds=60, depth=2, rate=0.9, patience=2, trees_per_fit=trees_per_fit)
+
+def test_the_features_together_remove_all_the_explained_error(spark, train):
+    model = fit_boosted(train, BoostingSettings(rounds=10))
+    fit = metrics(model, train)
+    assert sum(error_removed(spark, model)) == pytest.approx(fit.trips * fit.mse * fit.r2 / (1 - fit.r2))
+
+
+def test_boosting_stops_by_patience_and_keeps_the_best_round(train, held_out):
+    settings = BoostingSettings(rounds=60, depth=2, rate=0.7, row_fraction=0.7, feature_fraction=0.6, patience=2)
     fit = fit_with_patience(train, held_out, settings)
-    assert len(fit.validation_rmse) == fit.best_round + 2
-    assert all(rounds_left(fit.validation_rmse[:done], settings) for done in range(len(fit.validation_rmse)))
-    assert fit.train_rmse == sorted(fit.train_rmse, reverse=True)
-    assert metrics(fit.model, held_out).rmse == pytest.approx(fit.best_rmse)
-    assert metrics(fit.model, train).rmse == pytest.approx(fit.train_rmse[fit.best_round - 1])
+    assert fit.rounds_run == fit.best_round + 2 > 3 * settings.patience
+    assert stopping_round(fit.validation_rmse[:-1], settings) is None
+    model = fit.best_model(train)
+    assert model.getNumTrees == fit.best_round
+    assert metrics(model, held_out).rmse == pytest.approx(fit.best_rmse)
+    assert metrics(model, train).rmse == pytest.approx(fit.train_rmse[fit.best_round - 1])
 
 
 def test_boosting_stops_at_its_budget(train, held_out):
@@ -125,6 +149,11 @@ def test_a_network_learns_repeatably_and_survives_saving(train, held_out, tmp_pa
     assert by_key(reloaded.transform(held_out), "prediction") == by_key(model.transform(held_out), "prediction")
 
 
+def test_an_epoch_is_one_pass_over_all_rows(train):
+    model = NeuralRegressor(hiddenLayers=[3], stepSize=0.0, maxIter=2).fit(train)
+    assert model.getOrDefault("losses") == pytest.approx([metrics(model, train).mse] * 2, rel=1e-5)
+
+
 def test_features_keep_their_order_in_the_vector(spark):
     (trip,) = random_trips(1)
     vector = matrix_of(spark, [trip]).select(vector_to_array("features")).first()[0]
