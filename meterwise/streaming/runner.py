@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -16,21 +14,6 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def drop_repeats(stream: DataFrame, key: str) -> DataFrame:
-    """The first arrival of each key, however long ago that was. Rows that share a key must be copies.
-
-    Spark sends every copy to the one task that remembers the key, so copies that arrive together are thinned out
-    before the shuffle.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes = batch[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
-            yield batch.take(np.unique(codes, return_index=True)[1])
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Remembered keys outgrow memory, so streams started in here use RocksDB, unless the session names a store."""
@@ -61,6 +44,6 @@ def append_to_table(stream: DataFrame, outputs: Outputs, name: str, *partition_b
     return outputs.spark.read.schema(stream.schema).parquet(path)
 
 
-def for_each_batch(stream: DataFrame, outputs: Outputs, apply: Callable[[DataFrame, int], None]) -> None:
-    """Hand each batch and its number to ``apply``. After a stop the last one may come again, with the same number."""
-    _catch_up(stream.writeStream.foreachBatch(apply), outputs)
+def for_each_update(stream: DataFrame, outputs: Outputs, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand the rows that each batch updates to ``apply``, with its number. After a stop the last may come again."""
+    _catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), outputs)
