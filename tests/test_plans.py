@@ -57,7 +57,7 @@ def test_fitted_numbers_come_to_the_rows_which_stay_in_place_and_in_the_jvm(spar
 
 def test_zones_are_matched_by_hash_joins(spark, small_dir):
     plan = physical_plan(places.zone_traffic(spark, small_dir))
-    assert "BroadcastHashJoin" in plan
+    assert plan.count("BroadcastHashJoin") >= 2 and plan.count("trips.parquet") == 1
     assert not re.search("NestedLoop|Cartesian", plan)
 
 
