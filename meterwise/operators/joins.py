@@ -21,10 +21,11 @@ _BYTES_PER_VALUE = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Measure a table of plain columns against ``spark.meterwise.broadcastBytes``."""
+    """Measure a table of plain columns and arrays of numbers against ``spark.meterwise.broadcastBytes``."""
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string")
-    row_bytes = sum(text_bytes, F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint"))
+    array_bytes = (F.coalesce(F.size(name), F.lit(0)) * 8 for name, kind in df.dtypes if kind.startswith("array"))
+    row_bytes = sum([*text_bytes, *array_bytes], F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint"))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
@@ -56,8 +57,8 @@ def attach(rows: DataFrame, per_group: DataFrame, by: Sequence[str], how: str =
 
     sizes = materialize(rows.groupBy(*by).agg(F.count("*").alias("_rows")))
     total = sizes.agg(F.sum("_rows")).first()[0] or 0
-    hot = F.broadcast(sizes.where(F.col("_rows") > max(total / HOT_GROUP_LIMIT, 1)).select(*by))
-    hot_groups = F.broadcast(join_groups(per_group, hot, by, "left_semi"))
+    hot = broadcast_if_small(sizes.where(F.col("_rows") > max(total / HOT_GROUP_LIMIT, 1)).select(*by))
+    hot_groups = broadcast_if_small(join_groups(per_group, hot, by, "left_semi"))
     hot_rows = join_groups(join_groups(rows, hot, by, "left_semi"), hot_groups, by, how)
     other_rows = join_groups(join_groups(rows, hot, by, "left_anti"), per_group, by, how)
     return hot_rows.unionByName(other_rows)

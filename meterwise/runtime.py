@@ -5,9 +5,8 @@ from __future__ import annotations
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -43,6 +42,11 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/meterwise/{label}-{uuid.uuid4().hex}"
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """Into how many partitions the session deals a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, keeping its partitions and their row order.
 
@@ -65,15 +69,6 @@ def store(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``df`` on the executors for the length of a block. Lost parts are computed again."""
-    try:
-        yield df.persist()
-    finally:
-        df.unpersist()
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few fitted numbers or settings, which Spark reads without starting Python workers."""
     struct = StructType.fromDDL(schema)
