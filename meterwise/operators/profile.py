@@ -11,7 +11,7 @@ from meterwise.functions.numeric import finite_or_null
 from meterwise.operators.cleaning import is_missing
 from meterwise.operators.joins import join_groups
 from meterwise.operators.moments import finish_moments, group_moments, moment_sums
-from meterwise.operators.quantiles import QUARTILES, exact_quartiles, sketched_percentiles
+from meterwise.operators.quantiles import QUARTILES, band_sample, exact_quartiles, sketched_percentiles
 
 # The rows of a summary table, in order, and the statistic that each one shows.
 SUMMARY_ROWS = {
@@ -44,8 +44,9 @@ def column_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles: one row per ``statistic``."""
-    values = _as_numbers(df, columns).unpivot([], list(columns), "column_name", "_value")
-    quartiles = exact_quartiles(values, "_value", ["column_name"])
+    numbers = _as_numbers(df, columns), _as_numbers(band_sample(df), columns)
+    values, sample = (rows.unpivot([], list(columns), "column_name", "_value") for rows in numbers)
+    quartiles = exact_quartiles(values, "_value", ["column_name"], sample)
     per_column = column_moments(df, columns).join(quartiles, "column_name", "left")
     cells = F.array(
         *(
