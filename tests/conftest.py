@@ -36,16 +36,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def supplied(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytest.ExitCode.USAGE_ERROR)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The supplied tables with 2,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return supplied("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """The supplied tables with 20,000 trips."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
