@@ -23,7 +23,8 @@ _BYTES_PER_VALUE = 16
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table of plain columns and arrays of numbers against ``spark.meterwise.broadcastBytes``."""
     limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in df.dtypes if kind == "string")
+    texts = (name for name, kind in df.dtypes if kind in ("string", "binary"))
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     array_bytes = (F.coalesce(F.size(name), F.lit(0)) * 8 for name, kind in df.dtypes if kind.startswith("array"))
     row_bytes = sum([*text_bytes, *array_bytes], F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint"))
     return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
