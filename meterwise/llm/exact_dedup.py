@@ -17,7 +17,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.groups import join_salted, shuffle_partitions
+from meterwise.llm.groups import join_salted, shuffle_partitions, store_and_release
 from meterwise.llm.tables import DOC_ID, TEXT, named_texts, rows_with_ids
 from meterwise.runtime import store
 
@@ -57,11 +57,16 @@ def merge_runs(entries: DataFrame, partitions: int, partners: int) -> DataFrame:
 
 
 def _verify(texts: DataFrame, judged: DataFrame) -> None:
-    """Compare each copy with the document that stays. Only the texts of documents that have copies are paired."""
-    copies = judged.where(F.col("group_size") > 1).select(DOC_ID, "spelling", "digest", "kept").distinct()
-    spelt = texts.withColumn("spelling", F.xxhash64(TEXT)).join(copies, [DOC_ID, "spelling"])
-    staying = spelt.where("kept").groupBy("digest").agg(F.min(TEXT).alias("staying"))
-    pairs = join_salted(spelt.where(~F.col("kept")), staying, ["digest"], DOC_ID, members=copies)
+    """Compare each copy with the document that stays. Only the texts of documents that have copies are paired.
+
+    ``spelling``, a hash of the raw text, tells apart rows that share an id.
+    """
+    row = [DOC_ID, "spelling"]
+    copies = judged.where(F.col("group_size") > 1).select(*row, "checksum", "keep_id").distinct()
+    spelt = store_and_release(texts.withColumn("spelling", F.xxhash64(TEXT)).join(copies.hint("shuffle_hash"), row))
+    group, stays = ["keep_id", "checksum"], F.col(DOC_ID) == F.col("keep_id")
+    staying = spelt.where(stays).groupBy(*group).agg(F.min(TEXT).alias("staying"))
+    pairs = join_salted(spelt.where(~stays), staying, group, DOC_ID)
     differs = (F.col(TEXT) != F.col("staying")) & (fold_case(F.col(TEXT)) != fold_case(F.col("staying")))
     wrong = pairs.agg(F.min(F.when(differs, F.col(DOC_ID)))).first()[0]
     if wrong is not None:

@@ -28,23 +28,15 @@ def store_and_release(df: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
-def join_salted(
-    rows: DataFrame,
-    groups: DataFrame,
-    keys: Sequence[str],
-    member: str,
-    how: str = "inner",
-    members: DataFrame | None = None,
-) -> DataFrame:
+def join_salted(rows: DataFrame, groups: DataFrame, keys: Sequence[str], member: str, how: str = "inner") -> DataFrame:
     """Bring ``groups``, which has one or a few rows per key, to ``rows``, of which any number may share a key.
 
     The rows of a key are dealt over all partitions by a hash of ``member``, and its group is copied only to the
-    partitions that got some. To learn which, ``rows`` is read a second time, or else ``members``: a cheaper table
-    with the same keys and members.
+    partitions that got some. ``rows`` is read twice, the first time for its keys alone.
     """
-    salt = F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows))).alias(_SALT)
-    copies = (rows if members is None else members).select(*keys, salt).distinct().join(groups, list(keys))
-    return rows.select("*", salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    salted = rows.withColumn(_SALT, F.pmod(F.xxhash64(member), F.lit(shuffle_partitions(rows))))
+    copies = salted.select(*keys, _SALT).distinct().join(groups, list(keys))
+    return salted.join(copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def _least_neighbours(links: DataFrame, name: str) -> DataFrame:
