@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from meterwise.llm.arrays import text_slices
 from meterwise.llm.label_model import LabelModel, fit_label_model
 from meterwise.llm.quality_signals import LABELLERS, Tokens, hashed_features, votes
-from meterwise.llm.tables import DOC_ID, TEXT, ids_and_texts, whole_text
+from meterwise.llm.tables import DOC_ID, TEXT, hash_sample, ids_and_texts, whole_text
 from meterwise.runtime import ship_with_tasks, store
 
 ship_with_tasks(__name__)
@@ -112,8 +112,7 @@ def fit_quality_model(
     patterns, counts = _vote_patterns(texts)
     labels = fit_label_model(patterns, counts, [labeller.aim for labeller in LABELLERS])
 
-    ticket = F.pmod(F.xxhash64(DOC_ID, TEXT), F.lit(max(int(counts.sum()), 1)))
-    examples = store(_examples(texts.where(ticket < training_documents).distinct(), labels, dimensions))
+    examples = store(_examples(hash_sample(texts, training_documents, int(counts.sum())), labels, dimensions))
     if examples.isEmpty():
         return QualityModel(np.zeros(dimensions), float(np.log(labels.share[0] / labels.share[1:].sum())), labels)
 

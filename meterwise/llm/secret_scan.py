@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from meterwise.llm.arrays import as_binary, plain_words, text_slices
 from meterwise.llm.secret_features import CONTEXT_CHARACTERS, LONGEST_WORD, SHORTEST_WORD, candidate_spans, describe
-from meterwise.llm.tables import DOC_ID, ROW, TEXT, whole_text
+from meterwise.llm.tables import DOC_ID, ROW, TEXT, hash_sample, whole_text
 from meterwise.runtime import fresh_folder, ship_with_tasks, store
 
 ship_with_tasks(__name__)
@@ -45,7 +45,10 @@ class SecretFilter(NamedTuple):
 
 
 def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """The ``size`` commonest words of the letters A-Z in all documents: a dictionary of their languages."""
+    """A dictionary of the documents' own languages: their commonest words of the letters A-Z, at most ``size``.
+
+    Words that occur once are left out, and words that tie are in or out together.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -57,8 +60,14 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[s
 
     counted = pa.schema({"word": pa.string(), "uses": pa.int64()})
     in_batches = docs.select(whole_text().alias(TEXT)).mapInArrow(count, from_arrow_schema(counted))
-    totals = in_batches.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1)
-    return frozenset(row.word for row in totals.orderBy(F.desc("uses"), "word").limit(size).collect())
+    totals = store(in_batches.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
+    # A corpus of n words has fewer than the root of 2n different counts.
+    too_rare, taken = 0, 0
+    for uses, words in sorted(totals.groupBy("uses").count().collect(), reverse=True):
+        if (taken := taken + words) > size:
+            too_rare = uses
+            break
+    return frozenset(totals.where(F.col("uses") > too_rare).toArrow()["word"].to_pylist())
 
 
 def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
@@ -102,12 +111,13 @@ def _described(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
 def fit_secret_filter(
     findings: DataFrame, dictionary: frozenset[str], training_findings: int = TRAINING_FINDINGS, trees: int = 50
 ) -> SecretFilter:
-    """Fit a forest to at most ``training_findings`` rows of ``value``, ``before``, ``after``, ``path``, ``is_secret``.
+    """Fit a forest to rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
+    Of more than ``training_findings`` rows, a hash sample of about that many is used.
     Findings without a label are left out, and null texts are empty. Raises ``ValueError`` unless both labels occur.
     """
     labelled = findings.select(*_DESCRIBED, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(training_findings)
+    sample = hash_sample(labelled, training_findings, labelled.count())
     examples = store(_described(sample, dictionary).select(f"{ROW}.label", "features"))
     if examples.select("label").distinct().count() < 2:
         raise ValueError("The findings must include both secrets and false alarms")

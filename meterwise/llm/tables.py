@@ -37,6 +37,14 @@ def named_texts(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).where(F.col(DOC_ID).isNotNull())
 
 
+def hash_sample(rows: DataFrame, wanted: int, total: int) -> DataFrame:
+    """About ``wanted`` of the ``total`` rows, or all if there are fewer, drawn by a hash of their values.
+
+    Repeated rows draw alike, so they count once.
+    """
+    return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(total, 1))) < wanted).distinct()
+
+
 def one_text_per_id(docs: DataFrame) -> DataFrame:
     """``named_texts`` with the greatest text of rows that share an id. The ids alone tell whether there are any."""
     texts = named_texts(docs)
