@@ -24,6 +24,7 @@ from meterwise.llm.groups import join_salted
 from meterwise.llm.tables import whole_text
 from meterwise.llm.task_files import locate
 from meterwise.llm.warc_format import MAX_RECORD_BYTES, head, labelled_digest, read_records, record_member
+from meterwise.operators.joins import broadcast_if_small
 from meterwise.runtime import ship_with_tasks, store
 from meterwise.sources.files import child, exists, qualified
 
@@ -66,8 +67,8 @@ def _with_originals(pages: DataFrame, revisit_from_bytes: int) -> DataFrame:
     groups = digests.groupBy("digest").agg(F.max(PAGE_ID).alias("original"), F.min(PAGE_ID).alias("earliest"))
     repeated = groups.where(F.col("earliest") < F.col("original")).drop("earliest")
     revisits = join_salted(digests, repeated, ["digest"], PAGE_ID).where(F.col(PAGE_ID) != F.col("original"))
-    # Stored, the revisits have a known size, and where they are few Spark leaves the payloads unshuffled.
-    return pages.join(store(revisits.distinct()), [PAGE_ID, "digest"], "left").drop("digest")
+    # Where the revisits measure small, the payloads are not shuffled.
+    return pages.join(broadcast_if_small(store(revisits.distinct())), [PAGE_ID, "digest"], "left").drop("digest")
 
 
 def _page_member(page: dict, date: str, level: int) -> bytes:
