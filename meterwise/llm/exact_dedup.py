@@ -17,9 +17,9 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.llm.groups import join_salted, shuffle_partitions, store_and_release
+from meterwise.llm.groups import join_salted, store_and_release
 from meterwise.llm.tables import DOC_ID, TEXT, named_texts, rows_with_ids
-from meterwise.runtime import store
+from meterwise.runtime import shuffle_partitions, store
 
 _IDENTITY = ["digest", "n_bytes", "checksum"]
 

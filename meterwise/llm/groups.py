@@ -7,16 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.runtime import store
+from meterwise.runtime import shuffle_partitions, store
 
 _SALT = "_salt"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def store_and_release(df: DataFrame) -> DataFrame:
     """``store``, after which Spark frees the shuffle files behind ``df`` at once rather than at some later time."""
     settings = df.sparkSession.conf

@@ -38,10 +38,10 @@ from meterwise.llm.arrays import (
     whole_groups,
 )
 from meterwise.llm.bwt import sort_suffixes
-from meterwise.llm.groups import shuffle_partitions, store_and_release
+from meterwise.llm.groups import store_and_release
 from meterwise.llm.tables import DOC_ID, TEXT, one_text_per_id
 from meterwise.llm.task_files import private_folder
-from meterwise.runtime import fresh_folder, ship_with_tasks, store
+from meterwise.runtime import fresh_folder, ship_with_tasks, shuffle_partitions, store
 from meterwise.sources.files import qualified
 
 ship_with_tasks(__name__)
