@@ -7,7 +7,7 @@ The forest learns from findings that someone has labelled (Saha et al. 2020): ru
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType, DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, StructType
 
 from meterwise.llm.arrays import as_binary, plain_words, text_slices
 from meterwise.llm.secret_features import CONTEXT_CHARACTERS, LONGEST_WORD, SHORTEST_WORD, candidate_spans, describe
@@ -40,8 +40,7 @@ class SecretFilter(NamedTuple):
 
     def judge(self, candidates: DataFrame) -> DataFrame:
         """Add each candidate's ``probability`` of being a secret."""
-        judged = self.forest.transform(_described(candidates.drop("probability"), self.dictionary))
-        return judged.select(f"{ROW}.*", vector_to_array("probability")[1].alias("probability"))
+        return _judged(self.forest, _described(candidates.drop("probability"), self.dictionary))
 
 
 def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
@@ -70,21 +69,9 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[s
     return frozenset(totals.where(F.col("uses") > too_rare).toArrow()["word"].to_pylist())
 
 
-def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Each candidate's ``doc_id``, character ``start``, ``value``, the text ``before`` and ``after`` it, and ``path``.
-
-    ``path`` names the column that tells where a document came from, if there is one.
-    """
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch[TEXT]):
-                found = [candidate for doc in batch[rows].to_pylist() for candidate in _candidates_in(doc)]
-                yield pa.RecordBatch.from_pylist(found, _CANDIDATES)
-
+def _texts_with_paths(docs: DataFrame, path: str | None) -> DataFrame:
     origin = whole_text(path) if path else F.lit("")
-    texts = docs.select(F.col(DOC_ID).cast("long").alias(DOC_ID), whole_text().alias(TEXT), origin.alias("path"))
-    return texts.mapInArrow(find, from_arrow_schema(_CANDIDATES))
+    return docs.select(F.col(DOC_ID).cast("long").alias(DOC_ID), whole_text().alias(TEXT), origin.alias("path"))
 
 
 def _candidates_in(doc: dict) -> Iterator[dict]:
@@ -94,27 +81,52 @@ def _candidates_in(doc: dict) -> Iterator[dict]:
         yield {**doc, "start": start, "value": text[start:stop], "before": before, "after": after}
 
 
-def _described(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
-    """Each candidate as one struct, and its ``features``."""
-    known = candidates.sparkSession.sparkContext.broadcast(dictionary)
+def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in text_slices(batch[TEXT]):
+            found = [candidate for doc in batch[rows].to_pylist() for candidate in _candidates_in(doc)]
+            yield pa.RecordBatch.from_pylist(found, _CANDIDATES)
+
+
+def find_candidates(docs: DataFrame, path: str | None = None) -> DataFrame:
+    """Each candidate's ``doc_id``, character ``start``, ``value``, the text ``before`` and ``after`` it, and ``path``.
+
+    ``path`` names the column that tells where a document came from, if there is one.
+    """
+    return _texts_with_paths(docs, path).mapInArrow(_find, from_arrow_schema(_CANDIDATES))
+
+
+def _with_features(
+    rows: DataFrame, to_candidates: Callable[[Iterator], Iterator], schema: StructType, dictionary: frozenset[str]
+) -> DataFrame:
+    """Each candidate that ``to_candidates`` makes of the rows' batches as one struct, and its ``features``."""
+    known = rows.sparkSession.sparkContext.broadcast(dictionary)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            features = [describe(**row, dictionary=known.value) for row in batch.select(_DESCRIBED).to_pylist()]
-            yield pa.record_batch({ROW: batch[ROW], "features": pa.array(features, pa.list_(pa.float64()))})
+        for batch in to_candidates(batches):
+            texts = zip(*(batch[name].fill_null("").to_pylist() for name in _DESCRIBED), strict=True)
+            features = pa.array([describe(*candidate, known.value) for candidate in texts], pa.list_(pa.float64()))
+            yield pa.record_batch({ROW: batch.to_struct_array(), "features": features})
 
-    plain = candidates.select(F.struct("*").alias(ROW), *(whole_text(name).alias(name) for name in _DESCRIBED))
-    measured = plain.mapInArrow(measure, plain.select(ROW).schema.add("features", ArrayType(DoubleType())))
+    measured = rows.mapInArrow(measure, StructType().add(ROW, schema).add("features", ArrayType(DoubleType())))
     return measured.withColumn("features", array_to_vector("features"))
 
 
+def _described(candidates: DataFrame, dictionary: frozenset[str]) -> DataFrame:
+    return _with_features(candidates, iter, candidates.schema, dictionary)
+
+
+def _judged(forest: RandomForestClassificationModel, described: DataFrame) -> DataFrame:
+    return forest.transform(described).select(f"{ROW}.*", vector_to_array("probability")[1].alias("probability"))
+
+
 def fit_secret_filter(
     findings: DataFrame, dictionary: frozenset[str], training_findings: int = TRAINING_FINDINGS, trees: int = 50
 ) -> SecretFilter:
     """Fit a forest to rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``.
 
-    Of more than ``training_findings`` rows, a hash sample of about that many is used.
-    Findings without a label are left out, and null texts are empty. Raises ``ValueError`` unless both labels occur.
+    Of more than ``training_findings`` rows, a hash sample of about that many is used. Findings without a label are
+    left out, and null texts are empty. Raises ``ValueError`` unless both labels occur.
     """
     labelled = findings.select(*_DESCRIBED, F.col("is_secret").cast("double").alias("label")).dropna(subset="label")
     sample = hash_sample(labelled, training_findings, labelled.count())
@@ -136,4 +148,5 @@ def scan_secrets(docs: DataFrame, model: SecretFilter, path: str | None = None,
     read to their end, and a null path is empty. Every row is scanned, also a repeated one or one with a null id.
     Other columns are ignored. No documents give no rows.
     """
-    return model.judge(find_candidates(docs, path)).withColumn("is_secret", F.col("probability") >= threshold)
+    described = _with_features(_texts_with_paths(docs, path), _find, from_arrow_schema(_CANDIDATES), model.dictionary)
+    return _judged(model.forest, described).withColumn("is_secret", F.col("probability") >= threshold)
