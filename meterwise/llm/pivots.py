@@ -20,7 +20,7 @@ _PIVOTS_AT_ONCE = 4
 
 
 def choose_pivots(count: int, seed: int = 0) -> np.ndarray:
-    """Random reference fingerprints. At a radius of 3, each discards about half of the unrelated pairs."""
+    """Random fingerprints to measure from. At a radius of 3, each discards about half of the unrelated pairs."""
     return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64)
 
 

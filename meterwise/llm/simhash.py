@@ -78,7 +78,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _wider_masks(mask: int, blocks: int) -> list[int]:
-    """The signed 64-bit ``mask``, widened in turn by each of ``blocks`` equal shares of the bits that it leaves free."""
+    """The signed 64-bit ``mask``, widened in turn by each of ``blocks`` equal shares of the bits it leaves free."""
     free = [1 << bit if bit < BITS - 1 else -(1 << bit) for bit in range(BITS) if not mask >> bit & 1]
     return [mask + sum(free[block::blocks]) for block in range(blocks)]
 

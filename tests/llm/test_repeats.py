@@ -57,8 +57,8 @@ def test_by_hand(spark):
 @pytest.mark.parametrize("window, crowd", [(100, 1000), (100, 3), (12, 20), (1, 50)])
 def test_overlapping_passages_and_crowded_anchors(spark, tmp_path, many_partitions, window, crowd):
     draw, source = random.Random(window), prose(150, 1)
-    cuts = [sorted(draw.sample(range(len(source)), 2)) for _ in range(60)]
-    rows = [(at * 7 % 60, prose(5, at) + source[start:stop] + "ha " * (at % 50)) for at, (start, stop) in enumerate(cuts)]
+    cuts = [source[slice(*sorted(draw.sample(range(len(source)), 2)))] for _ in range(60)]
+    rows = [(at * 7 % 60, prose(5, at) + cut + "ha " * (at % 50)) for at, cut in enumerate(cuts)]
     (tmp_path / "not ours").write_text("stays")
     found = remove_repeats(corpus(spark, rows), window, crowd, str(tmp_path))
     assert outcome(found) == brute_force.without_repeats(rows, window)
