@@ -2,10 +2,14 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 rows of the documents unchanged, with all their columns. Cheap filters come first, so that costlier ones see less.
+
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.llm.decontamination import drop_contaminated
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces")
+    folders = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), folders.input).write.parquet(folders.output)
+
+
+if __name__ == "__main__":
+    main()
