@@ -13,8 +13,8 @@ from meterwise.ml.boosting import TUNED_BOOSTING, BoostingSettings, fit_with_pat
 from meterwise.runtime import concurrently, small_table
 
 # Where the search starts. Every level of every tree is a Spark job, and a trial runs for over a thousand rounds. The
-# high rate brings the best round early, and the penalty soon after stops trees from growing, which makes the rest cheap.
-TUNING_START = BoostingSettings(rounds=10_000, patience=1000, depth=4, rate=0.3, min_leaf_rows=100, penalty=0.02)
+# high rate brings the best round early, and the penalty soon after keeps trees small, which makes the rest cheap.
+TUNING_START = BoostingSettings(rounds=10_000, patience=1000, depth=4, rate=0.4, min_leaf_rows=20, penalty=0.02)
 
 _TRIAL_COLUMNS = (
     "feature_fraction double, leaves int, row_fraction double, penalty double, min_leaf_rows int, rounds int"
@@ -33,9 +33,9 @@ class Stage:
 STAGES = (
     Stage("feature_fraction", "feature_fraction", (0.6, 1.0)),
     Stage("leaves", "depth", (4, 8)),
-    Stage("row_fraction", "row_fraction", (0.8, 1.0)),
-    Stage("penalty", "penalty", (0.02, 0.1)),
-    Stage("min_leaf_rows", "min_leaf_rows", (20, 100)),
+    Stage("row_fraction", "row_fraction", (0.5, 1.0)),
+    Stage("penalty", "penalty", (0.01, 0.02)),
+    Stage("min_leaf_rows", "min_leaf_rows", (5, 20)),
 )
 
 
