@@ -78,11 +78,11 @@ def feature_set_comparison(
         "cyclical": [*(name for name in BASE_FEATURES if name not in CYCLES), *circles.getOutputCols()],
     }
     every_feature = [*AIRPORT_FEATURES, "rush_time", *circles.getOutputCols()]
-    matrix = training_matrix(circles.transform(trips), every_feature, carry=["split"]).withColumnRenamed(FEATURES, "all")
+    matrix = training_matrix(circles.transform(trips), every_feature, carry=["split"])
 
     def try_set(features: list[str]) -> tuple[DataFrame, DataFrame]:
         slicer = VectorSlicer(inputCol="all", outputCol=FEATURES, indices=list(map(every_feature.index, features)))
-        sliced = slicer.transform(matrix).drop("all")
+        sliced = slicer.transform(matrix.withColumnRenamed(FEATURES, "all")).drop("all")
         model = fit_boosted(sliced.where(in_split("train")), settings)
         return importance_table(spark, model, features), model.transform(sliced.where(in_split("test"))).drop("split")
 

@@ -12,7 +12,14 @@ from meterwise.ml.evaluation import importance_table, regression_metrics
 from meterwise.ml.power import PowerModel, fit_in_place
 from meterwise.ml.training import FEATURES, training_matrix
 from meterwise.operators.cleaning import Preset, has_readable_time
-from meterwise.operators.features import AIRPORT_FEATURES, BASE_FEATURES, CENTS, DISTANCE, with_fare_cents, with_features
+from meterwise.operators.features import (
+    AIRPORT_FEATURES,
+    BASE_FEATURES,
+    CENTS,
+    DISTANCE,
+    with_fare_cents,
+    with_features,
+)
 from meterwise.operators.outliers import UPPER_TAIL, inliers, mark_by_zscore
 from meterwise.runtime import store
 from meterwise.sources.schemas import FARE, KEY

@@ -1,6 +1,7 @@
 """The regressors on small made-up trips: accuracy, stopping rules, repeatability and saving."""
 
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pytest
@@ -91,8 +92,8 @@ def test_each_tree_after_the_first_removes_its_share_of_the_error(spark):
 
 
 def test_each_tree_is_fitted_to_what_all_earlier_ones_left(spark):
-    rows = ((f"k{at}", at % 2, at // 2 % 2, at // 4 % 2) for at in range(40))
-    switches = table(spark, rows, "trip_key string, x int, y int, z int").selectExpr("*", "9D*x + 5*y + 4*z fare_amount")
+    rows = ((f"k{x}{y}{z}", x, y, z, 9.0 * x + 5 * y + 4 * z) for x, y, z in product((0, 1), repeat=3))
+    switches = table(spark, rows, "trip_key string, x int, y int, z int, fare_amount double")
     model = fit_boosted(training_matrix(switches, ["x", "y", "z"]), BoostingSettings(rounds=5, depth=1, rate=0.5))
     assert by_key(tree_nodes(spark, model).where("id = 0"), "feature", "tree") == dict(enumerate([0, 1, 2, 1, 2]))
 
