@@ -16,7 +16,7 @@ from meterwise.llm.simhash import near_duplicates
 from meterwise.llm.tables import DOC_ID, read_corpus_table, whole_text
 from meterwise.llm.tokenization import ID_TYPE
 from meterwise.llm.warc import PAGE_ID, read_warc, write_warc
-from meterwise.runtime import fresh_folder
+from meterwise.runtime import fresh_folder, store
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
@@ -168,7 +168,8 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = whole_text().cast("binary")
     size = F.length(text).cast("long") + RECORD_OVERHEAD_BYTES
     records = _documents(spark, data_dir).select(DOC_ID, size.alias("size"), F.crc32(text).alias("text_crc32"))
-    return assign_shards(records, SHARDS).select(
+    # Stored, because sorting reads its input twice and the texts should be read once.
+    return assign_shards(store(records), SHARDS).select(
         *records.columns, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
