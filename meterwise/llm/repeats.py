@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterwise.llm.arrays import (
+    SLICE_BYTES,
     as_binary,
     bounds_of,
     flatten,
     gram_hashes,
     merge_spans,
+    portions,
     ranges,
     runs_of,
     sliding_minima,
@@ -41,7 +43,7 @@ from meterwise.llm.bwt import sort_suffixes
 from meterwise.llm.groups import store_and_release
 from meterwise.llm.tables import DOC_ID, TEXT, one_text_per_id
 from meterwise.llm.task_files import private_folder
-from meterwise.runtime import fresh_folder, ship_with_tasks, shuffle_partitions, store
+from meterwise.runtime import fresh_folder, ship_with_tasks, shuffle_partitions
 from meterwise.sources.files import qualified
 
 ship_with_tasks(__name__)
@@ -52,8 +54,8 @@ CROWD = 16_384
 _CROWDS_PER_COLLECTION = 4
 # Hashing is fastest on pieces that fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
-# Segments and single windows overlap, so cutting them out multiplies the bytes.
-_CUT_AT_ONCE = 1 << 16
+# Cutting out overlapping strings multiplies the bytes: about fourfold for segments, and far more for single windows.
+_CUT_AT_ONCE, _SPLIT_AT_ONCE = 1 << 23, 1 << 18
 # Anchors that collide only cost time, and short ones shuffle smaller.
 _ANCHOR_MASK = np.uint64((1 << 48) - 1)
 _PLACE_MASK = np.uint64((1 << 24) - 1)
@@ -138,7 +140,9 @@ def _earliest_copies(segments: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    return unflatten(data[ranges(starts, sizes)], bounds_of(sizes))
+    bounds = bounds_of(sizes)
+    parts = (data[ranges(starts[part], sizes[part])] for part in portions(bounds, SLICE_BYTES))
+    return unflatten(np.concatenate([data[:0], *parts]), bounds)
 
 
 def _cut_out(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -164,13 +168,12 @@ def _gather(texts_with_shared: DataFrame, window: int) -> DataFrame:
     """The shared segments with their bytes, sorted by anchor. A batch sends only one copy of each."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            parts = [_cut_out(batch[rows], window) for rows in text_slices(batch[TEXT], _CUT_AT_ONCE)]
-            segments = _earliest_copies(pa.concat_batches(parts))
+        for docs in (batch[rows] for batch in batches for rows in text_slices(batch[TEXT], _CUT_AT_ONCE)):
+            segments = _earliest_copies(_cut_out(docs, window))
             is_crowded = segments["crowded"].to_numpy(False)
             yield segments.drop_columns("crowded").filter(~is_crowded)
             crowded = segments.filter(is_crowded)
-            for rows in text_slices(crowded["segment"], _CUT_AT_ONCE):
+            for rows in text_slices(crowded["segment"], _SPLIT_AT_ONCE):
                 yield _earliest_copies(_single_windows(crowded[rows], window))
 
     segments = texts_with_shared.mapInArrow(cut, from_arrow_schema(_SEGMENTS))
