@@ -46,7 +46,7 @@ class SecretFilter(NamedTuple):
 def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
     """A dictionary of the documents' own languages: their commonest words of the letters A-Z, at most ``size``.
 
-    Words that occur once are left out, and words that tie are in or out together.
+    Words that occur once are left out, and of words that tie for the last places the first in the alphabet stay.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,12 +61,14 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[s
     in_batches = docs.select(whole_text().alias(TEXT)).mapInArrow(count, from_arrow_schema(counted))
     totals = store(in_batches.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
     # A corpus of n words has fewer than the root of 2n different counts.
-    too_rare, taken = 0, 0
+    least_uses, room = 0, size
     for uses, words in sorted(totals.groupBy("uses").count().collect(), reverse=True):
-        if (taken := taken + words) > size:
-            too_rare = uses
+        if words > room:
+            least_uses = uses
             break
-    return frozenset(totals.where(F.col("uses") > too_rare).toArrow()["word"].to_pylist())
+        room -= words
+    tied = totals.where(F.col("uses") == least_uses).orderBy("word").limit(room)
+    return frozenset(totals.where(F.col("uses") > least_uses).union(tied).toArrow()["word"].to_pylist())
 
 
 def _texts_with_paths(docs: DataFrame, path: str | None) -> DataFrame:
