@@ -2,12 +2,14 @@
 
 Documents and benchmark items are winnowed, their fingerprints joined and the hits extended (see ``winnowing``). A
 benchmark that measures small is broadcast, and the corpus is read once and not shuffled. For a larger one Spark joins
-the fingerprints and brings each document the items that it has a hit in. The result is the same.
+the fingerprints, extends the hits to whole windows, and brings each document those that an item has too. The result
+is the same.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterwise.llm.arrays import as_binary, text_slices
+from meterwise.llm.arrays import as_binary, plain_words, text_slices
 from meterwise.llm.groups import join_salted
 from meterwise.llm.tables import DOC_ID, ROW, TEXT, ids_and_texts, whole_text, with_whole_row
 from meterwise.llm.winnowing import ItemIndex, Winnowing, Words
+from meterwise.operators.joins import join_groups
 from meterwise.runtime import ship_with_tasks, store
 
 ship_with_tasks(__name__)
@@ -27,6 +30,9 @@ ITEM_ID = "item_id"
 BROADCAST_BYTES = 8 << 20
 
 _ITEM_OVERHEAD_BYTES = 64
+_WINDOWS_PER_BATCH = 10_000
+_ITEM_WINDOWS = pa.schema({ITEM_ID: pa.string(), "window": pa.int32(), "print": pa.int64(), TEXT: pa.string()})
+_HIT_WINDOWS = pa.schema({DOC_ID: pa.int64(), "key": pa.int64(), TEXT: pa.string()})
 _FINDINGS = {
     "n_words": pa.int64(),
     "items": pa.list_(pa.string()),
@@ -34,39 +40,57 @@ _FINDINGS = {
 }
 
 
-def _words(texts: pa.Array) -> Words:
-    return Words.of(as_binary(texts).to_pylist())
+def _flat_map(rows: DataFrame, expand: Callable[[dict], Iterator[tuple]], schema: pa.Schema) -> DataFrame:
+    def expand_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (batch[part] for batch in batches for part in text_slices(batch[TEXT]))
+        made = (new for part in parts for row in part.to_pylist() for new in expand(row))
+        while some := list(islice(made, _WINDOWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*some, strict=True)), schema)
 
+    return rows.mapInArrow(expand_all, from_arrow_schema(schema))
 
-def _with_candidate_items(texts: DataFrame, items: DataFrame, rule: Winnowing) -> DataFrame:
-    """Add to each text the ``candidates``: the items that share a fingerprint with it."""
 
-    def item_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in text_slices(batch[TEXT]):
-                words = _words(batch[TEXT][rows])
-                for own_rule, prints, places in rule.item_fingerprints(words):
-                    keys = batch["item_key"][rows].take(words.text_at(places))
-                    windows = np.full(len(prints), own_rule.window)
-                    yield pa.record_batch({"print": prints, "item_key": keys, "window": windows})
+def _quoted_windows(texts: DataFrame, items: DataFrame, rule: Winnowing) -> DataFrame:
+    """A row for each text, item and window that the two share. Hits meet items only once they are whole windows, so
+    a few words that are common to a large part of the benchmark pair no text with anything."""
+
+    def item_windows(item: dict) -> Iterator[tuple]:
+        if words := plain_words(item[TEXT].encode()):
+            own_rule = rule._replace(window=min(len(words), rule.window))
+            yield from ((item[ITEM_ID], own_rule.window, *spelt) for spelt in own_rule.spelt_windows(words))
 
     def text_prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch[TEXT]):
-                words = _words(batch[TEXT][rows])
-                for window in windows_in_use:
-                    prints, places = rule._replace(window=window).fingerprints(words)
+                words = Words.of(as_binary(batch[TEXT][rows]).to_pylist())
+                for own_rule in rules_in_use:
+                    prints, places = own_rule.fingerprints(words)
                     yield pa.record_batch({"print": prints, "key": batch["key"][rows].take(words.text_at(places))})
 
-    # Keys that collide only add candidates.
-    items, texts = items.withColumn("item_key", F.xxhash64(TEXT)), texts.withColumn("key", F.xxhash64(DOC_ID, TEXT))
-    of_items = store(items.mapInArrow(item_prints, "print long, item_key long, window long").distinct())
-    windows_in_use = [row.window for row in of_items.select("window").distinct().collect()]
+    def extend(doc: dict) -> Iterator[tuple]:
+        words, hits = plain_words(doc[TEXT].encode()), np.array(doc["hits"])
+        for own_rule in rules_in_use:
+            yield from ((doc[DOC_ID], doc["key"], window) for _, window in own_rule.spelt_windows(words, hits))
+
+    of_items = store(_flat_map(items, item_windows, _ITEM_WINDOWS).distinct())
+    rules_in_use = [rule._replace(window=row.window) for row in of_items.select("window").distinct().collect()]
     of_texts = texts.select("key", TEXT).mapInArrow(text_prints, "print long, key long")
-    hits = join_salted(of_texts, of_items, ["print"], "key").select("key", "item_key").distinct()
-    paired = join_salted(store(hits), items, ["item_key"], "key")
-    listed = paired.groupBy("key").agg(F.collect_list(F.struct(ITEM_ID, TEXT)).alias("candidates"))
-    return texts.join(listed, "key", "left")
+    matched = join_salted(of_texts, of_items.select("print").distinct(), ["print"], "key")
+    with_hits = texts.join(matched.groupBy("key").agg(F.collect_set("print").alias("hits")), "key")
+    extended = store(_flat_map(with_hits, extend, _HIT_WINDOWS).distinct())
+    return join_salted(extended, of_items.select(ITEM_ID, TEXT), [TEXT], "key")
+
+
+def _with_quotes(texts: DataFrame, items: DataFrame, rule: Winnowing) -> DataFrame:
+    """Add to each text its ``quotes``, a small benchmark in which it has the same findings as in the whole one.
+
+    That takes one entry for each of its windows that an item has, and one for each such item.
+    """
+    texts, owner = texts.withColumn("key", F.xxhash64(DOC_ID, TEXT)), [DOC_ID, "key"]
+    quoted = _quoted_windows(texts.select(*owner, TEXT), items, rule)
+    both_ways = quoted.select(*owner, F.struct(ITEM_ID, TEXT).alias("quote"), F.posexplode(F.array(ITEM_ID, TEXT)))
+    needed = both_ways.groupBy(*owner, "pos", "col").agg(F.min("quote").alias("quote"))
+    return join_groups(texts, needed.groupBy(*owner).agg(F.collect_set("quote").alias("quotes")), owner, "left")
 
 
 def _indexed(items: list[dict], rule: Winnowing) -> tuple[list[str], ItemIndex]:
@@ -75,7 +99,7 @@ def _indexed(items: list[dict], rule: Winnowing) -> tuple[list[str], ItemIndex]:
 
 
 def _findings(texts: pa.Array, item_ids: list[str], index: ItemIndex) -> list:
-    words = _words(texts)
+    words = index.read(as_binary(texts).to_pylist())
     overlaps = index.overlaps(words)
     items = [sorted({item_ids[item] for item in overlap.items}) for overlap in overlaps]
     spans = [list(zip(starts.tolist(), (stops - starts).tolist(), strict=True)) for _, starts, stops in overlaps]
@@ -89,14 +113,14 @@ def _search(texts: DataFrame, carried: str, benchmark: DataFrame, rule: Winnowin
     if size <= broadcast_bytes:
         everywhere = texts.sparkSession.sparkContext.broadcast(items.toArrow().to_pylist())
     else:
-        everywhere, texts = None, _with_candidate_items(texts, items, rule)
+        everywhere, texts = None, _with_quotes(texts, items, rule)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of_all_items = _indexed(everywhere.value, rule) if everywhere else None
         for batch in batches:
             schema = pa.schema({carried: batch[carried].type, **_FINDINGS})
             for rows in text_slices(batch[TEXT]):
-                known = of_all_items or _indexed(batch["candidates"][rows].flatten().to_pylist(), rule)
+                known = of_all_items or _indexed(batch["quotes"][rows].flatten().to_pylist(), rule)
                 yield pa.record_batch([batch[carried][rows], *_findings(batch[TEXT][rows], *known)], schema)
 
     result = texts.select(carried).schema
@@ -112,8 +136,8 @@ def find_contamination(
 
     ``benchmark`` has ``item_id`` and ``text``. A document quotes an item if it holds any ``rule.window`` consecutive
     words of it, or all the words of a shorter item. Words are runs of letters, digits and non-ASCII characters, with
-    A-Z in lower case, and are compared by 64-bit hashes. ``items`` are distinct ids, sorted as text. ``spans`` are
-    the maximal runs of quoting words, each with its first ``word`` (from 0) and its number of ``words``.
+    A-Z in lower case, and are compared exactly. ``items`` are distinct ids, sorted as text. ``spans`` are the
+    maximal runs of quoting words, each with its first ``word`` (from 0) and its number of ``words``.
 
     Null and empty texts have no words, so they neither quote nor are quoted; long ones are read whole. Every row
     gets its own result, also a repeated one or one with a null id. A null item id counts as empty, and items that

@@ -7,7 +7,8 @@ fingerprints are joined, and each such hit is extended word by word to see wheth
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -22,15 +23,15 @@ _HITS_AT_ONCE = 1 << 19
 
 
 class Words(NamedTuple):
-    """The words of several texts in a row, as 64-bit hashes, and the bounds between which each text lies."""
+    """The words of several texts in a row, as 64-bit codes, and the bounds between which each text lies."""
 
-    hashes: np.ndarray
+    codes: np.ndarray
     bounds: np.ndarray
 
     @staticmethod
-    def of(texts: Sequence[bytes]) -> Words:
-        hashed = [hash_words(plain_words(text)) for text in texts]
-        return Words(np.concatenate([np.empty(0, np.uint64), *hashed]), bounds_of([len(text) for text in hashed]))
+    def of(texts: Sequence[bytes], encode: Callable[[list[bytes]], np.ndarray] = hash_words) -> Words:
+        coded = [encode(plain_words(text)) for text in texts]
+        return Words(np.concatenate([np.empty(0, np.uint64), *coded]), bounds_of([len(text) for text in coded]))
 
     def text_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, "right") - 1
@@ -42,17 +43,28 @@ class Winnowing(NamedTuple):
     window: int = 10
     gram: int = 6
 
-    def fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The fingerprints of all windows that lie within a text, and the place of each one's first word."""
+    def _minima(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """For each window that lies within a text: its least hash, and the place of the first word hashed."""
         gram = min(self.gram, self.window)
         starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - self.window + 1, 0))
         if not len(starts):
             return starts, starts
-        hashes = gram_hashes(words.hashes, gram).view(np.int64)
+        hashes = gram_hashes(words.codes, gram).view(np.int64)
         places = starts + sliding_window_view(hashes, self.window - gram + 1).argmin(axis=1)[starts]
-        places = places[np.diff(places, prepend=-1) > 0]
         return hashes[places], places
 
+    def fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """The fingerprints of all windows that lie within a text, and the place of each one's first word."""
+        prints, places = self._minima(words)
+        is_new = np.diff(places, prepend=-1) > 0
+        return prints[is_new], places[is_new]
+
+    def spelt_windows(self, words: list[bytes], hits: np.ndarray | None = None) -> Iterator[tuple[int, bytes]]:
+        """The fingerprint and the words of each window of one text, or of those whose fingerprint is among ``hits``."""
+        prints, _ = self._minima(Words(hash_words(words), bounds_of([len(words)])))
+        for start in range(len(prints)) if hits is None else np.flatnonzero(np.isin(prints, hits)):
+            yield prints[start], b" ".join(words[start : start + self.window])
+
     def item_fingerprints(self, items: Words) -> Iterator[tuple[Winnowing, np.ndarray, np.ndarray]]:
         """An item shorter than a window is one window. This gives each length's own rule, fingerprints and places."""
         windows = np.minimum(np.diff(items.bounds), self.window)
@@ -79,15 +91,21 @@ NO_OVERLAP = Overlap(*np.empty((3, 0), np.int64))
 
 
 class ItemIndex:
-    """The sorted fingerprints of some items."""
+    """The sorted fingerprints of some items. Their words are numbered, so equal codes prove words equal."""
 
     def __init__(self, texts: Sequence[bytes], rule: Winnowing):
-        self.words = Words.of(texts)
+        distinct = dict.fromkeys(chain.from_iterable(map(plain_words, texts)))
+        self.numbers = {word: number for number, word in enumerate(distinct, start=1)}
+        self.words = self.read(texts)
         self.tables = []
         for own_rule, prints, places in rule.item_fingerprints(self.words):
             order = np.argsort(prints)
             self.tables.append((own_rule, prints[order], places[order]))
 
+    def read(self, texts: Sequence[bytes]) -> Words:
+        """Texts in the form that ``overlaps`` takes. A word that no item has is 0."""
+        return Words.of(texts, lambda words: np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64))
+
     def _hits(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Places in the texts and in the items that have equal fingerprints, a bounded number at a time."""
         for rule, item_prints, item_places in self.tables:
@@ -104,7 +122,7 @@ class ItemIndex:
         length, going = np.zeros(len(here), np.int64), np.flatnonzero(room > 0)
         while len(going):
             shift = step * length[going]
-            going = going[words.hashes[here[going] + shift] == self.words.hashes[there[going] + shift]]
+            going = going[words.codes[here[going] + shift] == self.words.codes[there[going] + shift]]
             length[going] += 1
             going = going[length[going] < room[going]]
         return length

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from meterwise.llm import winnowing
+from meterwise.llm import decontamination, winnowing
 from meterwise.llm.decontamination import BROADCAST_BYTES, drop_contaminated, find_contamination
 from meterwise.llm.queries import BENCHMARK_CONTAMINATION_SQL, benchmark_contamination
 from meterwise.llm.winnowing import ItemIndex, Winnowing, Words
@@ -36,11 +37,18 @@ def test_texts_of_few_different_words(monkeypatch, rule):
     texts = [" ".join(draw.choices("ab", k=draw.randint(0, 60))) for _ in range(60)]
     items = [" ".join(draw.choices("ab", k=length)) for length in (0, 7, 9, 10, 11, 25, 40)]
     index = ItemIndex([item.encode() for item in items], rule)
-    for text, found in zip(texts, index.overlaps(Words.of([text.encode() for text in texts])), strict=True):
+    for text, found in zip(texts, index.overlaps(index.read([text.encode() for text in texts])), strict=True):
         hit = {word for start, stop in zip(found.starts, found.stops, strict=True) for word in range(start, stop)}
         assert (sorted(map(str, found.items)), hit) == brute_force.quotes(text, enumerate(items), rule.window)
 
 
+def test_colliding_hashes_make_no_quote(monkeypatch):
+    monkeypatch.setattr(winnowing, "gram_hashes", lambda codes, width: np.zeros(len(codes) - width + 1, np.uint64))
+    index = ItemIndex([b"a b c d"], Winnowing(4, 2))
+    found = index.overlaps(index.read([b"a b x d", b"x a b c d", b"x y z x"]))
+    assert [(overlap.starts.tolist(), overlap.stops.tolist()) for overlap in found] == [([], []), ([1], [5]), ([], [])]
+
+
 def test_about_a_third_of_the_hashes_are_kept():
     prints, _ = Winnowing().fingerprints(Words.of([prose(9000, 1).encode()]))
     assert len(prints) == pytest.approx(3000, rel=0.05)
@@ -64,6 +72,17 @@ def test_odd_rows(spark, odd_docs, limit):
     assert in_order(found) == in_order(expected)
 
 
+def test_a_template_of_many_items_does_not_multiply_the_quotes(spark):
+    template = [f"t{number}" for number in range(30)]
+    items = [(str(number), " ".join([*template, f"own{number}"])) for number in range(200)]
+    docs = corpus(spark, [(1, " ".join([*template[:9], "x", *template[9:18]])), (2, " ".join(["x", *template]))])
+    shared = table(spark, items, "item_id string, text string")
+    quotes = {row.doc_id: row.quotes for row in decontamination._with_quotes(docs, shared, Winnowing()).collect()}
+    assert quotes[1] is None and len(quotes[2]) <= 200 + 21
+    expected = [(1, 19, [], []), (2, 31, sorted(dict(items)), [(1, 30)])]
+    assert in_order(find_contamination(docs, shared, broadcast_bytes=-1)) == expected
+
+
 @EITHER_WAY
 def test_clean_rows_stay_as_they_are(spark, odd_docs, limit):
     kept = drop_contaminated(odd_docs, benchmark(spark, ITEMS), broadcast_bytes=limit)
