@@ -120,7 +120,7 @@ def _pack(documents: Iterable[Piece], rule: Harmonic) -> Iterator[tuple[int, lis
 def _tokenised(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
         for doc_id, text in zip(batch[DOC_ID].to_pylist(), as_binary(batch[TEXT]), strict=True):
-            ids = np.array([*encoder.encode(text.as_py()), end_id], ID_TYPE)
+            ids = np.append(encoder.encode(text.as_py()), ID_TYPE.type(end_id))
             yield Piece(doc_id, len(ids), 0, ids)
 
 

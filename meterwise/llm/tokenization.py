@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import os
+import re
+from collections.abc import Iterator
 
 import numpy as np
 import tiktoken
@@ -27,6 +29,11 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # tiktoken needs much time or stack for a very long word or run of white space.
 _LONGEST_RUN = 1000
 
+# Both libraries need many times the size of a text, so a long one is encoded in stretches of about this size. They
+# end between a visible character and white space, where no match of the pattern can go on or look back.
+_STRETCH_BYTES = 1 << 16
+_WORD_END = re.compile(rb"[!-~](?=[ \t\r\n])")
+
 
 def default_vocabulary() -> str:
     """The path of the byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -62,6 +69,14 @@ def _has_long_run(text: bytes) -> bool:
     return np.diff(changes, prepend=-1, append=len(text) - 1).max() > _LONGEST_RUN
 
 
+def _stretches(text: bytes) -> Iterator[bytes]:
+    start = 0
+    while word_end := _WORD_END.search(text, start + _STRETCH_BYTES):
+        yield text[start : word_end.end()]
+        start = word_end.end()
+    yield text[start:]
+
+
 class Encoder:
     """Gives the ids that ``tokenizers`` gives. Special tokens are neither added nor recognised in a text."""
 
@@ -73,7 +88,11 @@ class Encoder:
         ranks = _merge_ranks(json.loads(vocabulary_json))
         self.fast = ranks and tiktoken.Encoding("own", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, text: bytes) -> list[int]:
+    def _ids(self, text: bytes) -> list[int]:
         if self.fast and not _has_long_run(text):
             return self.fast.encode_ordinary(text.decode())
         return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+
+    def encode(self, text: bytes) -> np.ndarray:
+        parts = _stretches(text) if self.fast else [text]
+        return np.concatenate([np.array(self._ids(part), ID_TYPE) for part in parts])

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterwise.llm import tokenization
 from meterwise.llm.packing import Harmonic, pack_documents
 from meterwise.llm.queries import packed_pieces
 from meterwise.llm.tokenization import Encoder, default_vocabulary
@@ -39,6 +40,14 @@ def test_the_fast_encoder_gives_the_same_ids(encoder, tokenizer, text):
     assert [*encoder.encode(text.encode()), 1] == ids_of(tokenizer, text)
 
 
+@settings(deadline=None, database=None, max_examples=500)
+@given(st.lists(st.sampled_from([*" \t\r\n\xa0\u2003'.1é", "  ", "'s", "ll", "word"])).map("".join))
+def test_cutting_a_text_at_every_chance_changes_no_id(encoder, tokenizer, text):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tokenization, "_STRETCH_BYTES", 0)
+        assert [*encoder.encode(text.encode()), 1] == ids_of(tokenizer, text)
+
+
 def test_very_long_runs_are_encoded(encoder, tokenizer):
     text = " " * 1_200_000 + "x" * 50_000
     assert [*encoder.encode(text.encode()), 1] == ids_of(tokenizer, text)
