@@ -26,6 +26,7 @@ _MADE_UP_PATH = re.compile(r"test|example|sample|fixture|mock|docs?\b|readme|\.l
 _LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{20,}={0,2}", re.ASCII)
 _ASSIGNED = re.compile(r"""[=:](?://[^\s:@/]+:([^\s@/]+)@|[ \t]*["']?([^\s"',;=:]{6,}))""")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LETTERS = re.compile(rf"[^\W\d_]{{{SHORTEST_WORD},}}")
 
 _KINDS = (str.islower, str.isupper, str.isdigit, lambda _: True)
 _NEIGHBOURS_BEFORE, _NEIGHBOURS_AFTER = 3, 2
@@ -49,15 +50,19 @@ def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
             yield start, stop
 
 
+def _letters_covered(letters: str, dictionary: Container[str]) -> int:
+    covered = [0] * (len(letters) + 1)
+    for stop in range(SHORTEST_WORD, len(letters) + 1):
+        starts = range(max(stop - LONGEST_WORD, 0), stop - SHORTEST_WORD + 1)
+        with_word = [covered[start] + stop - start for start in starts if letters[start:stop] in dictionary]
+        covered[stop] = max([covered[stop - 1], *with_word])
+    return covered[-1]
+
+
 def dictionary_coverage(value: str, dictionary: Container[str]) -> float:
     """The greatest share of the value that words of three or more letters can cover without overlapping."""
     value = value.lower()
-    covered = [0] * (len(value) + 1)
-    for stop in range(1, len(value) + 1):
-        starts = range(max(stop - LONGEST_WORD, 0), stop - SHORTEST_WORD + 1)
-        with_word = [covered[start] + stop - start for start in starts if value[start:stop] in dictionary]
-        covered[stop] = max([covered[stop - 1], *with_word])
-    return covered[-1] / max(len(value), 1)
+    return sum(_letters_covered(run[0], dictionary) for run in _LETTERS.finditer(value)) / max(len(value), 1)
 
 
 def _transitions(value: str) -> list[float]:

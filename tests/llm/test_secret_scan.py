@@ -56,6 +56,7 @@ def test_candidates(text, values):
 
 def test_coverage_takes_the_best_words_rather_than_the_longest():
     assert dictionary_coverage("ThereinX", {"there", "the", "rein"}) == 7 / 8
+    assert dictionary_coverage("your_KEY-1go2es", DICTIONARY) == 7 / 15
     assert dictionary_coverage("", DICTIONARY) == dictionary_coverage(TOKEN, DICTIONARY) == 0
 
 
