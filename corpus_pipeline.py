@@ -3,12 +3,13 @@
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
 rows of the documents unchanged, with all their columns. Cheap filters come first, so that costlier ones see less.
 
-Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER``.
+Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER [--work-dir FOLDER]``.
 """
 
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,9 +18,11 @@ from meterwise.llm.exact_dedup import drop_exact_duplicates
 from meterwise.llm.packing import pack_documents
 from meterwise.llm.quality import drop_low_quality, fit_quality_model
 from meterwise.llm.queries import list_pieces
+from meterwise.llm.resuming import store_once
 from meterwise.llm.simhash import drop_near_duplicates
 from meterwise.llm.tables import read_corpus_table
-from meterwise.runtime import store
+from meterwise.runtime import fresh_folder
+from meterwise.sources.files import child
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +59,15 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet to the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next.
+
+    The results go to ``work_dir``, by default a new folder in shared scratch space. A later run with the same
+    ``work_dir`` skips the stages that are finished there, so use a new one for new documents.
+    """
+    docs, work_dir = read_corpus_table(spark, sf_dir, "documents"), work_dir or fresh_folder(spark, "pipeline")
+    for name, stage in STAGES:
+        docs = store_once(spark, child(work_dir, name), partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -68,8 +75,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("input", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the packed pieces")
+    parser.add_argument("--work-dir", help="where each stage's result is kept; give it again to resume after a stop")
     folders = parser.parse_args()
-    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), folders.input).write.parquet(folders.output)
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    run(spark, folders.input, folders.work_dir).write.parquet(folders.output)
 
 
 if __name__ == "__main__":
