@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.operators.ranking import newest_rows
 from meterwise.sources.tables import table_path
 
 DOC_ID = "doc_id"
@@ -45,17 +46,24 @@ def hash_sample(rows: DataFrame, wanted: int, total: int) -> DataFrame:
     return rows.where(F.pmod(F.xxhash64(*rows.columns), F.lit(max(total, 1))) < wanted).distinct()
 
 
+def _has_repeated_ids(rows: DataFrame) -> bool:
+    """Reads the ids alone."""
+    return not rows.groupBy(DOC_ID).count().where(F.col("count") > 1).isEmpty()
+
+
 def one_text_per_id(docs: DataFrame) -> DataFrame:
-    """``named_texts`` with the greatest text of rows that share an id. The ids alone tell whether there are any."""
+    """``named_texts`` with the greatest text of rows that share an id."""
     texts = named_texts(docs)
-    if texts.groupBy(DOC_ID).count().where(F.col("count") > 1).isEmpty():
-        return texts
-    return texts.groupBy(DOC_ID).agg(F.max(TEXT).alias(TEXT))
+    return texts.groupBy(DOC_ID).agg(F.max(TEXT).alias(TEXT)) if _has_repeated_ids(texts) else texts
 
 
 def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` in ``chosen``: of several, one with the greatest text."""
-    rows = docs.select(F.col(DOC_ID).cast("long").alias(DOC_ID), F.struct("*").alias(ROW)).repartition(DOC_ID)
-    turn = F.row_number().over(Window.partitionBy(DOC_ID).orderBy(F.col(ROW)[TEXT].desc()))
-    numbered = rows.join(chosen.select(DOC_ID), DOC_ID, "semi").withColumn("turn", turn)
-    return numbered.where(F.col("turn") == 1).select(f"{ROW}.*")
+    """One whole row of ``docs`` for each ``doc_id`` in ``chosen``: of several, one with the greatest text.
+
+    The rows are shuffled once and stream past a hash table of their partition's ids. They are sorted only if ids
+    repeat, and each task then sends on one row of an id, however many it has.
+    """
+    rows = docs.select(F.col(DOC_ID).cast("long").alias(DOC_ID), F.struct("*").alias(ROW)).dropna(subset=DOC_ID)
+    if _has_repeated_ids(rows):
+        rows = newest_rows(rows, DOC_ID, f"{ROW}.{TEXT}")
+    return rows.join(chosen.select(DOC_ID).hint("shuffle_hash"), DOC_ID, "semi").select(f"{ROW}.*")
