@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterwise.ml.boosting import TUNED_BOOSTING, BoostingSettings, fit_with_patience
 from meterwise.runtime import concurrently, small_table
+from meterwise.sources.sinks import Outputs
 
 # Where the search starts. Every level of every tree is a Spark job, and a trial runs for over a thousand rounds. The
 # high rate brings the best round early, and the penalty soon after keeps trees small, which makes the rest cheap.
@@ -116,9 +117,10 @@ def stage_table(spark: SparkSession, results: Sequence[StageResult], validation_
     return small_table(spark, rows, f"stage int, setting string, trials int, {_TRIAL_COLUMNS}, {outcome}")
 
 
-def save_settings(spark: SparkSession, settings: BoostingSettings, path: str) -> None:
-    """Save settings as one line of JSON, replacing earlier ones."""
-    small_table(spark, [(json.dumps(asdict(settings)),)], "value string").write.mode("overwrite").text(path)
+def save_settings(settings: BoostingSettings, outputs: Outputs) -> None:
+    """Save settings as a job's output ``best_settings``, in one line of JSON."""
+    line = small_table(outputs.spark, [(json.dumps(asdict(settings)),)], "value string")
+    line.write.mode("overwrite").text(outputs.path("best_settings"))
 
 
 def load_settings(spark: SparkSession, path: str) -> BoostingSettings:

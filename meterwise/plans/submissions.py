@@ -50,7 +50,7 @@ def _final_model(
     logger.info("Best round %d, with validation RMSE %.4f", fit.best_round, fit.best_rmse)
     outputs.csv("validation_curve", fit.curve(outputs.spark))
     model = fare_model(fit.best_model(train), box_cox=box_cox)
-    save_model(outputs.spark, model, outputs.path("model"))
+    save_model(model, outputs)
     return model
 
 
@@ -68,7 +68,7 @@ def saved_forest_scoring(
     """Fit the large forest to all city trips, save it, and score with the model as it comes back from storage."""
     outputs = Outputs(spark, output_dir, "saved_forest_scoring")
     matrix = training_matrix(model_trips(spark, data_dir, TIGHT), BASE_FEATURES)
-    save_model(spark, fare_model(fit_forest(matrix, settings)), outputs.path("model"))
+    save_model(fare_model(fit_forest(matrix, settings)), outputs)
     return score_with_saved_model(spark, data_dir, outputs.folder, model_path=outputs.path("model"))
 
 
@@ -139,6 +139,6 @@ def csv_to_submission_restart(
     model_path = outputs.path("model")
     if not is_finished(spark, model_path):
         matrix = training_matrix(outputs.table_once("training_table", training_table), BASE_FEATURES, key="line_id")
-        save_model(spark, fare_model(fit_boosted(matrix, settings)), model_path)
+        save_model(fare_model(fit_boosted(matrix, settings)), outputs)
     scoring = outputs.table_once("scoring_trips", scoring_trips)
     return _submit(score_trips(load_model(spark, model_path), scoring), outputs)
