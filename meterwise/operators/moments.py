@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterwise.functions.distributions import student_critical_value
@@ -50,6 +50,25 @@ def group_moments(df: DataFrame, value: str, by: Sequence[str] = (), **aggregate
     return finish_moments(df.groupBy(*by).agg(*moment_sums(F.col(value)), *further))
 
 
+def _pooled_sums(sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Squares are taken around the pooled mean, so values far from zero lose no digits."""
+    group, n, mean = Window.partitionBy(*by), F.col("n"), F.col("mean")
+    centred = sums.withColumn("_centre", F.try_divide(F.sum(n * mean).over(group), F.sum(n).over(group)))
+    squares = F.coalesce((n - 1) * F.col("variance"), F.lit(0.0)) + n * F.pow(mean - F.col("_centre"), 2)
+    return centred.groupBy(*by).agg(
+        F.sum(n).alias("n"),
+        F.max("_centre").alias("mean"),
+        F.try_divide(F.sum(squares), F.sum(n) - 1).alias("variance"),
+        F.min("minimum").alias("minimum"),
+        F.max("maximum").alias("maximum"),
+    )
+
+
+def pool_moments(sums: DataFrame, by: Sequence[str], part: str) -> DataFrame:
+    """Each group's ``MOMENTS`` from the ``moment_sums`` of its pieces. A task pools the pieces of one ``part``."""
+    return finish_moments(_pooled_sums(_pooled_sums(sums, [*by, part]), by))
+
+
 def mean_interval(mean: Column, std: Column, size: Column, level: float = 0.95) -> tuple[Column, Column]:
     """The bounds of Student's interval for a mean of ``size`` values."""
     margin = student_critical_value(size - 1, level) * F.try_divide(std, F.sqrt(size))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import finite_or_null
 from meterwise.operators.cleaning import is_missing
-from meterwise.operators.joins import join_groups
-from meterwise.operators.moments import finish_moments, group_moments, moment_sums
-from meterwise.operators.quantiles import QUARTILES, band_sample, exact_quartiles, sketched_percentiles
+from meterwise.operators.moments import finish_moments, moment_sums
+from meterwise.operators.quantiles import QUARTILES, band_sample, group_summary, sketched_percentiles
 
 # The rows of a summary table, in order, and the statistic that each one shows.
 SUMMARY_ROWS = {
@@ -46,28 +45,13 @@ def summary_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles: one row per ``statistic``."""
     numbers = _as_numbers(df, columns), _as_numbers(band_sample(df), columns)
     values, sample = (rows.unpivot([], list(columns), "column_name", "_value") for rows in numbers)
-    quartiles = exact_quartiles(values, "_value", ["column_name"], sample)
-    per_column = column_moments(df, columns).join(quartiles, "column_name", "left")
-    cells = F.array(
-        *(
-            F.struct(F.lit(title).alias("statistic"), F.col(statistic).cast("double").alias("_value"))
-            for title, statistic in SUMMARY_ROWS.items()
-        )
-    )
-    picks = (F.max(F.when(F.col("column_name") == name, F.col("_cell._value"))).alias(name) for name in columns)
-    return (
-        per_column.select("column_name", F.posexplode(cells).alias("_order", "_cell"))
-        .groupBy("_order", "_cell.statistic")
-        .agg(*picks)
-        .coalesce(1)
-        .sortWithinPartitions("_order")
-        .drop("_order")
-    )
 
+    def cell(statistic: str, name: str) -> Column:
+        found = F.max(F.when(F.col("column_name") == name, F.col(statistic).cast("double")))
+        return (F.coalesce(found, F.lit(0.0)) if statistic == "n" else found).alias(name)
 
-def group_summary(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    """One row per group with the moments, extremes and exact quartiles of one column."""
-    return join_groups(group_moments(df, value, by), exact_quartiles(df, value, by), by, "left")
+    rows = {title: [cell(statistic, name) for name in columns] for title, statistic in SUMMARY_ROWS.items()}
+    return aggregate_rows(group_summary(values, "_value", ["column_name"], sample), "statistic", rows)
 
 
 def approximate_summary(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0002) -> DataFrame:

@@ -9,7 +9,7 @@ from meterwise.operators import quantiles
 from meterwise.operators.densities import histogram, kernel_density
 from meterwise.operators.moments import fit_line, group_moments
 from meterwise.operators.profile import modes, summary_table
-from meterwise.operators.quantiles import exact_percentiles
+from meterwise.operators.quantiles import exact_percentiles, group_summary
 from meterwise.plans.distances import approx_distance_percentiles_by_fare
 from meterwise.plans.fares import fare_histogram
 from meterwise.plans.profiling import approx_summary_quartiles
@@ -61,6 +61,21 @@ def test_summary_of_four_values(spark):
     assert summary == pytest.approx(expected)
 
 
+def test_pooled_moments_keep_their_digits_far_from_zero(spark, many_partitions):
+    draw = np.random.default_rng(6)
+    groups = {"far": 1e9 + draw.normal(size=40_000), "skewed": draw.lognormal(0, 3, 9000), None: np.full(5000, 0.3)}
+    rows = [(name, value) for name, values in groups.items() for value in values] + [("one", 2.0), ("none", None)]
+    summary = group_summary(table(spark, rows, "name string, x double"), "x", ["name"])
+    found = {row.name: row for row in summary.collect()}
+    for name in ("far", "skewed"):
+        row, values = found[name], groups[name]
+        assert (row.n, row.minimum, row.maximum) == (len(values), values.min(), values.max())
+        assert (row.mean, row.median) == pytest.approx((values.mean(), np.median(values)), rel=1e-12)
+        assert row.std == pytest.approx(values.std(ddof=1), rel=1e-5)
+    exact = {name: (found[name].n, found[name].mean, found[name].std, found[name].q3) for name in (None, "one", "none")}
+    assert exact == {None: (5000, 0.3, 0, 0.3), "one": (1, 2, None, 2), "none": (0, None, None, None)}
+
+
 def test_equal_values_have_no_spread_and_no_line(spark):
     rows = table(spark, ((0.1 + 0.2, float(at)) for at in range(1001)), "x double, y double", partitions=7)
     moments = group_moments(rows, "x").first()
