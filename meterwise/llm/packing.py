@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterwise.llm.arrays import as_binary
+from meterwise.llm.arrays import text_slices
 from meterwise.llm.tables import DOC_ID, TEXT, ids_and_texts
 from meterwise.llm.tokenization import ID_TYPE, Encoder, default_vocabulary
 from meterwise.runtime import ship_with_tasks
@@ -34,6 +34,7 @@ _PIECE = pa.struct([(name, pa.int64()) for name in (DOC_ID, "start", "length", "
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "size_class": pa.int32(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
+_ENCODED_AT_ONCE = 1 << 23
 _SEQUENCES_PER_BATCH = 256
 _IDS_PER_PARTITION = 1 << 33
 
@@ -119,9 +120,9 @@ def _pack(documents: Iterable[Piece], rule: Harmonic) -> Iterator[tuple[int, lis
 
 def _tokenised(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     for batch in batches:
-        for doc_id, text in zip(batch[DOC_ID].to_pylist(), as_binary(batch[TEXT]), strict=True):
-            ids = np.append(encoder.encode(text.as_py()), ID_TYPE.type(end_id))
-            yield Piece(doc_id, len(ids), 0, ids)
+        for rows in text_slices(batch[TEXT], _ENCODED_AT_ONCE):
+            for doc_id, ids in zip(batch[DOC_ID][rows].to_pylist(), encoder.encode_all(batch[TEXT][rows]), strict=True):
+                yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, ID_TYPE.type(end_id)))
 
 
 def _sequence_row(sequence_id: int, size_class: int, pieces: list[Piece]) -> dict:

@@ -1,20 +1,22 @@
 """Token ids from a ``tokenizers`` vocabulary file.
 
 Where the file is a plain byte-level BPE, ``tiktoken`` gives the same ids over three times as fast, so it is loaded
-with the file's own tokens and does the work.
+with the file's own tokens and does the work. No token of such a vocabulary reaches past the end of a word, so texts are
+cut there and each distinct word is encoded once.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
-from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
+from meterwise.llm.arrays import bounds_of, flatten, text_slices, unflatten
 from meterwise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,11 +31,6 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # tiktoken needs much time or stack for a very long word or run of white space.
 _LONGEST_RUN = 1000
 
-# Both libraries need many times the size of a text, so a long one is encoded in stretches of about this size. They
-# end between a visible character and white space, where no match of the pattern can go on or look back.
-_STRETCH_BYTES = 1 << 16
-_WORD_END = re.compile(rb"[!-~](?=[ \t\r\n])")
-
 
 def default_vocabulary() -> str:
     """The path of the byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
@@ -69,30 +66,68 @@ def _has_long_run(text: bytes) -> bool:
     return np.diff(changes, prepend=-1, append=len(text) - 1).max() > _LONGEST_RUN
 
 
-def _stretches(text: bytes) -> Iterator[bytes]:
-    start = 0
-    while word_end := _WORD_END.search(text, start + _STRETCH_BYTES):
-        yield text[start : word_end.end()]
-        start = word_end.end()
-    yield text[start:]
+def _is_visible(data: np.ndarray) -> np.ndarray:
+    return (data > 0x20) & (data < 0x7F)
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | (data >= 0x09) & (data <= 0x0D)
 
 
 class Encoder:
     """Gives the ids that ``tokenizers`` gives. Special tokens are neither added nor recognised in a text."""
 
     def __init__(self, vocabulary_json: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary_json)
-        self.tokenizer.encode_special_tokens = True
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.vocabulary_json = vocabulary_json
         ranks = _merge_ranks(json.loads(vocabulary_json))
         self.fast = ranks and tiktoken.Encoding("own", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
-
-    def _ids(self, text: bytes) -> list[int]:
-        if self.fast and not _has_long_run(text):
-            return self.fast.encode_ordinary(text.decode())
-        return self.tokenizer.encode(text.decode(), add_special_tokens=False).ids
+        self.general: Tokenizer | None = None
+        if ranks:
+            self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int32)
+            self.token_bytes[list(ranks.values())] = list(map(len, ranks))
+
+    def _general_ids(self, text: str) -> list[int]:
+        if self.general is None:
+            self.general = Tokenizer.from_str(self.vocabulary_json)
+            self.general.encode_special_tokens = True
+            self.general.no_truncation()
+            self.general.no_padding()
+        return self.general.encode(text, add_special_tokens=False).ids
+
+    def _encode_apart(self, part: bytes) -> bytes:
+        is_plain = self.fast and not (len(part) > _LONGEST_RUN and _has_long_run(part))
+        encode = self.fast.encode_ordinary if is_plain else self._general_ids
+        return np.array(encode(part.decode()), ID_TYPE).tobytes()
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        """Words that begin with white space and end visibly are split apart again, so one call serves them all."""
+        data, bounds = flatten(words)
+        ids = np.array(self.fast.encode_ordinary(data.tobytes().decode()), ID_TYPE)
+        firsts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
+        return unflatten(ids.view(np.uint8), firsts * ID_TYPE.itemsize)
+
+    def _encode_parts(self, parts: pa.Array) -> pa.Array:
+        """The ids of each part, as bytes."""
+        data, bounds = flatten(parts)
+        is_word = _is_space(data[bounds[:-1]]) & _is_visible(data[bounds[1:] - 1]) & (np.diff(bounds) <= _LONGEST_RUN)
+        is_word &= bool(self.fast)
+        words, others = parts.filter(is_word), parts.filter(~is_word).to_pylist()
+        joined = [self._encode_joined(words[rows]) for rows in text_slices(words)]
+        encoded = pa.concat_arrays([*joined, pa.array(map(self._encode_apart, others), pa.large_binary())])
+        return encoded.take(np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. Null is empty. The more texts there are, the more words they share."""
+        data, bounds = flatten(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        if self.fast:
+            # Between a visible ASCII character and white space the pattern always splits, and it never looks back.
+            is_cut[1:-1] = _is_visible(data[:-1]) & _is_space(data[1:])
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        parts = unflatten(data, cuts).dictionary_encode()
+        ids, starts = flatten(self._encode_parts(parts.dictionary).take(parts.indices))
+        return [ids[start:stop].view(ID_TYPE) for start, stop in pairwise(starts[np.searchsorted(cuts, bounds)])]
 
     def encode(self, text: bytes) -> np.ndarray:
-        parts = _stretches(text) if self.fast else [text]
-        return np.concatenate([np.array(self._ids(part), ID_TYPE) for part in parts])
+        return self.encode_all(pa.array([text]))[0]

@@ -6,11 +6,11 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from meterwise.llm import tokenization
 from meterwise.llm.packing import Harmonic, pack_documents
 from meterwise.llm.queries import packed_pieces
 from meterwise.llm.tokenization import Encoder, default_vocabulary
@@ -41,11 +41,10 @@ def test_the_fast_encoder_gives_the_same_ids(encoder, tokenizer, text):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from([*" \t\r\n\xa0\u2003'.1é", "  ", "'s", "ll", "word"])).map("".join))
-def test_cutting_a_text_at_every_chance_changes_no_id(encoder, tokenizer, text):
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(tokenization, "_STRETCH_BYTES", 0)
-        assert [*encoder.encode(text.encode()), 1] == ids_of(tokenizer, text)
+@given(st.lists(st.none() | st.lists(st.sampled_from([*" \t\r\n\v\f\xa0\u2003'.1é", "'s", "word"])).map("".join)))
+def test_encoding_texts_together_word_by_word_changes_no_id(encoder, tokenizer, texts):
+    encoded = encoder.encode_all(pa.array(texts, pa.string()))
+    assert [[*ids, 1] for ids in encoded] == [ids_of(tokenizer, text) for text in texts]
 
 
 def test_very_long_runs_are_encoded(encoder, tokenizer):
