@@ -34,7 +34,7 @@ _PIECE = pa.struct([(name, pa.int64()) for name in (DOC_ID, "start", "length", "
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "size_class": pa.int32(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_ENCODED_AT_ONCE = 1 << 23
+_ENCODED_AT_ONCE = 1 << 22
 _SEQUENCES_PER_BATCH = 256
 _IDS_PER_PARTITION = 1 << 33
 
