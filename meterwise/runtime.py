@@ -58,14 +58,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, partition_by: str | None = None, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a Parquet table in the shared folder.
 
     It suits large tables better than ``materialize``, as readers can skip columns and rows. Partitions are not kept.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, "stored")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
