@@ -23,9 +23,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterwise.llm.arrays import text_slices
 from meterwise.llm.tables import DOC_ID, TEXT, ids_and_texts
-from meterwise.llm.tokenization import ID_TYPE, Encoder, default_vocabulary
+from meterwise.llm.tokenization import Encoder, default_vocabulary, tokenised
 from meterwise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -34,7 +33,6 @@ _PIECE = pa.struct([(name, pa.int64()) for name in (DOC_ID, "start", "length", "
 _SEQUENCES = pa.schema(
     {"sequence_id": pa.int64(), "size_class": pa.int32(), "ids": pa.binary(), "pieces": pa.list_(_PIECE)}
 )
-_ENCODED_AT_ONCE = 1 << 22
 _SEQUENCES_PER_BATCH = 256
 _IDS_PER_PARTITION = 1 << 33
 
@@ -118,13 +116,6 @@ def _pack(documents: Iterable[Piece], rule: Harmonic) -> Iterator[tuple[int, lis
     yield from sequences.finish()
 
 
-def _tokenised(batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
-    for batch in batches:
-        for rows in text_slices(batch[TEXT], _ENCODED_AT_ONCE):
-            for doc_id, ids in zip(batch[DOC_ID][rows].to_pylist(), encoder.encode_all(batch[TEXT][rows]), strict=True):
-                yield Piece(doc_id, len(ids) + 1, 0, np.append(ids, ID_TYPE.type(end_id)))
-
-
 def _sequence_row(sequence_id: int, size_class: int, pieces: list[Piece]) -> dict:
     placed, offset = [], 0
     for piece in pieces:
@@ -135,7 +126,11 @@ def _sequence_row(sequence_id: int, size_class: int, pieces: list[Piece]) -> dic
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str | None = None, end_id: int = 1, rule: Harmonic = Harmonic()
+    docs: DataFrame,
+    vocabulary: str | None = None,
+    end_id: int = 1,
+    rule: Harmonic = Harmonic(),
+    spell_out_specials: bool = False,
 ) -> DataFrame:
     """One row per training sequence: ``sequence_id``, ``size_class``, ``ids`` and ``pieces``.
 
@@ -143,7 +138,8 @@ def pack_documents(
     ``start`` and ``length`` in the document, the document's ``doc_tokens`` and its own ``offset`` in the sequence.
     A document is its tokens under the ``vocabulary`` file followed by ``end_id``, and each of these lies in exactly
     one piece. Sequence ids are unique but not consecutive. A partition is packed in the order of its ids, so a task
-    that is run again gives the same sequences.
+    that is run again gives the same sequences. A special token's string in a text becomes that token; pass
+    ``spell_out_specials`` for texts that must not be able to steer a model.
 
     A null or empty text is ``end_id`` alone, and a long one fills as many sequences as it needs. Every row is packed,
     also a repeated one or one with a null id. Other columns are ignored. No documents give no sequences.
@@ -152,7 +148,8 @@ def pack_documents(
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = count(TaskContext.get().partitionId() * _IDS_PER_PARTITION)
-        sequences = _pack(_tokenised(batches, Encoder(vocabulary_json), end_id), rule)
+        documents = tokenised(batches, Encoder(vocabulary_json, spell_out_specials), end_id)
+        sequences = _pack((Piece(doc_id, len(ids), 0, ids) for doc_id, ids in documents), rule)
         while rows := [_sequence_row(next(numbers), *found) for found in islice(sequences, _SEQUENCES_PER_BATCH)]:
             yield pa.RecordBatch.from_pylist(rows, _SEQUENCES)
 

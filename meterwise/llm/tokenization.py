@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
 from meterwise.llm.arrays import bounds_of, flatten, text_slices, unflatten
+from meterwise.llm.tables import DOC_ID, TEXT
 from meterwise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -31,12 +34,26 @@ _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # tiktoken needs much time or stack for a very long word or run of white space.
 _LONGEST_RUN = 1000
 
+# So many bytes of text are encoded together, and share the work for their common words.
+ENCODED_AT_ONCE = 1 << 22
 
-def default_vocabulary() -> str:
-    """The path of the byte-level BPE vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+
+def default_vocabulary(name: str = "byte_bpe_50k.json") -> str:
+    """The path of a vocabulary in the folder that ``TOKENIZER_DIR`` names."""
     if "TOKENIZER_DIR" not in os.environ:
-        raise RuntimeError("Set TOKENIZER_DIR to the folder that holds byte_bpe_50k.json, or pass a vocabulary file")
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+        raise RuntimeError(f"Set TOKENIZER_DIR to the folder that holds {name}, or pass a vocabulary file")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between consecutive bounds, each run as one byte string of ``ID_TYPE``."""
+    return unflatten(ids.astype(ID_TYPE, copy=False).view(np.uint8), bounds * ID_TYPE.itemsize)
+
+
+def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and bounds from which ``pack_ids`` made these byte strings."""
+    data, bounds = flatten(packed)
+    return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
@@ -47,7 +64,8 @@ def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
         splitter.get("add_prefix_space"),
         not splitter.get("use_regex", True),
         *(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")),
-        *(not token["special"] for token in spec["added_tokens"]),
+        *(not token["special"] or token["rstrip"] for token in spec["added_tokens"]),
+        *(token["content"].split() != [token["content"]] for token in spec["added_tokens"]),
     ]
     if splitter.get("type") != "ByteLevel" or "merges" not in model or any(extras):
         return None
@@ -75,11 +93,16 @@ def _is_space(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Gives the ids that ``tokenizers`` gives. Special tokens are neither added nor recognised in a text."""
+    """Gives the ids that ``tokenizers`` gives, without adding special tokens.
 
-    def __init__(self, vocabulary_json: str):
-        self.vocabulary_json = vocabulary_json
-        ranks = _merge_ranks(json.loads(vocabulary_json))
+    A special token's string inside a text becomes that token, or ordinary text if ``spell_out_specials``.
+    """
+
+    def __init__(self, vocabulary_json: str, spell_out_specials: bool = False):
+        self.vocabulary_json, self.spell_out_specials = vocabulary_json, spell_out_specials
+        spec = json.loads(vocabulary_json)
+        self.specials = [] if spell_out_specials else [token["content"] for token in spec["added_tokens"]]
+        ranks = _merge_ranks(spec)
         self.fast = ranks and tiktoken.Encoding("own", pat_str=_PIECES, mergeable_ranks=ranks, special_tokens={})
         self.general: Tokenizer | None = None
         if ranks:
@@ -89,13 +112,14 @@ class Encoder:
     def _general_ids(self, text: str) -> list[int]:
         if self.general is None:
             self.general = Tokenizer.from_str(self.vocabulary_json)
-            self.general.encode_special_tokens = True
+            self.general.encode_special_tokens = self.spell_out_specials
             self.general.no_truncation()
             self.general.no_padding()
         return self.general.encode(text, add_special_tokens=False).ids
 
     def _encode_apart(self, part: bytes) -> bytes:
-        is_plain = self.fast and not (len(part) > _LONGEST_RUN and _has_long_run(part))
+        has_special = any(special.encode() in part for special in self.specials)
+        is_plain = self.fast and not has_special and not (len(part) > _LONGEST_RUN and _has_long_run(part))
         encode = self.fast.encode_ordinary if is_plain else self._general_ids
         return np.array(encode(part.decode()), ID_TYPE).tobytes()
 
@@ -103,21 +127,22 @@ class Encoder:
         """Words that begin with white space and end visibly are split apart again, so one call serves them all."""
         data, bounds = flatten(words)
         ids = np.array(self.fast.encode_ordinary(data.tobytes().decode()), ID_TYPE)
-        firsts = np.searchsorted(bounds_of(self.token_bytes[ids]), bounds)
-        return unflatten(ids.view(np.uint8), firsts * ID_TYPE.itemsize)
+        return pack_ids(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), bounds))
 
     def _encode_parts(self, parts: pa.Array) -> pa.Array:
         """The ids of each part, as bytes."""
         data, bounds = flatten(parts)
         is_word = _is_space(data[bounds[:-1]]) & _is_visible(data[bounds[1:] - 1]) & (np.diff(bounds) <= _LONGEST_RUN)
         is_word &= bool(self.fast)
+        for special in self.specials:
+            is_word &= ~pc.match_substring(parts, special).to_numpy(zero_copy_only=False)
         words, others = parts.filter(is_word), parts.filter(~is_word).to_pylist()
         joined = [self._encode_joined(words[rows]) for rows in text_slices(words)]
         encoded = pa.concat_arrays([*joined, pa.array(map(self._encode_apart, others), pa.large_binary())])
         return encoded.take(np.where(is_word, np.cumsum(is_word), len(words) + np.cumsum(~is_word)) - 1)
 
-    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
-        """The ids of each text. Null is empty. The more texts there are, the more words they share."""
+    def encode_flat(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts in a row, and the bounds between which those of each text lie. Null is empty."""
         data, bounds = flatten(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self.fast:
@@ -126,8 +151,30 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts = unflatten(data, cuts).dictionary_encode()
-        ids, starts = flatten(self._encode_parts(parts.dictionary).take(parts.indices))
-        return [ids[start:stop].view(ID_TYPE) for start, stop in pairwise(starts[np.searchsorted(cuts, bounds)])]
+        ids, starts = unpack_ids(self._encode_parts(parts.dictionary).take(parts.indices))
+        return ids, starts[np.searchsorted(cuts, bounds)]
+
+    def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text. The more texts there are, the more words they share."""
+        ids, bounds = self.encode_flat(texts)
+        return [ids[start:stop] for start, stop in pairwise(bounds)]
 
     def encode(self, text: bytes) -> np.ndarray:
         return self.encode_all(pa.array([text]))[0]
+
+    def spellings(self) -> pa.Array:
+        """The bytes that each ordinary id stands for."""
+        if not self.fast:
+            raise ValueError("Only the tokens of a plain byte-level BPE vocabulary stand for known bytes")
+        spelt = (size and self.fast.decode_single_token_bytes(at) for at, size in enumerate(self.token_bytes))
+        return pa.array([spelling or b"" for spelling in spelt], pa.large_binary())
+
+
+def tokenised(
+    batches: Iterable[pa.RecordBatch], encoder: Encoder, end_id: int
+) -> Iterator[tuple[int | None, np.ndarray]]:
+    """The id of each document, with its tokens followed by ``end_id``."""
+    for batch in batches:
+        for rows in text_slices(batch[TEXT], ENCODED_AT_ONCE):
+            for doc_id, ids in zip(batch[DOC_ID][rows].to_pylist(), encoder.encode_all(batch[TEXT][rows]), strict=True):
+                yield doc_id, np.append(ids, ID_TYPE.type(end_id))

@@ -30,9 +30,7 @@ def words(text: str | None) -> list[str]:
 
 
 def tokenizer(path: str | None = None) -> Tokenizer:
-    loaded = Tokenizer.from_file(path or default_vocabulary())
-    loaded.encode_special_tokens = True
-    return loaded
+    return Tokenizer.from_file(path or default_vocabulary())
 
 
 def without_repeats(rows, window: int) -> dict[int, tuple[int, list[tuple[int, int]], bytes]]:
