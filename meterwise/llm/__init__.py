@@ -2,7 +2,8 @@
 
 - Filter: ``quality``, ``licenses``, ``secret_scan`` and ``decontamination``.
 - Deduplicate: ``exact_dedup``, ``simhash`` and ``repeats``.
-- Deliver: ``packing``, ``sharding`` and ``warc``.
+- Study: ``alignment`` and ``collocations``.
+- Deliver: ``packing``, ``best_fit``, ``sharding`` and ``warc``.
 
 Operators take a DataFrame of documents, which is any table with an integer ``doc_id`` and a string ``text``.
 ``queries`` applies each of them to the tables of a data folder. The rest of meterwise does not need this package.

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.alignment import align_tokens, link_counts, score_alignments
+from meterwise.llm.best_fit import best_fit_sequences
+from meterwise.llm.collocations import mine_collocations, strongest
 from meterwise.llm.decontamination import find_contamination
 from meterwise.llm.exact_dedup import exact_duplicates
 from meterwise.llm.licenses import BASE_NOTICES, scan_licenses
@@ -20,8 +23,9 @@ from meterwise.runtime import fresh_folder, store
 
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
+COLLOCATIONS_PER_LANG = 2000
 
-# DuckDB statements of what two of the queries return.
+# DuckDB statements of what three of the queries return.
 EXACT_DUPLICATE_GROUPS_SQL = """
 WITH folded AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
@@ -61,6 +65,40 @@ FROM split LEFT JOIN hits USING (id)
 WHERE NOT is_item
 """
 
+STRONGEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), split AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM pieces
+), grams AS (
+    SELECT lang, unnest(flatten([[words[i : i + w] FOR i IN range(1, len(words) - w + 1)] FOR w IN range(3)])) AS words
+    FROM split
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM grams GROUP BY ALL
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10
+), scored AS (
+    SELECT cuts.*, head.f AS l, tail.f AS r, CAST(1000000::HUGEINT * a * a // (l::HUGEINT * r) AS BIGINT) AS score
+    FROM cuts
+    JOIN counts AS head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN counts AS tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.words ORDER BY score, k) = 1
+), inside AS (
+    SELECT lang, a, unnest([words[:2], words[2:]]) AS words FROM scored WHERE len(words) = 3
+), totals AS (
+    SELECT lang, CAST(sum(f) AS BIGINT) AS n FROM counts WHERE len(words) = 1 GROUP BY lang
+), kept AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM scored
+    WHERE NOT EXISTS (FROM inside WHERE lang = scored.lang AND words = scored.words AND 100 * a >= 50 * scored.a)
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM kept JOIN totals USING (lang)
+QUALIFY rank <= 2000
+"""
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
@@ -78,11 +116,15 @@ def _sorted_list(texts: Column) -> Column:
     return F.array_join(F.array_sort(F.array_distinct(texts)), ",")
 
 
+def _piece_ids() -> Column:
+    """The ids of one piece, out of those of its sequence."""
+    return F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
+
+
 def list_pieces(sequences: DataFrame) -> DataFrame:
     """One row for each piece of packed sequences: where it comes from and goes, and its ``ids`` with their CRC-32."""
     pieces = sequences.select("sequence_id", "size_class", "ids", F.inline("pieces"))
-    ids = F.substring("ids", F.col("offset") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize)
-    placed = ["doc_tokens", "sequence_id", "offset", "size_class"]
+    ids, placed = _piece_ids(), ["doc_tokens", "sequence_id", "offset", "size_class"]
     return pieces.select(DOC_ID, "start", "length", F.crc32(ids).alias("ids_crc32"), *placed, ids.alias("ids"))
 
 
@@ -178,3 +220,27 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each document which of its copies stays, namely that with the largest id, and how many there are."""
     groups = exact_duplicates(_documents(spark, data_dir), keep_largest=True)
     return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Align each document's byte-level and SentencePiece tokens, and tell how usual its links are in the corpus."""
+    # Stored, because links are first counted and then scored, and tokenising costs far more than reading.
+    aligned = store(align_tokens(_documents(spark, data_dir)).drop("byte_sizes"), compression="zstd")
+    return score_alignments(aligned, link_counts(aligned))
+
+
+def best_fit_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into few sequences of 2,048 tokens, cutting only longer ones, and list each piece's place."""
+    pieces = best_fit_sequences(_documents(spark, data_dir)).select("sequence_id", "ids", F.inline("pieces"))
+    checksum = F.crc32(_piece_ids()).alias("ids_crc32")
+    return pieces.select(DOC_ID, "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each language's 2,000 most cohesive phrases of two or three words that occur at least ten times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the two parts of its weakest cut, and ``n`` the words of the language.
+    """
+    leaders = strongest(mine_collocations(_documents(spark, data_dir)), COLLOCATIONS_PER_LANG)
+    counts = leaders.withColumnsRenamed({"count": "a", "left": "l", "right": "r", "lang_words": "n"})
+    return counts.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")

@@ -25,6 +25,9 @@ def test_task_code_loads_where_the_package_is_not_installed(spark, small_dir, tm
         queries.quality_scores,
         queries.archived_pages,
         queries.near_duplicate_groups,
+        queries.token_alignments,
+        queries.best_fit_pieces,
+        queries.strongest_collocations,
     ):
         query(spark, small_dir)
     load = "import pickle, sys; sys.modules['meterwise'] = None; [*map(pickle.loads, pickle.load(sys.stdin.buffer))]"
