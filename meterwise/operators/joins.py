@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import all_of
@@ -20,14 +20,18 @@ HOT_GROUP_LIMIT = 100_000
 _BYTES_PER_VALUE = 16
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The bytes up to which a table may be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Measure a table of plain columns and arrays of numbers against ``spark.meterwise.broadcastBytes``."""
-    limit = int(df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     texts = (name for name, kind in df.dtypes if kind in ("string", "binary"))
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name in texts)
     array_bytes = (F.coalesce(F.size(name), F.lit(0)) * 8 for name, kind in df.dtypes if kind.startswith("array"))
     row_bytes = sum([*text_bytes, *array_bytes], F.lit(_BYTES_PER_VALUE * len(df.columns)).cast("bigint"))
-    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_limit(df.sparkSession)
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:

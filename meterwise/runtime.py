@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from meterwise.sources.files import WorkFolder, child
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The folder behind each table that ``store`` has returned.
+_stored: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -37,9 +42,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
+    """A folder in shared scratch space that no other run uses. A ``with`` block removes it again."""
+    return WorkFolder(spark, child(shared_folder(spark), "meterwise"), label)
+
+
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """The path of a folder in shared scratch space that no other run uses."""
-    return f"{shared_folder(spark).rstrip('/')}/meterwise/{label}-{uuid.uuid4().hex}"
+    """The path of a ``scratch_folder`` that is to stay."""
+    return scratch_folder(spark, label).path
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -63,10 +73,17 @@ def store(df: DataFrame, partition_by: str | None = None, compression: str | Non
 
     It suits large tables better than ``materialize``, as readers can skip columns and rows. Partitions are not kept.
     """
-    spark = df.sparkSession
-    path = fresh_folder(spark, "stored")
-    df.write.parquet(path, partitionBy=partition_by, compression=compression)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(df.sparkSession, "stored")
+    df.write.parquet(folder.path, partitionBy=partition_by, compression=compression)
+    table = df.sparkSession.read.schema(df.schema).parquet(folder.path)
+    _stored[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``store`` returned, once nothing is going to read them."""
+    for table in tables:
+        _stored.pop(table).remove()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

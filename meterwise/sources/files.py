@@ -1,7 +1,11 @@
-"""Questions about folders, asked through Hadoop so that they work on any store that Spark can read."""
+"""Files and folders, reached through Hadoop so that they can be on any store that Spark can read."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 # Spark's readers skip names that start with an underscore.
@@ -57,6 +61,68 @@ def move_file(spark: SparkSession, source: str, target: str) -> None:
     hadoop.FileContext.getFileContext(store.getUri(), store.getConf()).rename(location, hadoop.Path(target), replacing)
 
 
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file in one step, so that a reader finds all of it or nothing."""
+    draft = child(folder, f"_{uuid.uuid4().hex}")
+    store, location = _locate(spark, draft)
+    with closing(store.create(location, False)) as stream:
+        stream.write(text.encode())
+    move_file(spark, draft, child(folder, name))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    store, location = _locate(spark, path)
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def join_files(spark: SparkSession, sources: Sequence[str], target: str) -> None:
+    """Make a new file of the bytes of others, which may be used up in doing so.
+
+    A store that can splice files, as HDFS can, moves no byte. On any other they are streamed through a small buffer.
+    """
+    hadoop = spark._jvm.org.apache.hadoop
+    store, location = _locate(spark, target)
+    parts = [part for part in map(hadoop.fs.Path, sources) if store.getFileStatus(part).getLen()]
+    if len(parts) > 1 and store.hasPathCapability(location, hadoop.fs.CommonPathCapabilities.FS_CONCAT):
+        later = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts) - 1)
+        later[:] = parts[1:]
+        store.concat(parts[0], later)
+        move_file(spark, parts[0].toString(), target)
+        return
+    with closing(store.create(location, False)) as joined:
+        for part in parts:
+            with closing(store.open(part)) as stream:
+                stream.transferTo(joined)
+
+
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a new place, which may be on another store."""
+    store, location = _locate(spark, source)
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(store, location, *_locate(spark, target), False, store.getConf())
+
+
+class WorkFolder:
+    """A folder inside ``parent`` with a new name, which can therefore be removed without harm to anything else."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark, self._path = spark, child(parent, f"{label}-{uuid.uuid4().hex}")
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        store, location = _locate(self._spark, self._path)
+        store.delete(location, True)
+
+    def __enter__(self) -> str:
+        return self._path
+
+    def __exit__(self, *_) -> None:
+        self.remove()
+
+
 def mark_finished(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     create_empty(spark, child(folder, _FINISHED_MARK))

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 Schema = Mapping[str, str]
 
 KEY = "trip_key"
+DELIVERY = "delivery_id"
 FARE = "fare_amount"
 PICKUP_TEXT = "pickup_datetime"
 PASSENGERS = "passenger_count"
@@ -23,7 +24,7 @@ TRIPS: Schema = {
     PASSENGERS: "bigint",
 }
 SCORING_TRIPS: Schema = {name: kind for name, kind in TRIPS.items() if name != FARE}
-TRIP_FEED: Schema = {"delivery_id": "bigint", "received_at": "timestamp", **TRIPS}
+TRIP_FEED: Schema = {DELIVERY: "bigint", "received_at": "timestamp", **TRIPS}
 LINES: Schema = {"line_id": "bigint", "file_name": "string", "line_text": "string"}
 VOIDED_TRIPS: Schema = {KEY: "string", "voided_at": "timestamp", "remark": "string"}
 ZONE_BOXES: Schema = {

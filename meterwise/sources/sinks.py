@@ -3,14 +3,23 @@
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.runtime import fresh_folder
-from meterwise.sources.files import child, create_empty, exists, is_finished, list_names, mark_finished, move_file
+from meterwise.sources.files import (
+    WorkFolder,
+    child,
+    create_empty,
+    exists,
+    is_finished,
+    join_files,
+    list_names,
+    mark_finished,
+    move_file,
+)
 from meterwise.sources.schemas import CSV_KEY, FARE, KEY
 
 logger = logging.getLogger(__name__)
@@ -27,6 +36,12 @@ _CSV_OPTIONS = {
 _CSV_READ_OPTIONS = {**_CSV_OPTIONS, "multiLine": True, "nullValue": "\0"}
 
 
+def _parts(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark wrote into a folder, in the order of their rows."""
+    names = (name for name in list_names(spark, folder) if name.startswith("part-"))
+    return [child(folder, name) for name in sorted(names, key=lambda name: (int(name.split("-")[1]), len(name), name))]
+
+
 class Outputs:
     """The output folder of one job; a new folder in shared scratch space if none is given.
 
@@ -64,14 +79,22 @@ class Outputs:
         mark_finished(self.spark, path)
         return table
 
+    def _one_csv_file(self, path: str, df: DataFrame) -> None:
+        """All tasks format their own rows. The parts are then joined as bytes, in order, behind a single header."""
+        with WorkFolder(self.spark, self.folder, "_staging") as staging:
+            rows, header = child(staging, "rows"), child(staging, "header")
+            df.write.options(**_CSV_OPTIONS).csv(rows, header=False, compression="none")
+            df.limit(0).write.options(**_CSV_OPTIONS).csv(header, compression="none")
+            # Stores splice only files of one folder.
+            move_file(self.spark, _parts(self.spark, header)[0], child(rows, "header"))
+            join_files(self.spark, [child(rows, "header"), *_parts(self.spark, rows)], child(rows, "joined"))
+            move_file(self.spark, child(rows, "joined"), path)
+
     def csv(self, name: str, df: DataFrame, one_file: bool = False) -> DataFrame:
-        """Write ``<name>.csv`` as a folder of headed CSV files, or as one such file, which a single task writes."""
+        """Write ``<name>.csv`` as a folder of headed CSV files, or as one file, which a rerun replaces in one step."""
         path = self.path(f"{name}.csv")
         if one_file:
-            staging = child(self.path("_staging"), uuid.uuid4().hex)
-            df.coalesce(1).write.options(**_CSV_OPTIONS, maxRecordsPerFile=0).csv(staging)
-            (part,) = (file for file in list_names(self.spark, staging) if file.startswith("part-"))
-            move_file(self.spark, child(staging, part), path)
+            self._one_csv_file(path, df)
         else:
             df.write.options(**_CSV_OPTIONS).csv(path, mode="overwrite")
         return self.spark.read.schema(df.schema).options(**_CSV_READ_OPTIONS).csv(path)

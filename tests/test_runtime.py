@@ -10,7 +10,10 @@ from pyspark import cloudpickle
 from meterwise.ml.network_kernels import Descent
 from meterwise.ml.power_likelihood import best_exponent
 from meterwise.operators.cell_kernels import search_home
-from meterwise.runtime import concurrently, shared_folder, store
+from meterwise.operators.fingerprints import digest, fingerprint
+from meterwise.runtime import concurrently, release, shared_folder, store
+from meterwise.sources.files import exists
+from tests.support import table
 
 
 def session_without_a_folder(master: str):
@@ -35,6 +38,23 @@ def test_stored_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_only_a_stored_table_can_be_released(spark):
+    stored = store(spark.range(3))
+    files = stored.inputFiles()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(*files))
+    assert all(exists(spark, file) for file in files)
+    release(stored)
+    assert not any(exists(spark, file) for file in files)
+
+
+def test_fingerprints_tell_rows_apart_but_not_their_order(spark):
+    tables = [[], [(1, None)], [(None, 1)], [(1, None)] * 3, [(1, 2), (3, 4)], [(1, 4), (3, 2)], [(3, 4), (1, 2)]]
+    *different, reordered = (fingerprint(table(spark, rows, "`a.b` int, c int")) for rows in tables)
+    assert len(set(different)) == 6 and reordered == different[4]
+    assert digest({"a": 1, "b": 2}) == digest({"b": 2.0, "a": 1}) != digest({"a": 2, "b": 1})
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_errors(spark):
     assert concurrently(spark, lambda rows: spark.range(rows).count(), [30, 1, 20]) == [30, 1, 20]
     with pytest.raises(ZeroDivisionError):
