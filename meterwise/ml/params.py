@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.ml.param import Param, Params
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsReader, DefaultParamsWritable, DefaultParamsWriter
+from pyspark.sql import DataFrame, SparkSession
+
+from meterwise.sources.files import child
 
 
 def param(name: str, doc: str) -> Param:
@@ -20,3 +25,44 @@ class Saveable(Params, DefaultParamsReadable, DefaultParamsWritable):
         super().__init__()
         self._setDefault(**self.defaults)
         self._set(**settings)
+
+
+class _StateWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        self.instance.save_state(self.sparkSession, child(path, "state"))
+        super().saveImpl(path)
+
+
+class _StateReader(DefaultParamsReader):
+    def load(self, path: str) -> LargeState:
+        stage = super().load(path)
+        stage.load_state(self.sparkSession, child(path, "state"))
+        return stage
+
+
+class LargeState(Saveable):
+    """A stage whose fitted state is too large for parameters, and is saved in a folder beside them.
+
+    The state is the DataFrames in ``tables``, unless a subclass saves and loads something else. The parameters are
+    written last, so a stage that was only half saved cannot be loaded.
+    """
+
+    table_names: tuple[str, ...] = ()
+
+    def __init__(self, tables: Mapping[str, DataFrame] | None = None, **settings):
+        super().__init__(**settings)
+        self.tables = dict(tables or {})
+
+    def save_state(self, spark: SparkSession, folder: str) -> None:
+        for name in self.table_names:
+            self.tables[name].write.parquet(child(folder, f"{name}.parquet"))
+
+    def load_state(self, spark: SparkSession, folder: str) -> None:
+        self.tables = {name: spark.read.parquet(child(folder, f"{name}.parquet")) for name in self.table_names}
+
+    def write(self) -> DefaultParamsWriter:
+        return _StateWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _StateReader(cls)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import has_value
 from meterwise.functions.power import box_cox, yeo_johnson
-from meterwise.ml.params import Saveable, param
+from meterwise.ml.params import LargeState, Saveable, param
 from meterwise.ml.power_likelihood import BINS_PER_UNIT, BOX_COX, HIGHEST_POWER, YEO_JOHNSON, best_exponent
 from meterwise.operators.joins import attach
-from meterwise.runtime import materialize
+from meterwise.runtime import store
 
 _TRANSFORMS = {BOX_COX: box_cox, YEO_JOHNSON: yeo_johnson}
 
@@ -63,18 +63,6 @@ def group_exponents(df: DataFrame, value: str, by: Sequence[str], method: str =
     return _summarise(df, value, method, by).groupBy(*by).applyInArrow(solve, schema)
 
 
-def transform_within_groups(
-    df: DataFrame, value: str, by: Sequence[str], method: str = BOX_COX, min_rows: int = 2
-) -> DataFrame:
-    """Add the ``exponent`` of each row's own group and the ``transformed`` value.
-
-    Both are null in a group that has fewer than ``min_rows`` values or only equal ones.
-    """
-    exponents = materialize(group_exponents(df, value, by, method).where(F.col("n") >= min_rows).drop("n"))
-    transformed = _TRANSFORMS[method](F.col(value), F.col("exponent"))
-    return attach(df, exponents, by, "left").withColumn("transformed", transformed)
-
-
 class _PowerParams(Saveable, HasInputCol, HasOutputCol):
     method = param("method", "'box-cox' or 'yeo-johnson'")
     defaults = {"method": BOX_COX}
@@ -121,3 +109,43 @@ class PowerTransformer(_PowerParams, Estimator):
 def fit_in_place(df: DataFrame, column: str, method: str = BOX_COX) -> PowerModel:
     """A transform that replaces a model feature. A constant feature keeps its shape, with exponent 1."""
     return PowerTransformer(inputCol=column, outputCol=column, method=method, fallback=1.0).fit(df)
+
+
+class _GroupPowerParams(_PowerParams):
+    groupCols = param("groupCols", "the columns whose values make a group; null is a value like any other")
+    exponentCol = param("exponentCol", "the column that is to tell each row's exponent")
+    defaults = {**_PowerParams.defaults, "exponentCol": "exponent", "outputCol": "transformed"}
+
+
+class GroupPowerModel(_GroupPowerParams, LargeState, Model):
+    """Gives each row the exponent of its group and its transformed value. Both are null if the group has none.
+
+    There can be as many groups as rows, so the exponents stay a table, which is broadcast only if it measures small.
+    """
+
+    table_names = ("exponents",)
+
+    @property
+    def exponents(self) -> DataFrame:
+        """One row for each group that has an ``exponent``, with the number ``n`` of values that it was fitted to."""
+        return self.tables["exponents"]
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        by, exponent = self.getOrDefault(self.groupCols), self.getOrDefault(self.exponentCol)
+        per_group = self.exponents.select(*by, F.col("exponent").alias(exponent))
+        joined = attach(dataset.drop(exponent), per_group, by, "left")
+        transform = _TRANSFORMS[self.getOrDefault(self.method)]
+        return joined.withColumn(self.getOutputCol(), transform(F.col(self.getInputCol()), F.col(exponent)))
+
+
+class GroupPowerTransformer(_GroupPowerParams, Estimator):
+    """Fits a ``PowerTransformer`` to each group that has at least ``minRows`` values, not all equal, in one pass."""
+
+    minRows = param("minRows", "the fewest values to which an exponent is fitted")
+    defaults = {**_GroupPowerParams.defaults, "minRows": 2}
+
+    def _fit(self, dataset: DataFrame) -> GroupPowerModel:
+        by, method, min_rows = map(self.getOrDefault, (self.groupCols, self.method, self.minRows))
+        exponents = group_exponents(dataset, self.getInputCol(), by, method)
+        fitted = store(exponents.where((F.col("n") >= min_rows) & F.col("exponent").isNotNull()))
+        return self._copyValues(GroupPowerModel({"exponents": fitted}))

@@ -8,10 +8,11 @@ from pyspark.ml import Model
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.functions.geo import SHORTEST_KM
 from meterwise.ml.evaluation import importance_table, regression_metrics
 from meterwise.ml.power import PowerModel, fit_in_place
 from meterwise.ml.training import FEATURES, training_matrix
-from meterwise.operators.cleaning import Preset, has_readable_time
+from meterwise.operators.cleaning import TIGHT, Preset, has_readable_time
 from meterwise.operators.features import (
     AIRPORT_FEATURES,
     BASE_FEATURES,
@@ -21,10 +22,11 @@ from meterwise.operators.features import (
     with_features,
 )
 from meterwise.operators.outliers import UPPER_TAIL, inliers, mark_by_zscore
+from meterwise.operators.sampling import with_holdout
 from meterwise.runtime import store
 from meterwise.sources.schemas import FARE, KEY
 from meterwise.sources.sinks import Outputs
-from meterwise.sources.tables import read_scoring_trips, read_trips
+from meterwise.sources.tables import read_scoring_trips, read_table, read_trips
 
 # The per-fare studies cover the multiples of half a unit up to 300 that have at least this many trips.
 HALF_UNIT_CENTS = 50
@@ -71,6 +73,11 @@ def distinct_scoring_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_scoring_trips(spark, data_dir).distinct()
 
 
+def distinct_deliveries(spark: SparkSession, data_dir: str, preset: Preset) -> DataFrame:
+    """One row for each delivery of the feed that passes a preset. Rows that share a ``delivery_id`` are copies."""
+    return preset.keep(read_table(spark, data_dir, "trip_feed")).drop("received_at").distinct()
+
+
 def is_half_unit_fare() -> Column:
     return (F.col(CENTS) % HALF_UNIT_CENTS == 0) & F.col(CENTS).between(0, HIGHEST_STUDIED_CENTS)
 
@@ -84,6 +91,11 @@ def count_as_trips(df: DataFrame) -> DataFrame:
     return df.withColumnRenamed("n", "trips")
 
 
+def tuning_trips(spark: SparkSession, data_dir: str, outputs: Outputs) -> DataFrame:
+    """The ``model_trips`` of the city, of which a random fifth is held out as the ``split`` that judges trials."""
+    return with_holdout(model_trips(spark, data_dir, TIGHT, outputs, SHORTEST_KM), held_out="validation")
+
+
 def boosting_matrices(trips: DataFrame) -> tuple[DataFrame, DataFrame, PowerModel]:
     """The training and validation matrices of split ``model_trips``, and the Box-Cox transform of their distance.
 
