@@ -95,3 +95,20 @@ def local_outlier_factors(points: np.ndarray, k: int = 20) -> np.ndarray:
     neighbours, distances = nearest_neighbours(points, k)
     density = 1 / (np.maximum(distances, distances[neighbours, -1]).mean(axis=1) + 1e-10)
     return density[neighbours].mean(axis=1) / density
+
+
+def novelty_factors(history: np.ndarray, new: np.ndarray, k: int = 20) -> np.ndarray:
+    """The outlier factor of each new point among the history. Distances that agree to nine decimals tie."""
+
+    def nearest(points: np.ndarray, are_members: bool) -> tuple[np.ndarray, np.ndarray]:
+        apart = np.sqrt(sum((points[:, None, axis] - history[:, axis]) ** 2 for axis in range(history.shape[1])))
+        if are_members:
+            np.fill_diagonal(apart, np.inf)
+        order = np.argsort(apart.round(9), axis=1, kind="stable")[:, : min(k, len(history) - are_members)]
+        return order, np.take_along_axis(apart, order, axis=1)
+
+    def density(neighbours: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        return 1 / (np.maximum(distances, own[1].max(axis=1)[neighbours]).mean(axis=1) + 1e-10)
+
+    own, found = nearest(history, True), nearest(new, False)
+    return density(*own)[found[0]].mean(axis=1) / density(*found)

@@ -28,6 +28,13 @@ def trip_table(spark: SparkSession, trips: list[dict]) -> DataFrame:
     return table(spark, ([row[name] for name in TRIPS] for row in trips), as_ddl(TRIPS))
 
 
+def points_table(spark: SparkSession, points) -> tuple[DataFrame, list[str]]:
+    """Points under keys that sort as they come, and the names of their columns."""
+    columns = [f"x{axis}" for axis in range(len(points[0]))]
+    rows = ((f"k{at:05}", *map(float, point)) for at, point in enumerate(points))
+    return table(spark, rows, "trip_key string, " + ", ".join(f"{name} double" for name in columns)), columns
+
+
 def as_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
