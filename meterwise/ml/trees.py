@@ -1,25 +1,54 @@
-"""The nodes of fitted trees as tables, read from the Parquet in which Spark saves a model."""
+"""Fitted trees as tables, through the Parquet in which Spark saves a model: to list them or keep the first few."""
 
 from __future__ import annotations
 
+import json
+
 import pyarrow as pa
 from pyspark.ml import Model
 from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterwise.runtime import fresh_folder
-from meterwise.sources.files import child
+from meterwise.runtime import concurrently, fresh_folder, scratch_folder
+from meterwise.sources.files import child, write_text
+
+
+def save_trees(spark: SparkSession, model: Model, path: str | None = None) -> str:
+    """Save a tree model to a new folder, by default in shared scratch space, and return the folder."""
+    path = path or fresh_folder(spark, "trees")
+    model.write().session(spark).save(path)
+    return path
+
 
+def load_first_trees(spark: SparkSession, path: str, trees: int) -> GBTRegressionModel:
+    """A saved boosted model as it was after its first ``trees`` rounds. Nothing is fitted.
 
-def tree_nodes(spark: SparkSession, model: Model) -> DataFrame:
-    """One row per ``tree`` (from 0) and node ``id``, with its training ``rows`` and its ``prediction``.
+    No tree depends on a later one, so it is enough to leave the later rows out of the saved tables.
+    """
+    metadata = json.loads(spark.read.text(child(path, "metadata")).first()[0])
+    if not 1 <= trees <= metadata["numTrees"]:
+        raise ValueError(f"Cannot keep {trees} of the {metadata['numTrees']} trees at {path}")
+    metadata["numTrees"] = metadata["paramMap"]["maxIter"] = trees
+    with scratch_folder(spark, "first-trees") as shortened:
+
+        def shorten(name: str) -> None:
+            """Both tables have the tree's number in their first column."""
+            table = spark.read.parquet(child(path, name))
+            table.where(table[0] < trees).write.parquet(child(shortened, name))
+
+        concurrently(spark, shorten, ["data", "treesMetadata"])
+        write_text(spark, child(shortened, "metadata"), "part-00000", json.dumps(metadata))
+        return GBTRegressionModel.read().session(spark).load(shortened)
+
+
+def tree_nodes(spark: SparkSession, model: Model | str) -> DataFrame:
+    """One row per ``tree`` (from 0) and node ``id`` of a model or a saved one, with its ``rows`` and ``prediction``.
 
     A split also has its ``left`` and ``right`` child, the number of its ``feature``, its ``threshold`` and the
     ``gain`` by which it lowers the variance. Parents have smaller ids than their children.
     """
-    path = fresh_folder(spark, "trees")
-    model.write().session(spark).save(path)
+    path = model if isinstance(model, str) else save_trees(spark, model)
     of_splits = {
         "left": F.col("leftChild"),
         "right": F.col("rightChild"),

@@ -1,25 +1,30 @@
-"""Stepwise tuning of boosted trees: one setting at a time, each starting from the best so far."""
+"""Stepwise tuning of boosted trees: one setting at a time, each starting from the best so far.
+
+A trial spends nearly all its rounds on confirming that its best one lies behind it. So the search does not wait for
+that. It takes each trial's best error so far, goes on with the leader, and fits the later stages ahead. Should another
+trial overtake the leader, the fits that were built on it are called off and the right ones started. A stage counts
+only once all its trials have ended, so the outcome is that of running them one after the other.
+"""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import partial
+from itertools import groupby, takewhile
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.ml.boosting import TUNED_BOOSTING, BoostingSettings, fit_with_patience
-from meterwise.runtime import concurrently, small_table
+from meterwise.ml.boosting import TUNED_BOOSTING, BoostingSettings
+from meterwise.ml.trial_log import TUNED_SETTINGS, Entrant, Trial, TrialLog
+from meterwise.ml.trial_runner import TrialRunner
+from meterwise.runtime import small_table
+from meterwise.sources.schemas import as_ddl
 from meterwise.sources.sinks import Outputs
 
-# Where the search starts. Every level of every tree is a Spark job, and a trial runs for over a thousand rounds. The
-# high rate brings the best round early, and the penalty soon after keeps trees small, which makes the rest cheap.
-TUNING_START = BoostingSettings(rounds=10_000, patience=1000, depth=4, rate=0.4, min_leaf_rows=20, penalty=0.02)
-
-_TRIAL_COLUMNS = (
-    "feature_fraction double, leaves int, row_fraction double, penalty double, min_leaf_rows int, rounds int"
-)
+# Where the search starts. The penalty is what lets a trial on all rows settle long before its patience runs out.
+TUNING_START = BoostingSettings(rounds=10_000, patience=1000, depth=4, rate=0.1, min_leaf_rows=20, penalty=0.02)
 
 
 @dataclass(frozen=True)
@@ -30,60 +35,91 @@ class Stage:
     field: str
     candidates: Sequence[float]
 
+    def rivals(self, leader: BoostingSettings) -> list[BoostingSettings]:
+        """The settings that the stage compares. The leader goes first, so the validation error never rises."""
+        return list(dict.fromkeys([leader, *(replace(leader, **{self.field: value}) for value in self.candidates)]))
+
 
 STAGES = (
     Stage("feature_fraction", "feature_fraction", (0.6, 1.0)),
     Stage("leaves", "depth", (4, 8)),
-    Stage("row_fraction", "row_fraction", (0.5, 1.0)),
+    Stage("row_fraction", "row_fraction", (0.9, 1.0)),
     Stage("penalty", "penalty", (0.01, 0.02)),
     Stage("min_leaf_rows", "min_leaf_rows", (5, 20)),
 )
 
 
 @dataclass(frozen=True)
-class Trial:
-    """One fit: its settings, the ``rounds`` up to its best, the validation error there and the round it stopped at."""
-
-    settings: BoostingSettings
-    rounds: int
-    validation_rmse: float
-    rounds_run: int
+class Search:
+    """The entrants of a search in order, each with its trial, and the log that holds them."""
 
+    results: Sequence[tuple[Entrant, Trial]]
+    log: TrialLog
 
-@dataclass(frozen=True)
-class StageResult:
-    """The trials that a stage compared. The first is the winner of the stage before."""
-
-    stage: Stage
-    trials: Sequence[Trial]
+    @property
+    def winner(self) -> tuple[Entrant, Trial]:
+        """The earliest with the least validation error."""
+        return min(self.results, key=lambda result: result[1].validation_rmse)
 
     @property
     def best(self) -> Trial:
-        return min(self.trials, key=lambda trial: trial.validation_rmse)
-
-
-def _run_trial(train: DataFrame, validation: DataFrame, settings: BoostingSettings) -> Trial:
-    fit = fit_with_patience(train, validation, settings)
-    return Trial(settings, fit.best_round, fit.best_rmse, fit.rounds_run)
+        return self.winner[1]
+
+    def best_model(self) -> GBTRegressionModel:
+        """The winning trial's own trees up to its best round. Nothing is fitted."""
+        return self.log.best_model(self.best)
+
+    def stage_table(self, validation_rows: int) -> DataFrame:
+        """One row per stage, with its number of trials and the best settings so far."""
+        rows = []
+        for stage, results in groupby(self.results, lambda result: (result[0].stage, result[0].setting)):
+            trials = [trial for _, trial in results]
+            best = min(trials, key=lambda trial: trial.validation_rmse)
+            tuned = (getattr(best.settings, name) for name in TUNED_SETTINGS)
+            rows.append((*stage, len(trials), *tuned, best.best_round, validation_rows, best.validation_rmse))
+        columns = f"{as_ddl(TUNED_SETTINGS)}, rounds int, validation_rows bigint, validation_rmse double"
+        return small_table(self.log.spark, rows, f"stage int, setting string, trials int, {columns}")
+
+
+def _entrants(
+    start: BoostingSettings, stages: Sequence[Stage], errors: Mapping[BoostingSettings, float]
+) -> Iterator[Entrant]:
+    """The course that the search takes with these errors, up to the first stage of which one is unknown."""
+    leader = start
+    for number, stage in enumerate(stages, start=1):
+        rivals = stage.rivals(leader)
+        yield from (Entrant(number, stage.name, trial, rival) for trial, rival in enumerate(rivals, start=1))
+        if not all(rival in errors for rival in rivals):
+            return
+        leader = min(rivals, key=errors.__getitem__)
 
 
 def tune_stepwise(
-    train: DataFrame, validation: DataFrame, start: BoostingSettings, stages: Sequence[Stage] = STAGES
-) -> list[StageResult]:
-    """Run the stages in order. A stage's candidates are fitted side by side, and no settings are fitted twice.
-
-    The best settings so far take part in every stage, so the validation error never rises.
+    train: DataFrame,
+    validation: DataFrame,
+    log_folder: str,
+    start: BoostingSettings = TUNING_START,
+    stages: Sequence[Stage] = STAGES,
+    until: tuple[int, int] | None = None,
+) -> Search:
+    """Run the stages in order, or only ``until`` a stage and a trial of it, both counted from 1.
+
+    Each trial is added to the log in ``log_folder`` as it ends, and none is fitted that the log holds for these rows.
     """
-    tried: dict[BoostingSettings, Trial] = {}
-    results, best = [], start
-    for stage in stages:
-        entrants = dict.fromkeys([best, *(replace(best, **{stage.field: value}) for value in stage.candidates)])
-        untried = [settings for settings in entrants if settings not in tried]
-        for trial in concurrently(train.sparkSession, partial(_run_trial, train, validation), untried):
-            tried[trial.settings] = trial
-        results.append(StageResult(stage, [tried[settings] for settings in entrants]))
-        best = results[-1].best.settings
-    return results
+    if not stages or until and until < (1, 1):
+        raise ValueError("A search needs at least one trial")
+    log = TrialLog(log_folder, train, validation, [asdict(start), *map(asdict, stages)])
+    with TrialRunner(train, validation, log) as runner:
+        while True:
+            course = _entrants(start, stages, runner.errors)
+            entrants = [entrant for entrant in course if not until or (entrant.stage, entrant.trial) <= until]
+            runner.pursue([entrant.settings for entrant in entrants])
+            ended = takewhile(lambda entrant: entrant.settings in runner.trials, entrants)
+            decided = [(entrant, runner.trials[entrant.settings]) for entrant in ended]
+            log.enter(decided)
+            if len(decided) == len(entrants):
+                return Search(decided, log)
+            runner.await_news()
 
 
 def for_final_model(winner: BoostingSettings) -> BoostingSettings:
@@ -91,32 +127,6 @@ def for_final_model(winner: BoostingSettings) -> BoostingSettings:
     return replace(winner, rounds=min(winner.rounds, TUNED_BOOSTING.rounds), patience=TUNED_BOOSTING.patience)
 
 
-def _described(trial: Trial) -> tuple:
-    tried = trial.settings
-    return tried.feature_fraction, tried.leaves, tried.row_fraction, tried.penalty, tried.min_leaf_rows, trial.rounds
-
-
-def trial_table(spark: SparkSession, results: Sequence[StageResult]) -> DataFrame:
-    """One row per stage and trial, with its settings, its best and last round and its validation error."""
-    rows = [
-        (number, result.stage.name, *_described(trial), trial.rounds_run, trial.validation_rmse)
-        for number, result in enumerate(results, start=1)
-        for trial in result.trials
-    ]
-    outcome = "rounds_run int, validation_rmse double"
-    return small_table(spark, rows, f"stage int, setting string, {_TRIAL_COLUMNS}, {outcome}")
-
-
-def stage_table(spark: SparkSession, results: Sequence[StageResult], validation_rows: int) -> DataFrame:
-    """One row per stage, with its number of trials and the best settings so far."""
-    rows = []
-    for number, result in enumerate(results, start=1):
-        stage = number, result.stage.name, len(result.trials)
-        rows.append((*stage, *_described(result.best), validation_rows, result.best.validation_rmse))
-    outcome = "validation_rows bigint, validation_rmse double"
-    return small_table(spark, rows, f"stage int, setting string, trials int, {_TRIAL_COLUMNS}, {outcome}")
-
-
 def save_settings(settings: BoostingSettings, outputs: Outputs) -> None:
     """Save settings as a job's output ``best_settings``, in one line of JSON."""
     line = small_table(outputs.spark, [(json.dumps(asdict(settings)),)], "value string")

@@ -20,13 +20,12 @@ from meterwise.ml.forest import LARGE_FOREST, ForestSettings, fit_forest
 from meterwise.ml.power import PowerModel
 from meterwise.ml.scoring import fare_model, is_scorable, load_model, save_model, score_trips
 from meterwise.ml.training import training_matrix
-from meterwise.ml.tuning import TUNING_START, for_final_model, load_settings, trial_table, tune_stepwise
+from meterwise.ml.tuning import TUNING_START, for_final_model, load_settings, tune_stepwise
 from meterwise.operators.cleaning import TIGHT
 from meterwise.operators.features import BASE_FEATURES, with_features
 from meterwise.operators.ranking import newest_rows
-from meterwise.operators.sampling import with_holdout
 from meterwise.operators.slicing import in_tail
-from meterwise.plans.steps import boosting_matrices, distinct_scoring_trips, model_trips
+from meterwise.plans.steps import boosting_matrices, distinct_scoring_trips, model_trips, tuning_trips
 from meterwise.runtime import store
 from meterwise.sources.csv_lines import accepted_lines, parse_lines, read_lines, rejected_lines, without_sound_texts
 from meterwise.sources.files import is_finished
@@ -48,8 +47,8 @@ def _final_model(
     """Boost up to the best round, which ``validation_curve.csv`` marks, and save the model with its transform."""
     fit = fit_with_patience(train, validation, settings)
     logger.info("Best round %d, with validation RMSE %.4f", fit.best_round, fit.best_rmse)
-    outputs.csv("validation_curve", fit.curve(outputs.spark))
-    model = fare_model(fit.best_model(train), box_cox=box_cox)
+    outputs.csv("validation_curve", fit.curve())
+    model = fare_model(fit.best_model(), box_cox=box_cox)
     save_model(model, outputs)
     return model
 
@@ -101,14 +100,13 @@ def tuned_submission_job(
     """Search the boosted settings, fit the final model with the winners and deliver its predictions as one file.
 
     A random fifth of the city trips judges the ``trials.csv``, which start from ``settings``, and chooses the final
-    model's round. The rows returned are read back from ``submission.csv``.
+    model's round. The rows returned are read back from ``submission.csv``. A rerun resumes from the ``trial_log``.
     """
     outputs, scoring = Outputs(spark, output_dir, "tuned_submission_job"), distinct_scoring_trips(spark, data_dir)
-    trips = with_holdout(model_trips(spark, data_dir, TIGHT, outputs, SHORTEST_KM), held_out="validation")
-    train, validation, box_cox = boosting_matrices(trips)
-    stages = tune_stepwise(train, validation, settings)
-    outputs.csv("trials", trial_table(spark, stages))
-    model = _final_model(train, validation, box_cox, for_final_model(stages[-1].best.settings), outputs)
+    train, validation, box_cox = boosting_matrices(tuning_trips(spark, data_dir, outputs))
+    search = tune_stepwise(train, validation, outputs.path("trial_log"), settings)
+    outputs.csv("trials", search.log.entries().orderBy("stage", "trial"))
+    model = _final_model(train, validation, box_cox, for_final_model(search.best.settings), outputs)
     delivered = outputs.submission(outputs.table("predictions", score_trips(model, scoring)), one_file=True)
     return delivered.select(KEY, F.col(FARE).isNotNull().alias("scorable"), FARE)
 

@@ -185,7 +185,7 @@ def test_tuning_changes_one_setting_at_a_time_and_feeds_the_submission(spark, sm
         untouched = [name for name in names if name != names[later]]
         assert stages.loc[later, untouched].tolist() == stages.loc[later - 1, untouched].tolist()
     trials = read_csv(tmp_path / "trials.csv")
-    assert trials.rounds_run.tolist() == (trials.rounds + start.patience).clip(upper=start.rounds).tolist()
+    assert trials.rounds_run.tolist() == (trials.best_round + start.patience).clip(upper=start.rounds).tolist()
     trials = trials.groupby("stage").validation_rmse
     assert trials.size().tolist() == stages.trials.tolist()
     assert trials.min().tolist() == pytest.approx(stages.validation_rmse.tolist())

@@ -115,7 +115,7 @@ def test_boosting_stops_by_patience_and_keeps_the_best_round(train, held_out):
     fit = fit_with_patience(train, held_out, settings)
     assert fit.rounds_run == fit.best_round + 2 > 3 * settings.patience
     assert stopping_round(fit.validation_rmse[:-1], settings) is None
-    model = fit.best_model(train)
+    model = fit.best_model()
     assert model.getNumTrees == fit.best_round
     assert metrics(model, held_out).rmse == pytest.approx(fit.best_rmse)
     assert metrics(model, train).rmse == pytest.approx(fit.train_rmse[fit.best_round - 1])
