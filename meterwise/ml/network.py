@@ -1,15 +1,15 @@
 """A feed-forward neural regressor, which Spark ML lacks.
 
 It is trained by iterative parameter mixing (McDonald, Hall and Mann 2010): in an epoch, every partition runs
-mini-batch descent over its rows from the current weights, and Spark averages the results by row count. Only weights
-leave the executors.
+mini-batch descent over its rows from the current state, and Spark averages the results by row count. The state is the
+weights and Adam's two moments, which are averaged alike and so last through all epochs. Only it leaves the executors.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +29,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from meterwise.ml.network_kernels import Descent, activations, as_matrix, initial_weights, layers, shuffled_batches
+from meterwise.ml.epochs import Epoch, EpochStore
+from meterwise.ml.network_kernels import (
+    Descent,
+    DescentState,
+    activations,
+    add_shares,
+    as_matrix,
+    layers,
+    share,
+    shuffled_batches,
+)
 from meterwise.ml.params import Saveable, param
 from meterwise.ml.training import LABEL, require_rows
+from meterwise.operators.fingerprints import digest, fingerprint
 from meterwise.operators.profile import column_moments
 from meterwise.operators.sampling import SEED
 from meterwise.runtime import materialize, small_table
+from meterwise.sources.files import child
 
 logger = logging.getLogger(__name__)
 
-# The loss has stalled after this many epochs in a row without progress. The rate is then halved, and after so many
-# stalls training ends.
-EPOCHS_BEFORE_STALL = 3
-STALLS_BEFORE_STOP = 3
-
-# Averages are summed as integers in units of this size. Unlike a sum of doubles, that does not depend on the
-# order in which tasks finish, and descent would magnify any such difference.
-_FIXED_POINT_UNIT = 2.0**-40
+# The partitions' results are added up along a tree, in which no task, nor the driver, takes more than this many.
+_FAN_IN = 32
+_SHARES = "part bigint, values array<double>, updates bigint"
 
 
 class _NetworkParams(Saveable, HasFeaturesCol, HasPredictionCol):
@@ -62,6 +69,13 @@ class NeuralModel(_NetworkParams, Model):
     means = param("means", "the training mean of each feature and, last, of the label")
     scales = param("scales", "the training deviation of each feature and, last, of the label")
     losses = param("losses", "the mean squared training error of each epoch")
+    epochFolder = param("epochFolder", "the ``EpochStore`` of the fit, if it kept one")
+
+    def scaling_table(self, spark: SparkSession, names: Sequence[str]) -> DataFrame:
+        """The ``mean`` and ``deviation`` of each named feature and, last, of the label, which is no ``input``."""
+        fitted = map(self.getOrDefault, (self.means, self.scales))
+        rows = zip([*range(1, len(names)), None], names, *fitted, strict=True)
+        return small_table(spark, rows, "input int, column_name string, mean double, deviation double")
 
     def loss_curve(self, spark: SparkSession) -> DataFrame:
         """One row per ``epoch`` with its ``training_mse``."""
@@ -84,10 +98,16 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
 
     ``maxIter`` bounds the epochs. Progress is a loss that is lower by the share ``tol`` than at the last progress.
     Rows should come in random order, as they do in a ``training_matrix``.
+
+    With a ``checkpointFolder``, every epoch is saved. A later fit to the same rows with the same settings, ``maxIter``
+    aside, goes on after the last one saved and ends just where an unbroken fit would.
     """
 
     solver = param("solver", "'sgd' or 'adam'")
     batchRows = param("batchRows", "the rows in one gradient step")
+    patience = param("patience", "after so many epochs in a row without progress, the loss has stalled")
+    halvings = param("halvings", "how many stalls halve the rate before the next one ends the fit")
+    checkpointFolder = param("checkpointFolder", "where to keep the state after each epoch")
     defaults = {
         "labelCol": LABEL,
         "hiddenLayers": [40, 20, 10, 5],
@@ -96,6 +116,9 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
         "batchRows": 200,
         "maxIter": 1000,
         "tol": 0.01,
+        "patience": 3,
+        "halvings": 2,
+        "checkpointFolder": None,
         "seed": SEED,
     }
 
@@ -104,21 +127,33 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
             raise ValueError("The solver must be 'sgd' or 'adam'")
         require_rows(dataset)
         rows, total, means, scales = self._standardised(dataset)
-        widths = self._widths(len(means) - 1)
-
-        weights, rate = initial_weights(widths, self.getSeed()), self.getStepSize()
-        losses, reached, idle_epochs, stalls = [], math.inf, 0, 0
-        while len(losses) < self.getMaxIter() and stalls < STALLS_BEFORE_STOP:
-            weights, loss = self._run_epoch(rows, total, weights, widths, rate, len(losses))
-            losses.append(loss)
+        widths, saved = self._widths(len(means) - 1), self._epoch_store(rows)
+
+        epoch = saved and saved.latest(self.getMaxIter())
+        epoch = epoch or Epoch(widths, [], DescentState.initial(widths, self.getSeed()))
+        while epoch.number < self.getMaxIter() and (stalls := self._stalls(epoch)) <= self.getOrDefault(self.halvings):
+            epoch = self._run_epoch(rows, total, epoch, self.getStepSize() / 2**stalls)
+            logger.info("Epoch %d: training MSE %.4f", epoch.number, epoch.losses[-1] * scales[-1] ** 2)
+            if saved:
+                saved.write(epoch)
+
+        fitted = {"weights": epoch.state.weights.tolist(), "losses": [loss * scales[-1] ** 2 for loss in epoch.losses]}
+        return self._copyValues(NeuralModel(means=means, scales=scales, epochFolder=saved and saved.folder, **fitted))
+
+    def _epoch_store(self, rows: DataFrame) -> EpochStore | None:
+        settings = {setting.name: value for setting, value in self.extractParamMap().items() if setting != self.maxIter}
+        if folder := settings.pop(self.checkpointFolder.name):
+            return EpochStore(rows.sparkSession, child(folder, digest(fingerprint(rows), settings)))
+        return None
+
+    def _stalls(self, epoch: Epoch) -> int:
+        """How often the loss has stalled so far."""
+        reached, idle_epochs, stalls = math.inf, 0, 0
+        for loss in epoch.losses:
             reached, idle_epochs = (loss, 0) if loss < reached * (1 - self.getTol()) else (reached, idle_epochs + 1)
-            if idle_epochs == EPOCHS_BEFORE_STALL:
-                rate, idle_epochs, stalls = rate / 2, 0, stalls + 1
-            logger.info("Epoch %d: training MSE %.4f", len(losses), losses[-1] * scales[-1] ** 2)
-
-        in_label_units = [loss * scales[-1] ** 2 for loss in losses]
-        model = NeuralModel(weights=weights.tolist(), means=means, scales=scales, losses=in_label_units)
-        return self._copyValues(model)
+            if idle_epochs == self.getOrDefault(self.patience):
+                idle_epochs, stalls = 0, stalls + 1
+        return stalls
 
     def _standardised(self, dataset: DataFrame) -> tuple[DataFrame, int, list[float], list[float]]:
         """Stored arrays of standardised features and label, their count, and the means and scales used."""
@@ -134,25 +169,28 @@ class NeuralRegressor(_NetworkParams, HasLabelCol, HasMaxIter, HasStepSize, HasT
         rows = columns.select(F.array(*scaled).cast("array<float>").alias("values"))
         return materialize(rows), moments[0]["n"], means, scales
 
-    def _run_epoch(
-        self, rows: DataFrame, total: int, weights: np.ndarray, widths: list[int], rate: float, epoch: int
-    ) -> tuple[np.ndarray, float]:
-        """Pass once over all rows; return the averaged weights and the mean loss."""
+    def _run_epoch(self, rows: DataFrame, total: int, last: Epoch, rate: float) -> Epoch:
+        """Pass once over all rows."""
         solver, batch_rows, seed = self.getOrDefault(self.solver), self.getOrDefault(self.batchRows), self.getSeed()
+        widths, state, number = last.widths, last.state, last.number
 
         def learn(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            random = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            descent, error, seen = Descent(weights, widths, solver, rate), 0.0, 0
+            part = TaskContext.get().partitionId()
+            random = np.random.default_rng([seed, number, part])
+            descent, error, seen = Descent(state, widths, solver, rate), 0.0, 0
             for chunk in chunks:
                 values = as_matrix(chunk["values"]).astype(np.float64)
                 seen += len(values)
                 error += sum(descent.step(*batch) for batch in shuffled_batches(values, batch_rows, random))
-            units = np.rint(np.append(descent.weights * seen, error) / total / _FIXED_POINT_UNIT)
-            yield pa.record_batch({"slot": np.arange(len(units)), "units": units.astype(np.int64)})
+            yield from share(part, np.append(descent.vectors * seen, error) / total, descent.updates).to_batches()
 
-        summed = rows.mapInArrow(learn, "slot bigint, units bigint").groupBy("slot").agg(F.sum("units").alias("units"))
-        averages = summed.toArrow().sort_by("slot")["units"].to_numpy() * _FIXED_POINT_UNIT
-        return averages[:-1], float(averages[-1])
+        shares, partitions, span = rows.mapInArrow(learn, _SHARES), rows.rdd.getNumPartitions(), _FAN_IN
+        while span < partitions:
+            shares = shares.groupBy(F.floor(F.col("part") / span)).applyInArrow(lambda some: add_shares(some), _SHARES)
+            span *= _FAN_IN
+        (summed,) = add_shares(shares.toArrow()).to_pylist()
+        *averages, loss = summed["values"]
+        return Epoch(widths, [*last.losses, loss], DescentState(*np.reshape(averages, (3, -1)), summed["updates"]))
 
 
 def small_network() -> NeuralRegressor:
@@ -163,3 +201,8 @@ def small_network() -> NeuralRegressor:
 def deep_network() -> NeuralRegressor:
     """Hidden layers of 40, 20, 10 and 5 units, trained by Adam."""
     return NeuralRegressor(hiddenLayers=[40, 20, 10, 5], solver="adam")
+
+
+def steady_network(checkpoint_folder: str, epochs: int = 1000) -> NeuralRegressor:
+    """The deep network at Adam's usual rate, which it keeps until ten epochs in a row bring no progress."""
+    return NeuralRegressor(stepSize=0.001, maxIter=epochs, patience=10, halvings=0, checkpointFolder=checkpoint_folder)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -63,30 +64,59 @@ def loss_and_gradient(network, inputs: np.ndarray, labels: np.ndarray) -> tuple[
     return float(np.vdot(errors, errors)) / len(labels), np.concatenate(pieces[::-1])
 
 
+class DescentState(NamedTuple):
+    """The weights, Adam's uncorrected running means of their gradients and squared gradients, and its step count."""
+
+    weights: np.ndarray
+    first_moment: np.ndarray
+    second_moment: np.ndarray
+    updates: int
+
+    @classmethod
+    def initial(cls, widths: Sequence[int], seed: int) -> DescentState:
+        weights = initial_weights(widths, seed)
+        return cls(weights, np.zeros_like(weights), np.zeros_like(weights), 0)
+
+
 class Descent:
-    """Mini-batch descent from given weights, by plain gradient steps ('sgd') or by 'adam'."""
+    """Mini-batch descent that goes on from a given state, by plain gradient steps ('sgd') or by 'adam'."""
 
-    def __init__(self, weights: np.ndarray, widths: Sequence[int], solver: str, rate: float):
-        self.weights = weights.copy()
-        self.network = layers(self.weights, widths)
+    def __init__(self, state: DescentState, widths: Sequence[int], solver: str, rate: float):
+        self.vectors, self.updates = np.array(state[:-1]), state.updates
+        self.network = layers(self.vectors[0], widths)
         self.solver, self.rate = solver, rate
-        self.steps, self.drift, self.energy = 0, 0.0, 0.0
 
     def step(self, inputs: np.ndarray, labels: np.ndarray) -> float:
         """Learn from one batch and return its summed squared error before the step."""
         loss, direction = loss_and_gradient(self.network, inputs, labels)
         direction /= max(np.sqrt(direction @ direction) / _LONGEST_GRADIENT, 1)
+        weights, first_moment, second_moment = self.vectors
+        self.updates += 1
         if self.solver == "adam":
             fast, slow = _ADAM_DECAY
-            self.steps += 1
-            self.drift = fast * self.drift + (1 - fast) * direction
-            self.energy = slow * self.energy + (1 - slow) * direction**2
-            scale = np.sqrt(self.energy / (1 - slow**self.steps)) + _ADAM_EPSILON
-            direction = self.drift / (1 - fast**self.steps) / scale
-        self.weights -= self.rate * direction
+            first_moment[:] = fast * first_moment + (1 - fast) * direction
+            second_moment[:] = slow * second_moment + (1 - slow) * direction**2
+            scale = np.sqrt(second_moment / (1 - slow**self.updates)) + _ADAM_EPSILON
+            direction = first_moment / (1 - fast**self.updates) / scale
+        weights -= self.rate * direction
         return loss * len(labels)
 
 
+def share(part: int, values: np.ndarray, updates: int) -> pa.Table:
+    """What a partition, or a group of them, contributes to an epoch's averages."""
+    return pa.table({"part": [part], "values": [values], "updates": [updates]})
+
+
+def add_shares(shares: pa.Table) -> pa.Table:
+    """One share for several, with the most updates that any made.
+
+    They are added in the order of their parts, not of their arrival, as descent would magnify any difference.
+    """
+    shares = shares.sort_by("part")
+    total = as_matrix(shares["values"].combine_chunks()).sum(axis=0)
+    return share(shares["part"][0].as_py(), total, max(shares["updates"].to_pylist()))
+
+
 def shuffled_batches(rows: np.ndarray, batch_rows: int, random: np.random.Generator) -> Iterator[tuple]:
     """Inputs and labels in random batches. The label is the last column."""
     rows = random.permutation(rows)

@@ -1,15 +1,21 @@
-"""Jobs that train neural networks on the fare. Both write ``predictions``, ``metrics.csv`` and ``loss_curve.csv``."""
+"""Jobs that train neural networks on the fare.
+
+All write their ``loss_curve.csv``, and those that hold trips out also ``predictions`` and ``metrics.csv``.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.ml.network import NeuralRegressor, deep_network, small_network
+from meterwise.ml.epochs import EpochStore, state_table
+from meterwise.ml.network import NeuralRegressor, deep_network, small_network, steady_network
+from meterwise.ml.scoring import fare_model, save_model
 from meterwise.ml.training import training_matrix
 from meterwise.operators.cleaning import TIGHT, WIDE
 from meterwise.operators.features import BASE_FEATURES
 from meterwise.operators.sampling import with_holdout, with_three_way_split
 from meterwise.plans.steps import in_split, model_trips, report_predictions
+from meterwise.sources.schemas import FARE
 from meterwise.sources.sinks import Outputs
 
 
@@ -31,3 +37,28 @@ def deep_neural_fit(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Train a network of four hidden layers on four fifths of the city trips and test it on the rest."""
     trips = with_holdout(model_trips(spark, data_dir, TIGHT))
     return _train_and_report(trips, deep_network(), Outputs(spark, output_dir, "deep_neural_fit"))
+
+
+def neural_checkpoint_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pause_after: int = 1, resume: bool = True
+) -> DataFrame:
+    """Train the deep network on all city trips across a stop, and publish its weights and Adam's state as a table.
+
+    A first fit stops after epoch ``pause_after``. A second knows of it only through the saved ``epochs``; without
+    ``resume`` it is left to a later call, as after any other stop. Saved epochs are reused only while the trips are the
+    same. Returns the ``network_state`` on both sides of the pause and at the end. The weights apply to values that are
+    standardised by the table ``scaling``, and the saved ``model`` scores raw trips.
+    """
+    outputs = Outputs(spark, output_dir, "neural_checkpoint_job")
+    matrix = training_matrix(model_trips(spark, data_dir, TIGHT), BASE_FEATURES)
+    if matrix.isEmpty():
+        return outputs.table("network_state", state_table(spark, []))
+    model = steady_network(outputs.path("epochs"), pause_after).fit(matrix)
+    if resume:
+        model = steady_network(outputs.path("epochs")).fit(matrix)
+    last = outputs.csv("loss_curve", model.loss_curve(spark)).count()
+    outputs.table("scaling", model.scaling_table(spark, [*BASE_FEATURES, FARE]))
+    save_model(fare_model(model), outputs)
+    shown = sorted(epoch for epoch in {pause_after, pause_after + 1, last} if 1 <= epoch <= last)
+    saved = EpochStore(spark, model.getOrDefault(model.epochFolder))
+    return outputs.table("network_state", state_table(spark, map(saved.read, shown)))
