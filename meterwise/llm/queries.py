@@ -182,13 +182,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all pages to WARC archives in a new folder, read them back, and describe each page's record.
 
-    A revisit has no payload, but its HTTP headers give the length. ``problem`` is null if the record verifies.
+    A payload of any size is measured and digested as it inflates. A revisit has none, but its HTTP headers give the
+    length. ``problem`` is null if the record verifies.
     """
     archives = write_warc(read_corpus_table(spark, data_dir, "pages"), folder or fresh_folder(spark, "warc"))
     declared_bytes = F.col("http_headers")["content-length"].cast("long")
     return read_warc(archives).select(
         PAGE_ID,
-        F.coalesce(F.length("payload"), declared_bytes).alias("payload_bytes"),
+        F.coalesce("payload_bytes", declared_bytes).alias("payload_bytes"),
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
         "record_type",
         "refers_to",

@@ -23,7 +23,7 @@ from meterwise.llm.arrays import SLICE_BYTES, text_slices
 from meterwise.llm.groups import join_salted
 from meterwise.llm.tables import whole_text
 from meterwise.llm.task_files import locate
-from meterwise.llm.warc_format import MAX_RECORD_BYTES, head, labelled_digest, read_records, record_member
+from meterwise.llm.warc_format import LARGEST_HELD_PAYLOAD, head, labelled_digest, read_records, record_member
 from meterwise.operators.joins import broadcast_if_small
 from meterwise.runtime import ship_with_tasks, store
 from meterwise.sources.files import child, exists, qualified
@@ -55,6 +55,7 @@ _RECORDS = pa.schema(
         "problem": pa.string(),
         **dict.fromkeys(_HEADERS, pa.string()),
         "http_headers": pa.map_(pa.string(), pa.string()),
+        "payload_bytes": pa.int64(),
         "payload": pa.binary(),
     }
 )
@@ -144,11 +145,11 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return listing.load(folder).select("path", F.col("length").alias("bytes"))
 
 
-def _archive_batches(path: str, max_record_bytes: int) -> Iterator[pa.RecordBatch]:
+def _archive_batches(path: str, largest_payload: int) -> Iterator[pa.RecordBatch]:
     files, inside = locate(path)
     rows, held = [], 0
     with files.open_input_file(inside) as stream:
-        for record in read_records(stream, max_bytes=max_record_bytes):
+        for record in read_records(stream, largest_payload=largest_payload):
             named = {column: record.headers.get(header) for column, header in _HEADERS.items()}
             rows.append({"path": path, **record._asdict(), **named})
             held += len(record.payload or b"")
@@ -158,19 +159,20 @@ def _archive_batches(path: str, max_record_bytes: int) -> Iterator[pa.RecordBatc
     yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
 
-def read_warc(archives: DataFrame, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def read_warc(archives: DataFrame, largest_payload: int = LARGEST_HELD_PAYLOAD) -> DataFrame:
     """One row per record of the archives whose ``path`` is given, each with one gzip member to a record.
 
-    A row has the record's ``path`` and ``offset``, its main headers, its ``http_headers`` and its ``payload``, which
-    a revisit lacks. Records from ``write_warc`` also have their ``page_id``, and a revisit the one it ``refers_to``.
-    A record that is cut off, corrupt, wrongly framed, larger than ``max_record_bytes`` or at odds with a digest has
-    no payload and names its ``problem``; the records after it are still read. An empty archive gives no rows.
+    A row has the record's ``path`` and ``offset``, its main headers, its ``http_headers``, and unless it is a revisit
+    its ``payload_bytes`` and ``payload``. Records from ``write_warc`` also have their ``page_id``, and a revisit the
+    one it ``refers_to``. Records of any size are verified and described, but above ``largest_payload`` the bytes stay
+    in the archive. A record that is cut off, corrupt, wrongly framed or at odds with a digest has no payload and names
+    its ``problem``; the records after it are still read. An empty archive gives no rows.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch["path"].to_pylist():
-                yield from _archive_batches(path, max_record_bytes)
+                yield from _archive_batches(path, largest_payload)
 
     paths = archives.select("path").dropna()
     records = paths.repartition(max(paths.count(), 1)).mapInArrow(read, from_arrow_schema(_RECORDS))

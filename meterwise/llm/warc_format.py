@@ -1,12 +1,16 @@
-"""WARC records (ISO 28500) in gzip members: writing one, and reading a stream of them from front to back."""
+"""WARC records (ISO 28500) in gzip members: writing one, and reading a stream of them from front to back.
+
+A record is framed and digested while it inflates, so one of any size is verified in bounded memory.
+"""
 
 from __future__ import annotations
 
 import base64
 import gzip
 import hashlib
+import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 from meterwise.runtime import ship_with_tasks
@@ -14,11 +18,12 @@ from meterwise.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 READ_BYTES = 1 << 16
-MAX_RECORD_BYTES = 1 << 28
+
+# A row of a table cannot hold much more than this.
+LARGEST_HELD_PAYLOAD = 1 << 30
 
 BAD_GZIP = "bad gzip"
 TRUNCATED = "truncated"
-TOO_LARGE = "too large"
 BAD_FRAMING = "bad framing"
 BAD_BLOCK_DIGEST = "bad block digest"
 BAD_PAYLOAD_DIGEST = "bad payload digest"
@@ -36,7 +41,8 @@ class Record(NamedTuple):
     problem: str | None
     headers: Mapping[str, str]
     http_headers: Mapping[str, str]
-    payload: bytes | None
+    payload_bytes: int | None = None
+    payload: bytes | None = None
 
 
 def labelled_digest(data: bytes) -> str:
@@ -55,11 +61,15 @@ def record_member(headers: Mapping[str, object], block: bytes, level: int = 6) -
     return gzip.compress(head("WARC/1.1", {**headers, **framing}) + block + _BLANK_LINE, level, mtime=0)
 
 
+class _BrokenMember(Exception):
+    """A gzip member cannot be inflated, for the reason given."""
+
+
 class _Members:
-    """Inflates one gzip member after another, never holding more than one of them."""
+    """Inflates one gzip member after another, a few bytes at a time."""
 
-    def __init__(self, stream: BinaryIO, read_bytes: int, max_bytes: int):
-        self.stream, self.read_bytes, self.max_bytes = stream, read_bytes, max_bytes
+    def __init__(self, stream: BinaryIO, read_bytes: int):
+        self.stream, self.read_bytes = stream, read_bytes
         self.unread, self.offset = b"", 0
 
     def _fill(self) -> bool:
@@ -71,22 +81,23 @@ class _Members:
         self.offset += len(self.unread) - len(unread)
         self.unread = unread
 
-    def _inflate(self) -> tuple[str | None, bytes]:
-        inflater, parts, size = zlib.decompressobj(_GZIP_WINDOW), [], 0
+    def has_more(self) -> bool:
+        return bool(self.unread) or self._fill()
+
+    def inflate(self) -> Iterator[bytes]:
+        """The content of the next member, in parts."""
+        inflater = zlib.decompressobj(_GZIP_WINDOW)
         while not inflater.eof:
-            if not self.unread and not self._fill():
-                return TRUNCATED, b""
+            if not self.has_more():
+                raise _BrokenMember(TRUNCATED)
             try:
                 part = inflater.decompress(self.unread, self.read_bytes)
-            except zlib.error:
-                return BAD_GZIP, b""
+            except zlib.error as error:
+                raise _BrokenMember(BAD_GZIP) from error
             self._leave(inflater.unused_data if inflater.eof else inflater.unconsumed_tail)
-            size += len(part)
-            if size <= self.max_bytes:
-                parts.append(part)
-        return (None, b"".join(parts)) if size <= self.max_bytes else (TOO_LARGE, b"")
+            yield part
 
-    def _resume_after(self, damaged: int) -> None:
+    def resume_after(self, damaged: int) -> None:
         """Go to the next gzip header. Damage may show only well inside the following members, hence the step back."""
         self.stream.seek(damaged + 1)
         self.unread, self.offset = b"", damaged + 1
@@ -97,54 +108,92 @@ class _Members:
                 break
         self._leave(self.unread[found:])
 
-    def __iter__(self) -> Iterator[tuple[int, str | None, bytes]]:
-        while self.unread or self._fill():
-            offset = self.offset
-            problem, content = self._inflate()
-            yield offset, problem, content
-            if problem in (BAD_GZIP, TRUNCATED):
-                self._resume_after(offset)
-
-
-def _split_head(content: bytes) -> tuple[dict[str, str], bytes]:
-    """The headers after the first line, and all that follows the blank line."""
-    top, _, rest = content.partition(_BLANK_LINE)
-    unfolded = top.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    fields = (line.partition(":") for line in unfolded.split("\r\n")[1:])
-    return {name.strip().lower(): value.strip(" \t") for name, _, value in fields}, rest
-
-
-def _matches(declared: str | None, data: bytes) -> bool:
-    """Whether data has a digest that is declared in base 32 or 16. Digests are optional, so none is a match."""
-    if declared is None:
-        return True
-    name, _, value = declared.partition(":")
-    name = name.lower().replace("-", "")
-    if name not in _DIGESTS:
-        return False
-    digest = hashlib.new(name, data).digest()
-    return value.upper().rstrip("=") in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
-
-
-def _parse(offset: int, content: bytes) -> Record:
-    headers, rest = _split_head(content)
+
+class _Content:
+    """Bytes that come in parts and are handed on in order."""
+
+    def __init__(self, parts: Iterable[bytes]):
+        self.parts, self.held = filter(None, parts), b""
+
+    def take(self, size: int = sys.maxsize) -> Iterator[bytes]:
+        """The next ``size`` bytes, or as many as there are."""
+        while size and (part := self.held or next(self.parts, b"")):
+            part, self.held = part[:size], part[size:]
+            size -= len(part)
+            yield part
+
+    def head(self) -> tuple[str, dict[str, str]]:
+        """The first line and the headers, up to the next blank line."""
+        top = bytearray()
+        for part in self.take():
+            top += part
+            if (end := top.find(_BLANK_LINE, max(len(top) - len(part) - len(_BLANK_LINE), 0))) >= 0:
+                top, self.held = top[:end], bytes(top[end + len(_BLANK_LINE) :])
+                break
+        first_line, *lines = top.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ").split("\r\n")
+        fields = (line.partition(":") for line in lines)
+        return first_line, {name.strip().lower(): value.strip(" \t") for name, _, value in fields}
+
+
+class _Check:
+    """Counts the bytes that pass, and holds them against a digest that is declared in base 32 or 16."""
+
+    def __init__(self, declared: str | None):
+        name, _, value = (declared or "").partition(":")
+        name = name.lower().replace("-", "")
+        self.expected = None if declared is None else value.upper().rstrip("=")
+        self.hasher, self.size = hashlib.new(name) if name in _DIGESTS else None, 0
+
+    def passing(self, parts: Iterable[bytes]) -> Iterator[bytes]:
+        for part in parts:
+            self.size += len(part)
+            if self.hasher:
+                self.hasher.update(part)
+            yield part
+
+    def holds(self) -> bool:
+        """Digests are optional, so none is a match. One of an unknown kind is not."""
+        if not self.hasher:
+            return self.expected is None
+        digest = self.hasher.digest()
+        return self.expected in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper())
+
+
+def _parse(offset: int, member: _Content, largest_payload: int) -> Record:
+    version, headers = member.head()
     declared = headers.get("content-length", "")
-    length = int(declared) if declared.isdecimal() and len(declared) < 20 else None
-    if not content.startswith(b"WARC/") or length is None or rest[length:] != _BLANK_LINE:
-        return Record(offset, BAD_FRAMING, headers, {}, None)
-    block = rest[:length]
-    if not _matches(headers.get("warc-block-digest"), block):
-        return Record(offset, BAD_BLOCK_DIGEST, headers, {}, None)
+    is_framed = version.startswith("WARC/") and declared.isdecimal() and len(declared) < 20
+    of_block, of_payload = _Check(headers.get("warc-block-digest")), _Check(headers.get("warc-payload-digest"))
+    block = _Content(of_block.passing(member.take(int(declared) if is_framed else 0)))
     is_http = headers.get("content-type", "").lower().startswith("application/http")
-    http_headers, payload = _split_head(block) if is_http else ({}, block)
+    http_headers = block.head()[1] if is_http else {}
+    held = [part for part in of_payload.passing(block.take()) if of_payload.size <= largest_payload]
+    ending, surplus = b"".join(member.take(len(_BLANK_LINE))), sum(map(len, member.take()))
+
+    if not is_framed or ending != _BLANK_LINE or surplus:
+        return Record(offset, BAD_FRAMING, headers, {})
+    if not of_block.holds():
+        return Record(offset, BAD_BLOCK_DIGEST, headers, {})
     if headers.get("warc-type") == "revisit":
-        return Record(offset, None, headers, http_headers, None)
-    if not _matches(headers.get("warc-payload-digest"), payload):
-        return Record(offset, BAD_PAYLOAD_DIGEST, headers, http_headers, None)
-    return Record(offset, None, headers, http_headers, payload)
-
-
-def read_records(stream: BinaryIO, read_bytes: int = READ_BYTES, max_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record]:
-    """One ``Record`` for each gzip member. A damaged or oversized one names its problem, and reading goes on."""
-    for offset, problem, content in _Members(stream, read_bytes, max_bytes):
-        yield Record(offset, problem, {}, {}, None) if problem else _parse(offset, content)
+        return Record(offset, None, headers, http_headers)
+    if not of_payload.holds():
+        return Record(offset, BAD_PAYLOAD_DIGEST, headers, http_headers)
+    payload = b"".join(held) if of_payload.size <= largest_payload else None
+    return Record(offset, None, headers, http_headers, of_payload.size, payload)
+
+
+def read_records(
+    stream: BinaryIO, read_bytes: int = READ_BYTES, largest_payload: int = LARGEST_HELD_PAYLOAD
+) -> Iterator[Record]:
+    """One ``Record`` for each gzip member. A damaged one names its problem, and reading goes on.
+
+    A payload beyond ``largest_payload`` is verified and measured like any other, but its bytes are not held.
+    """
+    members = _Members(stream, read_bytes)
+    while members.has_more():
+        offset = members.offset
+        try:
+            yield _parse(offset, _Content(members.inflate()), largest_payload)
+        except _BrokenMember as problem:
+            yield Record(offset, str(problem), {}, {})
+            members.resume_after(offset)
