@@ -2,7 +2,9 @@
 
 Of the k-gram hashes in each window of words only the least is kept as a fingerprint. The choice depends on nothing
 but the window, so a window that a text shares with an item gives both the same fingerprint at the same spot. Equal
-fingerprints are joined, and each such hit is extended word by word to see whether a whole window lies around it.
+fingerprints are joined, and each such hit is extended to the windows that chose it. Those are compared word by word
+with the items' distinct windows, and only a match looks up its items. So a template that thousands of items share
+costs a text no more than a passage of one item.
 """
 
 from __future__ import annotations
@@ -36,6 +38,10 @@ class Words(NamedTuple):
     def text_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.bounds, places, "right") - 1
 
+    def window_starts(self, window: int) -> np.ndarray:
+        """The places at which so many words of one text begin."""
+        return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - window + 1, 0))
+
 
 class Winnowing(NamedTuple):
     """Shared passages of ``window`` words are guaranteed to be found, through fingerprints of ``gram`` words."""
@@ -46,13 +52,17 @@ class Winnowing(NamedTuple):
     def _minima(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """For each window that lies within a text: its least hash, and the place of the first word hashed."""
         gram = min(self.gram, self.window)
-        starts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - self.window + 1, 0))
+        starts = words.window_starts(self.window)
         if not len(starts):
             return starts, starts
         hashes = gram_hashes(words.codes, gram).view(np.int64)
         places = starts + sliding_window_view(hashes, self.window - gram + 1).argmin(axis=1)[starts]
         return hashes[places], places
 
+    def window_fingerprints(self, words: Words) -> np.ndarray:
+        """The fingerprint of the window at each of the ``window_starts``."""
+        return self._minima(words)[0]
+
     def fingerprints(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The fingerprints of all windows that lie within a text, and the place of each one's first word."""
         prints, places = self._minima(words)
@@ -61,19 +71,10 @@ class Winnowing(NamedTuple):
 
     def spelt_windows(self, words: list[bytes], hits: np.ndarray | None = None) -> Iterator[tuple[int, bytes]]:
         """The fingerprint and the words of each window of one text, or of those whose fingerprint is among ``hits``."""
-        prints, _ = self._minima(Words(hash_words(words), bounds_of([len(words)])))
+        prints = self.window_fingerprints(Words(hash_words(words), bounds_of([len(words)])))
         for start in range(len(prints)) if hits is None else np.flatnonzero(np.isin(prints, hits)):
             yield prints[start], b" ".join(words[start : start + self.window])
 
-    def item_fingerprints(self, items: Words) -> Iterator[tuple[Winnowing, np.ndarray, np.ndarray]]:
-        """An item shorter than a window is one window. This gives each length's own rule, fingerprints and places."""
-        windows = np.minimum(np.diff(items.bounds), self.window)
-        for window in np.unique(windows[windows > 0]).tolist():
-            rule = self._replace(window=window)
-            prints, places = rule.fingerprints(items)
-            own = windows[items.text_at(places)] == window
-            yield rule, prints[own], places[own]
-
 
 class Overlap(NamedTuple):
     """What a text shares with the items: the items' positions in their list, and the runs of its words."""
@@ -90,56 +91,71 @@ class Overlap(NamedTuple):
 NO_OVERLAP = Overlap(*np.empty((3, 0), np.int64))
 
 
+def _agree(words: Words, here: np.ndarray, others: Words, there: np.ndarray, window: int) -> np.ndarray:
+    """Whether the windows at each pair of places have the same words."""
+    return np.all([words.codes[here + step] == others.codes[there + step] for step in range(window)], axis=0)
+
+
+class _Windows:
+    """The distinct windows of the ``chosen`` items, in the order of their hashes, and the items that have each."""
+
+    def __init__(self, items: Words, chosen: np.ndarray, rule: Winnowing):
+        self.words, self.rule = items, rule
+        starts = items.window_starts(rule.window)
+        own = chosen[items.text_at(starts)]
+        self.prints = np.unique(rule.window_fingerprints(items)[own])
+        hashes = gram_hashes(items.codes, rule.window)
+        starts = starts[own][np.argsort(hashes[starts[own]])]
+        firsts = np.flatnonzero(np.append(True, ~_agree(items, starts[1:], items, starts[:-1], rule.window)))
+        self.places, self.hashes = starts[firsts], hashes[starts[firsts]]
+        self.items, self.item_bounds = items.text_at(starts), np.append(firsts, len(starts))
+
+    def occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The rising places at which the texts hold one of the windows, and its number; a bounded count at a time."""
+        prints, window = self.rule.window_fingerprints(words), self.rule.window
+        is_hit = self.prints.take(np.searchsorted(self.prints, prints), mode="clip") == prints
+        if not is_hit.any():
+            return
+        starts = words.window_starts(window)[is_hit]
+        hashes = gram_hashes(words.codes, window)[starts]
+        first = np.searchsorted(self.hashes, hashes)
+        counts = np.searchsorted(self.hashes, hashes, "right") - first
+        for part in portions(bounds_of(counts), _HITS_AT_ONCE):
+            here, numbers = np.repeat(starts[part], counts[part]), ranges(first[part], counts[part])
+            is_equal = _agree(words, here, self.words, self.places[numbers], window)
+            yield here[is_equal], numbers[is_equal]
+
+    def items_with(self, numbers: np.ndarray) -> np.ndarray:
+        numbers = np.unique(numbers)
+        return self.items[ranges(self.item_bounds[numbers], self.item_bounds[numbers + 1] - self.item_bounds[numbers])]
+
+
 class ItemIndex:
-    """The sorted fingerprints of some items. Their words are numbered, so equal codes prove words equal."""
+    """The fingerprints and windows of some items. Their words are numbered, so equal codes prove words equal.
+
+    An item shorter than a window is one window, so each such length has a table of its own.
+    """
 
     def __init__(self, texts: Sequence[bytes], rule: Winnowing):
         distinct = dict.fromkeys(chain.from_iterable(map(plain_words, texts)))
         self.numbers = {word: number for number, word in enumerate(distinct, start=1)}
-        self.words = self.read(texts)
-        self.tables = []
-        for own_rule, prints, places in rule.item_fingerprints(self.words):
-            order = np.argsort(prints)
-            self.tables.append((own_rule, prints[order], places[order]))
+        items = self.read(texts)
+        widths = np.minimum(np.diff(items.bounds), rule.window)
+        in_use = np.unique(widths[widths > 0]).tolist()
+        self.tables = [_Windows(items, widths == width, rule._replace(window=width)) for width in in_use]
 
     def read(self, texts: Sequence[bytes]) -> Words:
         """Texts in the form that ``overlaps`` takes. A word that no item has is 0."""
         return Words.of(texts, lambda words: np.fromiter(map(self.numbers.get, words, repeat(0)), np.uint64))
 
-    def _hits(self, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Places in the texts and in the items that have equal fingerprints, a bounded number at a time."""
-        for rule, item_prints, item_places in self.tables:
-            prints, places = rule.fingerprints(words)
-            first = np.searchsorted(item_prints, prints)
-            found = np.flatnonzero(item_prints.take(first, mode="clip") == prints)
-            places, first = places[found], first[found]
-            counts = np.searchsorted(item_prints, prints[found], "right") - first
-            for part in portions(bounds_of(counts), _HITS_AT_ONCE):
-                yield rule.window, np.repeat(places[part], counts[part]), item_places[ranges(first[part], counts[part])]
-
-    def _agreement(self, words: Words, here: np.ndarray, there: np.ndarray, room: np.ndarray, step: int) -> np.ndarray:
-        """How many words, up to ``room``, agree from each pair of places on in the direction of ``step``."""
-        length, going = np.zeros(len(here), np.int64), np.flatnonzero(room > 0)
-        while len(going):
-            shift = step * length[going]
-            going = going[words.codes[here[going] + shift] == self.words.codes[there[going] + shift]]
-            length[going] += 1
-            going = going[length[going] < room[going]]
-        return length
-
     def overlaps(self, words: Words) -> list[Overlap]:
         """For each text, the union of all occurrences of the items' windows."""
         found = [NO_OVERLAP] * (len(words.bounds) - 1)
-        for window, here, there in self._hits(words):
-            text, item = words.text_at(here), self.words.text_at(there)
-            word = here - words.bounds[text]
-            # Every window has a hit of its own, so no hit has to be followed further than a window reaches.
-            room_before = np.minimum(word, there - self.words.bounds[item]).clip(max=window - 1)
-            room_after = np.minimum(words.bounds[text + 1] - here, self.words.bounds[item + 1] - there).clip(max=window)
-            starts = word - self._agreement(words, here - 1, there - 1, room_before, -1)
-            stops = word + self._agreement(words, here, there, room_after, 1)
-            whole = np.flatnonzero(stops - starts >= window)
-            rows, firsts = np.unique(text[whole], return_index=True)
-            for row, own in zip(rows.tolist(), np.split(whole, firsts)[1:], strict=True):
-                found[row] = found[row].joined(Overlap(item[own], starts[own], stops[own]))
+        for table in self.tables:
+            for places, numbers in table.occurrences(words):
+                rows, firsts = np.unique(words.text_at(places), return_index=True)
+                for row, own in zip(rows.tolist(), np.split(np.arange(len(places)), firsts)[1:], strict=True):
+                    starts = places[own] - words.bounds[row]
+                    shared = Overlap(table.items_with(numbers[own]), starts, starts + table.rule.window)
+                    found[row] = found[row].joined(shared)
         return found

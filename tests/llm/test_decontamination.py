@@ -49,6 +49,16 @@ def test_colliding_hashes_make_no_quote(monkeypatch):
     assert [(overlap.starts.tolist(), overlap.stops.tolist()) for overlap in found] == [([], []), ([1], [5]), ([], [])]
 
 
+@pytest.mark.parametrize("items", [10, 5000])
+def test_comparisons_do_not_grow_with_the_items_that_share_a_template(monkeypatch, items):
+    template = "a b c d e f g h i"
+    index = ItemIndex([f"{template} own{number}".encode() for number in range(items)], Winnowing())
+    compared, agree = [], winnowing._agree
+    monkeypatch.setattr(winnowing, "_agree", lambda *given: compared.extend(given[1]) or agree(*given))
+    found = index.overlaps(index.read([f"x {template} y z".encode()] * 100 + [f"x {template} own7".encode()]))
+    assert [overlap.items.tolist() for overlap in found] == [[]] * 100 + [[7]] and len(compared) == 1
+
+
 def test_about_a_third_of_the_hashes_are_kept():
     prints, _ = Winnowing().fingerprints(Words.of([prose(9000, 1).encode()]))
     assert len(prints) == pytest.approx(3000, rel=0.05)
