@@ -23,8 +23,18 @@ _CREDENTIAL_NAME = re.compile(r"secret|token|passw|pwd|key|auth|credential|beare
 _HARMLESS_NAME = re.compile(r"commit|sha|md5|hash|checksum|digest|uuid|etag|version|example|public", re.IGNORECASE)
 _MADE_UP_PATH = re.compile(r"test|example|sample|fixture|mock|docs?\b|readme|\.lock", re.IGNORECASE)
 
-_LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{20,}={0,2}", re.ASCII)
-_ASSIGNED = re.compile(r"""[=:](?://[^\s:@/]+:([^\s@/]+)@|[ \t]*["']?([^\s"',;=:]{6,}))""")
+# A long token, and the further parts that a signed one has on either side of it.
+_LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{20,}(?:\.[\w+/-]+)*={0,2}", re.ASCII)
+_EARLIER_PARTS = re.compile(r"(?<![\w+/-])(?:[\w+/-]+\.)+\Z", re.ASCII)
+_ASSIGNED = re.compile(
+    r"""[=:] (?=
+        //[^\s:@/]*: ([^\s@/]+) @                           # the password of a URL
+        | [=>]{0,2} [ \t]* (?:
+            " ((?:[^"\\\n]|\\.)+) " | ' ((?:[^'\\\n]|\\.)+) '  # a quoted value, up to its closing quote
+            | ["']? ([^\s"',;=:>][^\s"',;=:]*)              # a bare value, or one whose quote never closes
+        ))""",
+    re.VERBOSE,
+)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LETTERS = re.compile(rf"[^\W\d_]{{{SHORTEST_WORD},}}")
 
@@ -33,12 +43,20 @@ _NEIGHBOURS_BEFORE, _NEIGHBOURS_AFTER = 3, 2
 _NEIGHBOUR_SLOTS, _PATH_SLOTS = 32, 16
 
 
+def _token_start(text: str, long_part: int) -> int:
+    """Where a token begins, given where its first long part does."""
+    is_dotted = text.endswith(".", 0, long_part)
+    earlier = is_dotted and _EARLIER_PARTS.search(text, max(long_part - CONTEXT_CHARACTERS, 0), long_part)
+    return earlier.start() if earlier else long_part
+
+
 def candidate_spans(text: str) -> Iterator[tuple[int, int]]:
     """The spans of long tokens, of values given to a name like a credential's, and of passwords in URLs.
 
-    Of spans that overlap, the earliest and then the longest counts.
+    A value follows ``=``, ``:``, ``:=``, ``=>`` or ``==``, and may have any length. Of spans that overlap,
+    the earliest and then the longest counts.
     """
-    spans = [match.span() for match in _LONG_TOKEN.finditer(text)]
+    spans = [(_token_start(text, match.start()), match.end()) for match in _LONG_TOKEN.finditer(text)]
     for match in _ASSIGNED.finditer(text) if "=" in text or ":" in text else ():
         name = text[max(match.start() - CONTEXT_CHARACTERS, 0) : match.start()].split()[-1:]
         if match[1] or name and _CREDENTIAL_NAME.search(name[0]):
@@ -91,7 +109,7 @@ def describe(value: str, before: str, after: str, path: str, dictionary: Contain
         len(_CREDENTIAL_NAME.findall(" ".join(named[-1:]))),
         len(_CREDENTIAL_NAME.findall(" ".join(named))),
         len(_HARMLESS_NAME.findall(" ".join(named))),
-        int(before.rstrip("\"' \t").endswith(("=", ":"))),
+        int(before.rstrip("\"' \t").endswith(("=", ":", "=>"))),
         int(after.startswith("@")),
         *_slots(named + _WORD.findall(after)[:_NEIGHBOURS_AFTER], _NEIGHBOUR_SLOTS),
     ]

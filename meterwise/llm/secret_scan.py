@@ -25,7 +25,7 @@ from meterwise.runtime import fresh_folder, ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
-DICTIONARY_WORDS = 50_000
+LEAST_WORD_SHARE = 1e-6
 TRAINING_FINDINGS = 100_000
 
 _DESCRIBED = ("value", "before", "after", "path")
@@ -43,10 +43,10 @@ class SecretFilter(NamedTuple):
         return _judged(self.forest, _described(candidates.drop("probability"), self.dictionary))
 
 
-def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[str]:
-    """A dictionary of the documents' own languages: their commonest words of the letters A-Z, at most ``size``.
+def frequent_words(docs: DataFrame, least_share: float = LEAST_WORD_SHARE) -> frozenset[str]:
+    """A dictionary of the documents' own languages: each word of the letters A-Z that recurs and is not too rare.
 
-    Words that occur once are left out, and of words that tie for the last places the first in the alphabet stay.
+    A word needs ``least_share`` of all uses of such words, so no corpus has more than 1 / ``least_share`` of them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,16 +59,9 @@ def frequent_words(docs: DataFrame, size: int = DICTIONARY_WORDS) -> frozenset[s
 
     counted = pa.schema({"word": pa.string(), "uses": pa.int64()})
     in_batches = docs.select(whole_text().alias(TEXT)).mapInArrow(count, from_arrow_schema(counted))
-    totals = store(in_batches.groupBy("word").agg(F.sum("uses").alias("uses")).where(F.col("uses") > 1))
-    # A corpus of n words has fewer than the root of 2n different counts.
-    least_uses, room = 0, size
-    for uses, words in sorted(totals.groupBy("uses").count().collect(), reverse=True):
-        if words > room:
-            least_uses = uses
-            break
-        room -= words
-    tied = totals.where(F.col("uses") == least_uses).orderBy("word").limit(room)
-    return frozenset(totals.where(F.col("uses") > least_uses).union(tied).toArrow()["word"].to_pylist())
+    totals = store(in_batches.groupBy("word").agg(F.sum("uses").alias("uses")))
+    least_uses = max(least_share * (totals.agg(F.sum("uses")).first()[0] or 0), 2)
+    return frozenset(totals.where(F.col("uses") >= least_uses).toArrow()["word"].to_pylist())
 
 
 def _texts_with_paths(docs: DataFrame, path: str | None) -> DataFrame:

@@ -3,10 +3,13 @@
 import random
 import string
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
-from meterwise.llm.secret_features import candidate_spans, dictionary_coverage
+from meterwise.llm.secret_features import candidate_spans, describe, dictionary_coverage
 from meterwise.llm.secret_scan import fit_secret_filter, frequent_words, scan_secrets
+from tests.llm import plain_secrets
 from tests.llm.made_up import corpus, in_order, prose
 from tests.support import table
 
@@ -47,7 +50,11 @@ def model(spark):
         ("see postgres://me:s3cr3t@db.example.com", ["s3cr3t"]),
         ("url=postgres://me:s3cr3t@db.example.com", ["s3cr3t"]),
         (f"blob {TOKEN}== and key={TOKEN}.tail", [f"{TOKEN}==", f"{TOKEN}.tail"]),
-        ("nothing: to see here, key = ab", []),
+        ("nothing: to see here, key = ab", ["ab"]),
+        ('password = "correct horse, battery: staple" ok', ["correct horse, battery: staple"]),
+        ("""password := "a\\"b", 'secret' => 'it', token == x""", ['a\\"b', "it", "x"]),
+        ('note: "my password=abc", pwd = "", key: "open\nend"', ["abc", "open"]),
+        (f"sent ab1.{TOKEN}.{TOKEN}x.9z. Next", [f"ab1.{TOKEN}.{TOKEN}x.9z"]),
     ],
 )
 def test_candidates(text, values):
@@ -62,7 +69,7 @@ def test_coverage_takes_the_best_words_rather_than_the_longest():
 
 def test_the_dictionary_is_the_commonest_words_of_all_documents(spark):
     rows = [(1, "Bbb aaa, AAA 123 123 of of"), (2, "bbb ccc aaa"), (3, None), (4, "ccc once"), (5, "été été")]
-    assert frequent_words(corpus(spark, rows), 2) == {"aaa", "bbb"}
+    assert frequent_words(corpus(spark, rows), 0.3) == frequent_words(corpus(spark, rows * 50), 0.3) == {"aaa"}
     assert frequent_words(corpus(spark, rows)) == {"aaa", "bbb", "ccc"}
 
 
@@ -85,6 +92,20 @@ def test_odd_rows(spark, odd_docs, model):
     assert in_order(found) == in_order([*secrets, (37, 0, "z" * 5000, False), (52, 11, TOKEN, False)])
 
 
+def test_probabilities_are_the_mean_vote_of_the_trees_on_plain_features(spark, odd_docs, model):
+    texts = [before + value + after for value, before, after, *_ in findings(4, 3)]
+    texts += ["myPassword => 'your kéy goes'", "ftp://me:x@example.com", f"Bearer {TOKEN}.{TOKEN} SHAThing"]
+    docs = odd_docs.unionByName(corpus(spark, enumerate(texts, 100)), allowMissingColumns=True)
+    found = scan_secrets(docs, model, path="path").collect()
+    assert {row.doc_id for row in found} == {37, *range(100, 100 + len(texts))}
+    for row in found:
+        described = row.value, row.before, row.after, row.path, DICTIONARY
+        assert describe(*described) == pytest.approx(plain_secrets.features(*described))
+        vector = Vectors.dense(plain_secrets.features(*described))
+        votes = [tree.predictProbability(vector)[1] for tree in model.forest.trees]
+        assert row.probability == pytest.approx(np.mean(votes))
+
+
 def test_no_documents(no_docs, model):
     assert frequent_words(no_docs) == set()
     assert scan_secrets(no_docs, model).collect() == []
