@@ -1,10 +1,12 @@
 """The permutation is one, can be undone and mixes well; shards are even, gapless and repeatable."""
 
+import math
 import zlib
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from meterwise.llm.queries import shuffled_shards
@@ -17,6 +19,27 @@ def places(rows, shards: int) -> list[int]:
     return sorted(row.slot * shards + row.shard for row in rows)
 
 
+def plain_place(number: int, size: int, seed: int) -> int:
+    """Eight passes of the network over a near-square rectangle, repeated until the number is back in range."""
+    height = math.ceil(math.sqrt(size))
+    width = math.ceil(size / height)
+    while True:
+        for step in range(8):
+            (left, right), hashed = divmod(number, width), 42
+            for value, length in ((seed, 8), (step, 4), (right, 8)):
+                hashed = xxhash.xxh64_intdigest(value.to_bytes(length, "little"), hashed)
+            number = right * height + (left + hashed - (hashed >> 63 << 64)) % height
+        if number < size:
+            return number
+
+
+@pytest.mark.parametrize("seed", [0, 9])
+def test_odd_rows_go_where_a_plain_network_sends_them(odd_docs, seed):
+    ids = sorted((doc_id for doc_id, _ in odd_rows()), key=lambda doc_id: -math.inf if doc_id is None else doc_id)
+    expected = [(doc_id, *divmod(plain_place(number, len(ids), seed), 5)) for number, doc_id in enumerate(ids)]
+    assert in_order(assign_shards(odd_docs, 5, seed=seed).select("doc_id", "slot", "shard")) == in_order(expected)
+
+
 @pytest.mark.parametrize("size", [1, 2, 3, 5, 16, 17, 1001, 10_001])
 def test_every_place_is_taken_once_and_leads_back(spark, size):
     feistel = Feistel(size, seed=size)
