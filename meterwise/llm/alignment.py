@@ -32,10 +32,13 @@ from meterwise.runtime import ship_with_tasks, store
 
 ship_with_tasks(__name__)
 
-_PACKED = ("a_ids", "b_ids", "a_sizes", "b_sizes", "byte_sizes")
+_PACKED = ("a_ids", "b_ids", "a_ends", "b_ends", "byte_sizes")
 _ALIGNED = pa.schema({DOC_ID: pa.int64()} | dict.fromkeys(_PACKED, pa.binary()))
 _SCORES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
+# Working arrays take about a hundred bytes for each token.
+_TOKENS_AT_ONCE = 1 << 18
+
 
 def terminals(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each A and each B token, the number of the last A token of its group.
@@ -68,25 +71,37 @@ class _Side(NamedTuple):
         data, starts = flatten(self.spellings.take(ids))
         return pc.equal(unflatten(data, starts[bounds]), as_binary(texts))
 
+    def narrowed(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+        """The ids of each text, in no more bytes than the vocabulary needs."""
+        width = np.min_scalar_type(len(self.lengths) - 1).itemsize
+        return unflatten(ids.astype(f"<u{width}").view(np.uint8), bounds * width)
+
 
 def _align(a: _Side, b: _Side, texts: pa.Array, a_packed: pa.Array, b_packed: pa.Array) -> list[pa.Array]:
     """The packed columns of some texts. They are worked on end to end, as a group ends wherever a text does."""
     is_faithful = pc.and_(a.spells(a_packed, texts), b.spells(b_packed, texts))
     a_packed, b_packed = (pc.if_else(is_faithful, packed, b"") for packed in (a_packed, b_packed))
-    (a_ids, a_bounds), (b_ids, _) = unpack_ids(a_packed), unpack_ids(b_packed)
-    a_ends = np.cumsum(a.lengths[a_ids])
-    labels = terminals(a_ends, np.cumsum(b.lengths[b_ids]))
-    groups = np.flatnonzero(labels[0] == np.arange(len(a_ids)))
-    sizes = [*(np.bincount(side)[groups] for side in labels), np.diff(a_ends[groups], prepend=0)]
-    return [a_packed, b_packed, *(pack_ids(column, np.searchsorted(groups, a_bounds)) for column in sizes)]
+    (a_ids, a_bounds), (b_ids, b_bounds) = unpack_ids(a_packed), unpack_ids(b_packed)
+    offsets = np.cumsum(a.lengths[a_ids]), np.cumsum(b.lengths[b_ids])
+    a_ends, b_ends = (np.diff(labels, append=-1) != 0 for labels in terminals(*offsets))
+    return [
+        a.narrowed(a_ids, a_bounds),
+        b.narrowed(b_ids, b_bounds),
+        unflatten(a_ends, a_bounds),
+        unflatten(b_ends, b_bounds),
+        pack_ids(np.diff(offsets[0][a_ends], prepend=0), bounds_of(a_ends)[a_bounds]),
+    ]
 
 
 def align_tokens(docs: DataFrame, a_vocabulary: str | None = None, b_model: str | None = None) -> DataFrame:
-    """Per row: ``doc_id``, its ``a_ids`` and ``b_ids``, and each group's ``a_sizes``, ``b_sizes`` and ``byte_sizes``.
+    """Per row: ``doc_id``, its ``a_ids`` and ``b_ids``, their ``a_ends`` and ``b_ends``, and the ``byte_sizes``.
 
-    The five are little-endian unsigned 32-bit numbers; ``list_groups`` unfolds them. A is a byte-level BPE file of
-    ``tokenizers`` and B a SentencePiece model. B puts a space before a text, so A is given one too. No special
-    tokens are added, and their strings in a text are ordinary text.
+    The five are packed little-endian unsigned numbers, which ``list_groups`` unfolds. An id takes two bytes, or four in
+    a larger vocabulary. The ends have a byte for each token, 1 if it is the last of its group. The sizes have four
+    bytes for each group.
+
+    A is a byte-level BPE file of ``tokenizers`` and B a SentencePiece model. B puts a space before a text, so A is
+    given one too. No special tokens are added, and their strings in a text are ordinary text.
 
     A text has no tokens and no groups if it is null or empty, or if either side's tokens do not spell it exactly. Long
     texts are aligned whole. Every row is returned, also a repeated one or one with a null id. Other columns are
@@ -99,7 +114,7 @@ def align_tokens(docs: DataFrame, a_vocabulary: str | None = None, b_model: str
         sides = _Side.of(Encoder(a_json, spell_out_specials=True)), _Side.of(PieceEncoder(b_proto))
         for batch in (whole[rows] for whole in batches for rows in text_slices(whole[TEXT], ENCODED_AT_ONCE)):
             encoded = [batch[TEXT], *(pack_ids(*side.encoder.encode_flat(batch[TEXT])) for side in sides)]
-            for rows in text_slices(batch[TEXT]):
+            for rows in text_slices(batch[TEXT], _TOKENS_AT_ONCE):
                 columns = [batch[DOC_ID][rows], *_align(*sides, *(column[rows] for column in encoded))]
                 yield pa.record_batch(columns, names=_ALIGNED.names).cast(_ALIGNED)
 
@@ -108,12 +123,25 @@ def align_tokens(docs: DataFrame, a_vocabulary: str | None = None, b_model: str
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in text_slices(batch["a_ids"]))
+    return (batch[rows] for batch in batches for rows in text_slices(batch["a_ends"], _TOKENS_AT_ONCE))
+
+
+class _Grouped(NamedTuple):
+    """One side of aligned rows: all its ids, the bounds of each group among them, and of each row among the groups."""
+
+    ids: np.ndarray
+    groups: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, aligned: pa.RecordBatch, side: str) -> _Grouped:
+        (ids, _), (ends, bounds) = flatten(aligned[f"{side}_ids"]), flatten(aligned[f"{side}_ends"])
+        groups = np.append(0, np.flatnonzero(ends) + 1)
+        return cls(ids.view(f"<u{len(ids) // len(ends)}") if len(ends) else ids, groups, groups.searchsorted(bounds))
 
 
-def _grouped_ids(aligned: pa.RecordBatch, side: str) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of one side, and the bounds between which those of each group lie."""
-    return unpack_ids(aligned[f"{side}_ids"])[0], bounds_of(unpack_ids(aligned[f"{side}_sizes"])[0])
+def _sides(aligned: pa.RecordBatch) -> tuple[_Grouped, _Grouped]:
+    return _Grouped.of(aligned, "a"), _Grouped.of(aligned, "b")
 
 
 def list_groups(aligned: DataFrame) -> DataFrame:
@@ -126,9 +154,8 @@ def list_groups(aligned: DataFrame) -> DataFrame:
             owners, offsets = np.repeat(np.arange(len(batch)), np.diff(bounds)), bounds_of(sizes)
             starts = offsets[:-1] - offsets[bounds[owners]]
             columns = {DOC_ID: batch[DOC_ID].take(owners), "group": np.arange(len(sizes)) - bounds[owners]}
-            for side in "ab":
-                ids, firsts = _grouped_ids(batch, side)
-                columns[f"{side}_ids"] = pa.ListArray.from_arrays(firsts, ids.astype(np.int32))
+            for name, side in zip(("a_ids", "b_ids"), _sides(batch), strict=True):
+                columns[name] = pa.ListArray.from_arrays(side.groups, side.ids.astype(np.int32))
             yield pa.record_batch(columns | {"start": starts, "stop": starts + sizes})
 
     schema = f"{DOC_ID} long, group long, a_ids array<int>, b_ids array<int>, start long, stop long"
@@ -139,10 +166,9 @@ def _link_keys(a_ids: np.ndarray, b_ids: np.ndarray) -> np.ndarray:
     return a_ids.astype(np.int64) << 32 | b_ids
 
 
-def _links(aligned: pa.RecordBatch) -> pa.DictionaryArray:
+def _links(a: _Grouped, b: _Grouped) -> pa.DictionaryArray:
     """The link of each group, as one number."""
-    sides = (_grouped_ids(aligned, side) for side in "ab")
-    return pa.array(_link_keys(*(ids[bounds[1:] - 1] for ids, bounds in sides))).dictionary_encode()
+    return pa.array(_link_keys(a.ids[a.groups[1:] - 1], b.ids[b.groups[1:] - 1])).dictionary_encode()
 
 
 def link_counts(aligned: DataFrame) -> DataFrame:
@@ -152,7 +178,7 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     """
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for links in map(_links, _slices(batches)):
+        for links in (_links(*_sides(batch)) for batch in _slices(batches)):
             keys, counts = links.dictionary.to_numpy(), np.bincount(links.indices.to_numpy())
             yield pa.record_batch({"a_id": keys >> 32, "b_id": keys & 0xFFFFFFFF, "count": counts})
 
@@ -163,16 +189,15 @@ def link_counts(aligned: DataFrame) -> DataFrame:
     return counts.join(highest, "b_id").select(*counts.columns, is_best)
 
 
-def _group_digests(aligned: pa.RecordBatch) -> list[str]:
-    """The SHA-256 of each document's groups written as ``a1,a2|b1;a3|b2,b3``, or '' if it has none."""
-    (a_ids, a_bounds), (b_ids, b_bounds) = _grouped_ids(aligned, "a"), _grouped_ids(aligned, "b")
-    group_starts, b_starts = a_bounds + b_bounds, a_bounds[1:] + b_bounds[:-1]
-    ids = np.empty(group_starts[-1], a_ids.dtype)
-    ids[ranges(group_starts[:-1], np.diff(a_bounds))], ids[ranges(b_starts, np.diff(b_bounds))] = a_ids, b_ids
+def _group_digests(a: _Grouped, b: _Grouped) -> list[str]:
+    """The SHA-256 of each row's groups written as ``a1,a2|b1;a3|b2,b3``, or '' if it has none."""
+    group_starts, b_starts = a.groups + b.groups, a.groups[1:] + b.groups[:-1]
+    ids = np.empty(group_starts[-1], np.uint32)
+    ids[ranges(group_starts[:-1], np.diff(a.groups))], ids[ranges(b_starts, np.diff(b.groups))] = a.ids, b.ids
     written, starts = flatten(pc.binary_join_element_wise(pa.array(ids).cast(pa.string()), "", ","))
     written = written.copy()
     written[starts[b_starts] - 1], written[starts[group_starts[1:]] - 1] = b"|;"
-    documents = pairwise(starts[group_starts[unpack_ids(aligned["a_sizes"])[1]]].tolist())
+    documents = pairwise(starts[group_starts[a.rows]].tolist())
     return [hashlib.sha256(written[start : stop - 1]).hexdigest() if stop > start else "" for start, stop in documents]
 
 
@@ -192,11 +217,12 @@ def score_alignments(aligned: DataFrame, counts: DataFrame) -> DataFrame:
     def score_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, values = shared.value
         for batch in _slices(batches):
-            links, bounds = _links(batch), unpack_ids(batch["a_sizes"])[1]
+            a, b = _sides(batch)
+            links, groups = _links(a, b), np.diff(a.rows)
             entries = pc.index_in(links.dictionary, pa.array(keys)).fill_null(len(keys)).take(links.indices).to_numpy()
-            tokens = [np.diff(unpack_ids(batch[name])[1]) for name in ("a_ids", "b_ids")]
-            sums = [np.diff(bounds_of(worth[entries])[bounds]) for worth in values]
-            columns = [batch[DOC_ID], *tokens, np.diff(bounds), np.diff(bounds), *sums, _group_digests(batch)]
+            tokens = [np.diff(side.groups[side.rows]) for side in (a, b)]
+            sums = [np.diff(bounds_of(worth[entries])[a.rows]) for worth in values]
+            columns = [batch[DOC_ID], *tokens, groups, groups, *sums, _group_digests(a, b)]
             yield pa.record_batch(columns, names=[DOC_ID, *_SCORES, "groups_sha256"])
 
     schema = ", ".join(f"{name} long" for name in (DOC_ID, *_SCORES))
