@@ -23,8 +23,9 @@ from meterwise.runtime import small_table
 from meterwise.sources.schemas import as_ddl
 from meterwise.sources.sinks import Outputs
 
-# Where the search starts. The penalty is what lets a trial on all rows settle long before its patience runs out.
-TUNING_START = BoostingSettings(rounds=10_000, patience=1000, depth=4, rate=0.1, min_leaf_rows=20, penalty=0.02)
+# The search starts from plain trees. The high rate brings the best round early, and the penalty lets a trial on all
+# rows settle long before its patience runs out.
+TUNING_START = BoostingSettings(rounds=10_000, patience=1000, rate=0.3, feature_fraction=0.6, penalty=0.005)
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,15 @@ class Stage:
 
 STAGES = (
     Stage("feature_fraction", "feature_fraction", (0.6, 1.0)),
-    Stage("leaves", "depth", (4, 8)),
+    Stage("leaves", "depth", (3, 8)),
     Stage("row_fraction", "row_fraction", (0.9, 1.0)),
-    Stage("penalty", "penalty", (0.01, 0.02)),
-    Stage("min_leaf_rows", "min_leaf_rows", (5, 20)),
+    Stage("penalty", "penalty", (0.003, 0.005)),
+    Stage("min_leaf_rows", "min_leaf_rows", (1, 20)),
 )
 
+# A deep first tree leaves little to boost. With shallow ones, every trial is an ensemble of dozens of trees.
+SHALLOW_STAGES = tuple(replace(stage, candidates=(2, 3)) if stage.field == "depth" else stage for stage in STAGES)
+
 
 @dataclass(frozen=True)
 class Search:
@@ -84,14 +88,13 @@ class Search:
 def _entrants(
     start: BoostingSettings, stages: Sequence[Stage], errors: Mapping[BoostingSettings, float]
 ) -> Iterator[Entrant]:
-    """The course that the search takes with these errors, up to the first stage of which one is unknown."""
+    """The course that the search takes with these errors. Where one is still unknown, the leader is taken to stay."""
     leader = start
     for number, stage in enumerate(stages, start=1):
         rivals = stage.rivals(leader)
         yield from (Entrant(number, stage.name, trial, rival) for trial, rival in enumerate(rivals, start=1))
-        if not all(rival in errors for rival in rivals):
-            return
-        leader = min(rivals, key=errors.__getitem__)
+        if all(rival in errors for rival in rivals):
+            leader = min(rivals, key=errors.__getitem__)
 
 
 def tune_stepwise(

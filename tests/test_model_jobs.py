@@ -209,6 +209,26 @@ def test_the_tuned_submission_is_one_file_from_the_winning_settings(spark, small
     assert (2 ** model.getMaxDepth(), model.getMinInstancesPerNode()) == (winner.leaves, winner.min_leaf_rows)
 
 
+def test_the_resumable_search_with_its_own_settings(spark, medium_dir, tmp_path):
+    log = as_pandas(boosting.resumable_search_job(spark, medium_dir, str(tmp_path)))
+    log = log.sort_values(["stage", "trial"], ignore_index=True)
+    assert log.run.tolist() == [1 + ((row.stage, row.trial) > (3, 1)) for row in log.itertuples()]
+    names = ["feature_fraction", "leaves", "row_fraction", "penalty", "min_leaf_rows"]
+    for stage, name in enumerate(names, start=1):
+        tried, leader = log[log.stage == stage], log.validation_rmse.where(log.stage < stage, math.inf).idxmin()
+        others = [other for other in names if other != name]
+        assert tried[name].nunique() >= 2 and (tried[others] == log.loc[leader, others]).all(axis=None)
+    winner = log.validation_rmse.idxmin()
+    assert log.reloaded_rmse.dropna().to_dict() == {winner: pytest.approx(log.validation_rmse[winner], rel=1e-9)}
+    fares = featured(medium_dir, "labelled WHERE tight AND timed").fare_amount
+    assert set(log.validation_rows) == {math.ceil(len(fares) / 5)}
+    assert log.split_trees.min() >= 20 and log.validation_rmse[winner] < 0.7 * fares.std()
+
+    entries = pd.concat(pd.read_json(entry, lines=True) for entry in tmp_path.glob("trial_log/*/searches/*/*.json"))
+    assert (entries.rounds_run == entries.best_round + 1000).all()
+    assert ((entries.rounds_derived == 0) == (entries.row_fraction < 1)).all()
+
+
 def test_the_tree_table_alone_reproduces_the_boosting(spark, small_dir, tmp_path):
     settings = replace(BOOSTING, feature_fraction=0.6)
     nodes = as_pandas(boosting.boosted_tree_table(spark, small_dir, str(tmp_path), settings))
