@@ -1,25 +1,29 @@
 """Count every short phrase of a corpus exactly, per language, and keep the frequent ones.
 
-A corpus has several times as many phrases as words, and most occur once. Tasks therefore count blocks of text on their
-own, and ship all phrases of a block that belong to one bucket as a single packed row. The number of buckets grows with
-the corpus, so that each has a bounded number of distinct phrases, and a phrase that fills a third of the corpus still
-sends only one count per block.
+A corpus has several times as many phrases as words, and most occur once, so they do not travel as rows. A task counts
+one block of text at a time and deals its phrases by hash into a fixed number of compressed parcels. If a bucket of
+parcels would be too large to add up, it is dealt again in the same way, as in an external distribution sort. One pass
+serves a gigabyte, two half a terabyte and three over 200 terabytes. Parcels stay large and tasks bounded at any size,
+and a phrase that fills a third of the corpus is added up along a tree.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from meterwise.llm.arrays import as_binary, bounds_of, flatten, hash_words, runs_of, text_slices, unflatten
+from meterwise.llm.arrays import as_binary, bounds_of, flatten, hash_words, portions, runs_of, text_slices, unflatten
 from meterwise.llm.tables import TEXT, whole_text
 from meterwise.runtime import ship_with_tasks, shuffle_partitions
 
@@ -40,16 +44,19 @@ _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SPLIT_BYTES = 3 << 20
 BLOCK_WORDS = 600_000
 
-# There is one bucket for each so many bytes of text, and a task adds up this many buckets.
+# Each pass cuts a bucket into this many, until there is one for each so many bytes of text.
+FAN_OUT = 512
 BUCKET_TEXT_BYTES = 2 << 20
-_BUCKETS_PER_TASK = 6
+_BUCKETS_PER_TASK = 64
 
 # Two odd multipliers, by which a phrase's hash follows from that of its beginning and of its last word.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
-_BLOCK_COUNT = np.dtype("<u4")
-_PARCELS = pa.schema({"bucket": pa.int64(), LANG: pa.string(), "phrases": pa.binary(), "counts": pa.binary()})
-_COUNTS = pa.schema({LANG: pa.string(), "phrase": pa.string(), "count": pa.int64()})
+_COUNT_TYPE = np.dtype("<i8")
+_PARCELS = pa.schema(dict.fromkeys(("bucket", "source", "phrases", "size"), pa.int64()) | {"packed": pa.binary()})
+
+# Inside tasks a phrase begins with its language in hexadecimal, which holds neither a space nor a line break.
+_COUNTS = pa.schema({"phrase": pa.binary(), "count": pa.int64()})
 
 
 class _Words(NamedTuple):
@@ -77,63 +84,85 @@ def _split(texts: pa.Array, langs: np.ndarray) -> _Words:
     return _Words(words.indices.to_numpy(), stretches, np.repeat(langs, per_text), words.dictionary)
 
 
-def _count_block(words: _Words, starts: np.ndarray, max_words: int) -> Iterator[pa.RecordBatch]:
+def _count_block(words: _Words, lang_names: pa.Array, starts: np.ndarray, max_words: int) -> Iterator[pa.RecordBatch]:
     """The distinct phrases that begin at the words ``starts``, one length after the other, from the empty phrase on."""
-    word_hashes = hash_words(words.vocabulary.to_pylist())
+    word_hashes = hash_words(words.vocabulary.to_numpy(False))
     langs, found, counts = np.unique(words.langs[starts], return_inverse=True, return_counts=True)
-    phrases, hashes = pa.repeat(pa.scalar(b"", pa.large_binary()), len(langs)), np.zeros(len(langs), np.uint64)
-    yield pa.record_batch({LANG: langs, "hash": hashes, "phrase": phrases, "count": counts})
+    phrases = as_binary(lang_names).take(langs)
+    hashes = hash_words(phrases.to_numpy(False))
+    yield pa.record_batch({"phrase": phrases, "count": counts, "hash": hashes})
     for length in range(max_words):
         lasts = starts + length
         goes_on = (lasts < len(words.ids)) & (words.stretches.take(lasts, mode="clip") == words.stretches[starts])
         keys = found[goes_on] * len(word_hashes) + words.ids[lasts[goes_on]]
         starts, (keys, found, counts) = starts[goes_on], np.unique(keys, return_inverse=True, return_counts=True)
         beginnings, endings = np.divmod(keys, len(word_hashes))
-        phrases = _joined(phrases.take(beginnings), b" " if length else b"", words.vocabulary.take(endings))
-        langs, hashes = langs[beginnings], (hashes[beginnings] * _MIXERS[0] ^ word_hashes[endings]) * _MIXERS[1]
-        yield pa.record_batch({LANG: langs, "hash": hashes, "phrase": phrases, "count": counts})
+        phrases = _joined(phrases.take(beginnings), b" ", words.vocabulary.take(endings))
+        hashes = (hashes[beginnings] * _MIXERS[0] ^ word_hashes[endings]) * _MIXERS[1]
+        yield pa.record_batch({"phrase": phrases, "count": counts, "hash": hashes})
 
 
-def _parcels(counted: pa.RecordBatch, lang_names: pa.Array, buckets: int) -> pa.RecordBatch:
-    """One row per bucket and language, with its phrases as lines and their counts packed."""
-    homes = ((counted["hash"].to_numpy() >> np.uint64(24)) % np.uint64(buckets)).astype(np.int64)
-    addresses = homes * len(lang_names) + counted[LANG].to_numpy()
+def _dealt(counted: pa.RecordBatch, bucket: int, source: int, fan_out: int) -> pa.RecordBatch:
+    """One parcel for each part of a bucket, by the phrases' ``hash``: their counts, then they themselves as lines."""
+    parts = ((counted["hash"].to_numpy() >> np.uint64(32)) % np.uint64(fan_out)).astype(np.int16)
     # A stable sort leaves phrases with the same beginning side by side, where they compress well.
-    order = np.argsort(addresses.astype(np.min_scalar_type(buckets * len(lang_names))), kind="stable")
-    bounds = np.flatnonzero(np.diff(addresses[order], prepend=-1, append=-1))
-    homes, langs = np.divmod(addresses[order[bounds[:-1]]], len(lang_names))
-    lines, line_bounds = flatten(_joined(counted["phrase"].take(order), b"\n"))
-    counts = counted["count"].to_numpy()[order].astype(_BLOCK_COUNT).view(np.uint8)
-    packed = unflatten(lines, line_bounds[bounds]), unflatten(counts, bounds * _BLOCK_COUNT.itemsize)
-    return pa.record_batch([homes, lang_names.take(langs), *packed], names=_PARCELS.names).cast(_PARCELS)
+    order = np.argsort(parts, kind="stable")
+    bounds = np.flatnonzero(np.diff(parts[order], prepend=-1, append=-1))
+    lines, line_bounds = flatten(_joined(as_binary(counted["phrase"]).take(order), b"\n"))
+    counts = counted["count"].to_numpy()[order].astype(_COUNT_TYPE).view(np.uint8)
+    plain = _joined(unflatten(counts, bounds * _COUNT_TYPE.itemsize), unflatten(lines, line_bounds[bounds]))
+    buckets = bucket * fan_out + parts[order[bounds[:-1]]].astype(np.int64)
+    packed = [pa.compress(parcel.as_buffer(), "zstd", asbytes=True) for parcel in plain]
+    sizes = np.diff(bounds), pc.binary_length(plain)
+    return pa.record_batch([buckets, np.full(len(buckets), source), *sizes, packed], _PARCELS)
 
 
 def _opened(parcels: pa.RecordBatch) -> pa.Table:
     """One row for each phrase of each parcel."""
-    (lines, _), (counts, bounds) = flatten(parcels["phrases"]), flatten(parcels["counts"])
+    halves = []
+    for parcel in parcels.to_pylist():
+        plain = pa.decompress(parcel["packed"], parcel["size"], "zstd")
+        middle = parcel["phrases"] * _COUNT_TYPE.itemsize
+        halves.append((np.frombuffer(plain[:middle], _COUNT_TYPE), np.frombuffer(plain[middle:], np.uint8)))
+    counts, lines = map(np.concatenate, zip(*halves, strict=True))
     is_break = lines == ord("\n")
     breaks = np.flatnonzero(is_break)
-    phrases = unflatten(lines[~is_break], np.append(0, breaks - np.arange(len(breaks))))
-    langs = parcels[LANG].take(np.repeat(np.arange(len(parcels)), np.diff(bounds) // _BLOCK_COUNT.itemsize))
-    return pa.table([langs, phrases, counts.view(_BLOCK_COUNT)], names=_COUNTS.names).cast(_COUNTS)
+    return pa.table([unflatten(lines[~is_break], np.append(0, breaks - np.arange(len(breaks)))), counts], _COUNTS)
 
 
 def _summed(tables: list[pa.Table]) -> pa.Table:
-    totals = pa.concat_tables(tables).group_by([LANG, "phrase"], use_threads=False).aggregate([("count", "sum")])
-    return totals.select([LANG, "phrase", "count_sum"]).rename_columns(_COUNTS.names)
+    totals = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+    return totals.select(["phrase", "count_sum"]).rename_columns(_COUNTS.names)
 
 
 def _add_up(parcels: Iterable[pa.RecordBatch]) -> pa.Table:
     """The total of each phrase. What has come in is folded whenever it outgrows the distinct phrases seen so far."""
     held = [_COUNTS.empty_table()]
     for batch in parcels:
-        for rows in text_slices(batch["phrases"]):
+        for rows in portions(bounds_of(batch["size"].to_numpy()), _SPLIT_BYTES):
             held.append(_opened(batch[rows]))
             if sum(map(len, held)) > 2 * len(held[0]) + BLOCK_WORDS:
                 held = [_summed(held)]
     return _summed(held)
 
 
+def _deal_again(parcels: DataFrame, lanes: int, tasks: int, fan_out: int) -> DataFrame:
+    """Cut each bucket into finer ones, working on it in several ``lanes`` at once.
+
+    A parcel's source decides its lane, so a task that is run again sends every lane the same totals.
+    """
+
+    def deal(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for counted in filter(len, _add_up(batches).combine_chunks().to_batches(BLOCK_WORDS)):
+            # Each pass has another number of lanes, and so another hash.
+            hashes = map(partial(xxhash.xxh3_64_intdigest, seed=lanes), counted["phrase"].to_numpy(False))
+            hashed = counted.append_column("hash", pa.array(np.fromiter(hashes, np.uint64)))
+            yield _dealt(hashed, *(part.as_py() for part in key), fan_out)
+
+    in_lanes = parcels.withColumn("source", F.col("source") % lanes).repartition(tasks, "bucket", "source")
+    return in_lanes.groupBy("bucket", "source").applyInArrow(deal, from_arrow_schema(_PARCELS))
+
+
 def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
     """Each ``lang`` and ``phrase`` of up to ``max_words`` with a ``count`` of at least ``min_count``.
 
@@ -144,9 +173,8 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
     whole, and a repeated row counts each time. Ids and other columns are ignored. No documents give no rows.
     """
     lang = F.make_valid_utf8(F.col(LANG).cast("string")) if LANG in docs.columns else F.lit(None)
-    texts = docs.select(F.coalesce(lang, F.lit(UNDETERMINED)).alias(LANG), whole_text().alias(TEXT))
-    text_bytes = texts.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0
-    buckets, block_words = max(math.ceil(text_bytes / BUCKET_TEXT_BYTES), shuffle_partitions(docs)), BLOCK_WORDS
+    texts = docs.select(F.hex(F.coalesce(lang, F.lit(UNDETERMINED))).alias(LANG), whole_text().alias(TEXT))
+    block_words, fan_out = BLOCK_WORDS, FAN_OUT
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[rows] for whole in batches for rows in text_slices(whole[TEXT], _SPLIT_BYTES)):
@@ -154,13 +182,20 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
             words = _split(batch[TEXT], langs.indices.to_numpy())
             for first in range(0, len(words.ids), block_words):
                 starts = np.arange(first, min(first + block_words, len(words.ids)))
-                for counted in filter(len, _count_block(words, starts, max_words)):
-                    yield _parcels(counted, langs.dictionary, buckets)
+                counted = pa.concat_batches(_count_block(words, langs.dictionary, starts, max_words))
+                yield _dealt(counted, 0, TaskContext.get().partitionId(), fan_out)
 
-    def keep_frequent(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(parcels)
+    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _add_up(batches)
         yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
 
-    tasks = max(math.ceil(buckets / _BUCKETS_PER_TASK), shuffle_partitions(docs))
-    dealt = texts.mapInArrow(count_partition, from_arrow_schema(_PARCELS)).repartition(tasks, "bucket")
-    return dealt.groupBy("bucket").applyInArrow(keep_frequent, from_arrow_schema(_COUNTS))
+    lanes = math.ceil((texts.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0) / BUCKET_TEXT_BYTES)
+    tasks = max(math.ceil(lanes / _BUCKETS_PER_TASK), shuffle_partitions(docs))
+    parcels = texts.mapInArrow(count_partition, from_arrow_schema(_PARCELS))
+    while (lanes := math.ceil(lanes / fan_out)) > 1:
+        parcels = _deal_again(parcels, lanes, tasks, fan_out)
+    buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
+    halves = F.split(F.col("phrase").cast("string"), " ", 2)
+    return buckets.applyInArrow(keep_frequent, from_arrow_schema(_COUNTS)).select(
+        F.unhex(halves[0]).cast("string").alias(LANG), F.coalesce(F.get(halves, 1), F.lit("")).alias("phrase"), "count"
+    )
