@@ -34,7 +34,7 @@ ship_with_tasks(__name__)
 SCORE_SCALE = 1_000_000
 
 # A task that ranks phrases takes the leaders of at most this many earlier ones.
-_RANKING_FAN_IN = 256
+_RANKING_FAN_IN = 4
 
 _STREAM = pa.schema({LANG: pa.string(), "phrase": pa.string(), "words": pa.int32(), "count": pa.int64()})
 _SWEPT = _STREAM.append(pa.field("parts", pa.list_(pa.int64()))).append(pa.field("extension", pa.int64()))
