@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterwise.llm.groups import join_salted, store_and_release
+from meterwise.llm.id_sets import only_listed
 from meterwise.llm.tables import DOC_ID, TEXT, named_texts, rows_with_ids
-from meterwise.runtime import shuffle_partitions, store
+from meterwise.runtime import release, shuffle_partitions, store
 
 _IDENTITY = ["digest", "n_bytes", "checksum"]
 
@@ -57,18 +58,20 @@ def merge_runs(entries: DataFrame, partitions: int, partners: int) -> DataFrame:
 
 
 def _verify(texts: DataFrame, judged: DataFrame) -> None:
-    """Compare each copy with the document that stays. Only the texts of documents that have copies are paired.
+    """Compare each copy with the document that stays. Only the texts of documents that have copies are moved.
 
     ``spelling``, a hash of the raw text, tells apart rows that share an id.
     """
     row = [DOC_ID, "spelling"]
-    copies = judged.where(F.col("group_size") > 1).select(*row, "checksum", "keep_id").distinct()
-    spelt = store_and_release(texts.withColumn("spelling", F.xxhash64(TEXT)).join(copies.hint("shuffle_hash"), row))
+    copies = judged.where(F.col("group_size") > 1).select(*row, "checksum", "keep_id")
+    copied = only_listed(texts, copies, DOC_ID).withColumn("spelling", F.xxhash64(TEXT))
+    spelt = store_and_release(copied.join(copies.distinct(), row))
     group, stays = ["keep_id", "checksum"], F.col(DOC_ID) == F.col("keep_id")
     staying = spelt.where(stays).groupBy(*group).agg(F.min(TEXT).alias("staying"))
     pairs = join_salted(spelt.where(~stays), staying, group, DOC_ID)
     differs = (F.col(TEXT) != F.col("staying")) & (fold_case(F.col(TEXT)) != fold_case(F.col("staying")))
     wrong = pairs.agg(F.min(F.when(differs, F.col(DOC_ID)))).first()[0]
+    release(spelt)
     if wrong is not None:
         raise DigestCollision(f"Document {wrong} has the digest of a different text")
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterwise.llm.id_sets import only_listed, without_listed
 from meterwise.operators.ranking import newest_rows
+from meterwise.runtime import store
 from meterwise.sources.tables import table_path
 
 DOC_ID = "doc_id"
@@ -60,10 +62,14 @@ def one_text_per_id(docs: DataFrame) -> DataFrame:
 def rows_with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """One whole row of ``docs`` for each ``doc_id`` in ``chosen``: of several, one with the greatest text.
 
-    The rows are shuffled once and stream past a hash table of their partition's ids. They are sorted only if ids
-    repeat, and each task then sends on one row of an id, however many it has.
+    Only the ids are shuffled, to find the exceptions: those that are not chosen, and those that several rows share.
+    A task sends on one row of such an id, however many it has. All other rows stay where they are.
     """
     rows = docs.select(F.col(DOC_ID).cast("long").alias(DOC_ID), F.struct("*").alias(ROW)).dropna(subset=DOC_ID)
-    if _has_repeated_ids(rows):
-        rows = newest_rows(rows, DOC_ID, f"{ROW}.{TEXT}")
-    return rows.join(chosen.select(DOC_ID).hint("shuffle_hash"), DOC_ID, "semi").select(f"{ROW}.*")
+    mentions = rows.select(DOC_ID, F.lit(False).alias("stays")).union(chosen.select(DOC_ID, F.lit(True)))
+    per_id = mentions.groupBy(DOC_ID).agg(F.max("stays").alias("stays"), F.count_if(~F.col("stays")).alias("rows"))
+    exceptions = store(per_id.where(~F.col("stays") | (F.col("rows") > 1)))
+    picked, repeated = without_listed(rows, exceptions, DOC_ID), exceptions.where("stays")
+    if not repeated.isEmpty():
+        picked = picked.union(newest_rows(only_listed(rows, repeated, DOC_ID), DOC_ID, f"{ROW}.{TEXT}"))
+    return picked.select(f"{ROW}.*")

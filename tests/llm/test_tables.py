@@ -1,6 +1,11 @@
 """Picking whole rows by their ids."""
 
+import pytest
+
+from meterwise.llm import id_sets
+from meterwise.llm.id_sets import only_listed, without_listed
 from meterwise.llm.tables import rows_with_ids
+from meterwise.operators.joins import BROADCAST_SETTING
 from meterwise.runtime import store
 from tests.llm.made_up import corpus, in_order
 from tests.support import physical_plan, table
@@ -10,10 +15,10 @@ def ids(spark, *numbers):
     return table(spark, zip(numbers), "doc_id long")
 
 
-def test_rows_with_distinct_ids_are_not_sorted(spark):
+def test_rows_with_distinct_ids_are_neither_sorted_nor_shuffled(spark):
     docs = store(corpus(spark, [(1, "a"), (2, None), (3, "c"), (None, "d"), (None, "e")]))
     picked = rows_with_ids(docs, ids(spark, 1, 1, 2, 9, None))
-    assert "Sort" not in physical_plan(picked)
+    assert "Sort" not in physical_plan(picked) and "hashpartitioning" not in physical_plan(picked)
     assert in_order(picked) == [(1, "a"), (2, None)]
 
 
@@ -22,3 +27,19 @@ def test_the_rows_of_a_hot_id_are_thinned_before_the_shuffle(spark):
     picked = rows_with_ids(docs, ids(spark, 1))
     assert "1, Partial" in physical_plan(picked)
     assert in_order(picked) == [(1, "text 299")]
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Too small for a list of 1,000 ids, but enough for a Bloom filter with 16 bits for each."""
+    spark.conf.set(BROADCAST_SETTING, "8000")
+    yield
+    spark.conf.unset(BROADCAST_SETTING)
+
+
+def test_a_list_too_large_to_broadcast_moves_few_other_rows_and_is_exact(spark, small_broadcasts):
+    rows = [(None, "nameless"), *((number, "text") for number in range(10_000))]
+    docs, listed = store(corpus(spark, rows)), ids(spark, None, 0, *range(0, 10_000, 10))
+    assert 1000 < id_sets._with_suspicion(docs, listed, "doc_id").where("_suspect").count() < 1200
+    assert in_order(only_listed(docs, listed, "doc_id")) == in_order(rows[1::10])
+    assert in_order(without_listed(docs, listed, "doc_id")) == in_order(set(rows) - set(rows[1::10]))
