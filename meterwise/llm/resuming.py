@@ -3,11 +3,26 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.sources.files import child, is_finished, list_names, mark_finished
+from meterwise.operators.fingerprints import digest, fingerprint
+from meterwise.sources.files import child, create_empty, is_finished, list_names, mark_finished
+
+_INPUT_MARK = "_input-"
+
+
+def reserve_for(spark: SparkSession, folder: str, inputs: Iterable[DataFrame]) -> None:
+    """Tie a work folder to tables that are read from files, or raise ``ValueError`` if it is tied to others.
+
+    A table is known by the name, size, time of change and row count of each file, so no text is read.
+    """
+    of_file = [f"_metadata.file_{part}" for part in ("name", "size", "modification_time")]
+    mark = _INPUT_MARK + digest(*(fingerprint(table.select(of_file)) for table in inputs))
+    if any(name.startswith(_INPUT_MARK) and name != mark for name in list_names(spark, folder)):
+        raise ValueError(f"{folder} holds work on other input; choose a new folder")
+    create_empty(spark, child(folder, mark))
 
 
 def store_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:

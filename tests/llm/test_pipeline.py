@@ -63,6 +63,10 @@ def test_a_stopped_run_resumes_at_the_stage_that_it_did_not_finish(spark, tmp_pa
         assert in_order(corpus_pipeline.run(spark, folder, work_dir).select("doc_id", "text")) == CLEAN[:5:2]
     assert calls == ["even", "low", "low"]
 
+    with_clashing_columns(corpus(spark, CLEAN[10:12])).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(ValueError, match="other input"):
+        corpus_pipeline.run(spark, folder, work_dir)
+
 
 def test_no_documents(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).collect() == []
