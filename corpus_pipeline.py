@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate twice, decontaminate and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return
-rows of the documents unchanged, with all their columns. Cheap filters come first, so that costlier ones see less.
+rows of the documents unchanged, with all their columns, whatever these are called. Cheap filters come first, so that
+costlier ones see less.
 
 Run it as ``spark-submit corpus_pipeline.py DATA_FOLDER NEW_OUTPUT_FOLDER [--work-dir FOLDER]``.
 """
@@ -18,7 +19,7 @@ from meterwise.llm.exact_dedup import drop_exact_duplicates
 from meterwise.llm.packing import pack_documents
 from meterwise.llm.quality import drop_low_quality, fit_quality_model
 from meterwise.llm.queries import list_pieces
-from meterwise.llm.resuming import store_once
+from meterwise.llm.resuming import reserve_for, store_once
 from meterwise.llm.simhash import drop_near_duplicates
 from meterwise.llm.tables import read_corpus_table
 from meterwise.runtime import fresh_folder
@@ -26,27 +27,47 @@ from meterwise.sources.files import child
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier, trained on these very documents, takes for junk. Null and blank texts go too."""
+    """Drop what a classifier, trained on these very documents, takes for junk. A score at the threshold stays.
+
+    Null and blank texts go, and long ones are rated on all their words. Repeated rows share their fate, and ids play no
+    part, so rows without one can stay. No documents give no rows.
+    """
     return drop_low_quality(docs, fit_quality_model(docs))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for the case of A-Z, keep one row with the largest id. Rows without an id go."""
+    """Of texts that are equal but for the case of A-Z, keep one row with the largest id.
+
+    Null and empty texts are equal, and long ones are compared whole. A repeated row stays at most once, and rows
+    without an id go. No documents give no rows.
+    """
     return drop_exact_duplicates(docs, keep_largest=True)
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group whose SimHashes link within three bits, keep one row with the least id. Rows without an id go."""
+    """Of each group whose SimHashes link within three bits, keep one row with the least id.
+
+    Null and empty texts have the fingerprint 0, and long ones are hashed whole. A repeated row stays at most once, and
+    rows without an id go. No documents give no rows.
+    """
     return drop_near_duplicates(docs)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each document that holds ten consecutive words of a benchmark item, or all of a shorter item."""
+    """Drop each document that holds ten consecutive words of a benchmark item, or all of a shorter item.
+
+    Null and empty texts quote nothing and stay, and long ones are read to their end. Every row is judged on its own,
+    also a repeated one or one without an id. No documents give no rows, and an empty benchmark drops none.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece, with its token ``ids`` and its place in a sequence of at most 2,048 tokens."""
+    """One row per piece, with its token ``ids`` and its place in a sequence of at most 2,048 tokens.
+
+    A null or empty text is the end token alone, and a long one fills as many sequences as it needs. Every row is
+    packed, also a repeated one or one without an id. No documents give no rows.
+    """
     return list_pieces(pack_documents(docs))
 
 
@@ -63,9 +84,10 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back for the next.
 
     The results go to ``work_dir``, by default a new folder in shared scratch space. A later run with the same
-    ``work_dir`` skips the stages that are finished there, so use a new one for new documents.
+    ``work_dir`` skips the stages that are finished there, and is refused if the input files have changed.
     """
     docs, work_dir = read_corpus_table(spark, sf_dir, "documents"), work_dir or fresh_folder(spark, "pipeline")
+    reserve_for(spark, work_dir, [docs, read_corpus_table(spark, sf_dir, "benchmark")])
     for name, stage in STAGES:
         docs = store_once(spark, child(work_dir, name), partial(stage, spark, docs, sf_dir))
     return docs
