@@ -50,8 +50,12 @@ ship_with_tasks(__name__)
 
 CROWD = 16_384
 
-# Most segments that a task gets are copies, so it takes several crowds' worth into one collection.
-_CROWDS_PER_COLLECTION = 4
+# A collection takes one file for each column, whatever its size, so it is made as large as memory allows. Sorting it
+# takes about thirty times its bytes.
+COLLECTION_BYTES = 8 << 20
+
+# Most segments that a task gets are copies, so it looks at several crowds' worth at a time.
+_CROWDS_AT_ONCE = 4
 # Hashing is fastest on pieces that fit the processor's cache.
 _HASHED_AT_ONCE = 1 << 15
 # Cutting out overlapping strings multiplies the bytes: about fourfold for segments, and far more for single windows.
@@ -206,15 +210,23 @@ def _may_overlap(segments: pa.RecordBatch, window: int) -> np.ndarray:
     return accompanied | [text.find(core) != text.rfind(core) for text, core in cores]
 
 
-def _first_by_suffix_order(gathered: DataFrame, window: int, collection_rows: int, scratch: str) -> DataFrame:
+def _first_by_suffix_order(
+    gathered: DataFrame, window: int, crowd: int, collection_bytes: int, scratch: str
+) -> DataFrame:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for collection in map(_earliest_copies, whole_groups(batches, "anchor", collection_rows)):
-            contested = _may_overlap(collection, window)
-            if contested.any():
-                yield _first_windows(collection.filter(contested), window, scratch)
-            alone = collection.filter(~contested)
+        collection: list[pa.RecordBatch] = []
+        for segments in map(_earliest_copies, whole_groups(batches, "anchor", _CROWDS_AT_ONCE * crowd)):
+            may_overlap = _may_overlap(segments, window)
+            contested, alone = segments.filter(may_overlap), segments.filter(~may_overlap)
             windows = np.diff(flatten(alone["segment"])[1]) - window + 1
             yield pa.record_batch([alone[DOC_ID], alone["start"], windows], _RUNS)
+            if collection and sum(part["segment"].nbytes for part in [*collection, contested]) > collection_bytes:
+                yield _first_windows(pa.concat_batches(collection), window, scratch)
+                collection.clear()
+            if len(contested):
+                collection.append(contested)
+        if collection:
+            yield _first_windows(pa.concat_batches(collection), window, scratch)
 
     return gathered.mapInArrow(sort, from_arrow_schema(_RUNS))
 
@@ -235,13 +247,20 @@ def _without_repeats(text: bytes, shared: pa.ListScalar, first: pa.ListScalar, w
     return [(start, stop - start) for start, stop in zip(starts, stops, strict=True)], kept
 
 
-def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = CROWD, scratch: str | None = None) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame,
+    window: int = 100,
+    crowd: int = CROWD,
+    scratch: str | None = None,
+    collection_bytes: int = COLLECTION_BYTES,
+) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the ``removed`` spans as byte ``start`` and ``length``, and ``kept``.
 
     A byte is removed if it lies in a string of ``window`` bytes that also starts earlier: in a document with a
     smaller id, or further up in the same one. Strings are judged on the input and never cross documents. ``kept``
     is binary, since a cut can fall inside a character. ``crowd`` bounds the segments of one anchor that a task sorts
-    together. It does so in files under ``scratch``, by default in the shared folder, and removes them again.
+    together, and ``collection_bytes`` those of many anchors. It does so in files under ``scratch``, by default in the
+    shared folder, and removes them again.
 
     Null texts are empty, texts shorter than a window stay whole, and long ones need no special care. Rows with a
     null id are left out, and of rows that share an id the one with the greatest text stands for all. Other columns
@@ -253,7 +272,7 @@ def remove_repeats(docs: DataFrame, window: int = 100, crowd: int = CROWD, scrat
     # Both joins below read one and the same shuffle of the texts.
     texts = texts.repartition(DOC_ID)
     gathered = _gather(texts.join(shared, DOC_ID), window)
-    first = _listed(_first_by_suffix_order(gathered, window, _CROWDS_PER_COLLECTION * crowd, scratch), "first")
+    first = _listed(_first_by_suffix_order(gathered, window, crowd, collection_bytes, scratch), "first")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

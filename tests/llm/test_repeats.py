@@ -7,6 +7,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from meterwise.llm import repeats
 from meterwise.llm.bwt import sort_suffixes
 from meterwise.llm.queries import repeated_passages
 from meterwise.llm.repeats import remove_repeats
@@ -65,6 +66,23 @@ def test_overlapping_passages_and_crowded_anchors(spark, tmp_path, many_partitio
     assert os.listdir(tmp_path) == ["not ours"]
 
 
+def test_the_memory_budget_decides_how_many_collections_go_through_files(spark, monkeypatch):
+    source, collections = prose(3000, 2), spark.sparkContext.accumulator(0)
+    rows = [(at, source[37 * at : 37 * at + 200]) for at in range(400)]
+    monkeypatch.setattr(repeats, "private_folder", lambda parent: collections.add(1) or private_folder(parent))
+    counts = []
+    for budget in (1 << 20, 1):
+        collections.value = 0
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10")
+        try:
+            found = outcome(remove_repeats(corpus(spark, rows), 20, crowd=12, collection_bytes=budget))
+        finally:
+            spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+        assert found == brute_force.without_repeats(rows, 20)
+        counts.append(collections.value)
+    assert 0 < counts[0] <= 8 < counts[1]
+
+
 def test_odd_rows(odd_docs):
     assert outcome(remove_repeats(odd_docs)) == brute_force.without_repeats(odd_rows(), 100)
 
