@@ -11,8 +11,9 @@ from threading import Event, Thread
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
-from meterwise.ml.boosting import BoostingSettings, growing_fits
+from meterwise.ml.boosting import BoostingSettings, early_rmse, growing_fits
 from meterwise.ml.trial_log import Trial, TrialLog
+from meterwise.runtime import concurrently
 
 logger = logging.getLogger(__name__)
 
@@ -35,12 +36,19 @@ class TrialRunner:
         self.errors = {settings: trial.validation_rmse for settings, trial in self.trials.items()}
 
     def _fit(self, settings: BoostingSettings, tag: str, called_off: Event) -> None:
-        try:
-            self._log.spark.sparkContext.addJobTag(tag)
+        def in_full() -> None:
             for fit in growing_fits(self._train, self._validation, settings):
                 self._news.put((tag, self._log.keep(fit) if fit.is_finished else fit.best_rmse))
                 if called_off.is_set():
                     return
+
+        def foretaste() -> None:
+            if (rmse := early_rmse(self._train, self._validation, settings)) is not None:
+                self._news.put((tag, rmse))
+
+        try:
+            self._log.spark.sparkContext.addJobTag(tag)
+            concurrently(self._log.spark, lambda part: part(), [in_full, foretaste])
         except Exception as failure:
             self._news.put((tag, failure))
 
@@ -76,7 +84,7 @@ class TrialRunner:
         if isinstance(news, Exception):
             raise news
         if isinstance(news, Trial):
-            del self._running[news.settings]
+            self._running.pop(news.settings)[0].join()
             self.trials[news.settings] = news
         self.errors[by_tag[tag]] = news.validation_rmse if isinstance(news, Trial) else news
 

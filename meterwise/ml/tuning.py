@@ -1,9 +1,9 @@
 """Stepwise tuning of boosted trees: one setting at a time, each starting from the best so far.
 
 A trial spends nearly all its rounds on confirming that its best one lies behind it. So the search does not wait for
-that. It takes each trial's best error so far, goes on with the leader, and fits the later stages ahead. Should another
-trial overtake the leader, the fits that were built on it are called off and the right ones started. A stage counts
-only once all its trials have ended, so the outcome is that of running them one after the other.
+that. It fits the later stages ahead, as if the leader were to stay, and watches each trial's best error so far. Should
+another trial overtake the leader, the fits that were built on it are called off and the right ones started. A stage
+counts only once all its trials have ended, so the outcome is that of running them one after the other.
 """
 
 from __future__ import annotations
