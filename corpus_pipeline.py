@@ -22,7 +22,7 @@ from meterwise.llm.queries import list_pieces
 from meterwise.llm.resuming import reserve_for, store_once
 from meterwise.llm.simhash import drop_near_duplicates
 from meterwise.llm.tables import read_corpus_table
-from meterwise.runtime import fresh_folder
+from meterwise.runtime import freeing_scratch, fresh_folder
 from meterwise.sources.files import child
 
 
@@ -100,7 +100,8 @@ def main() -> None:
     parser.add_argument("--work-dir", help="where each stage's result is kept; give it again to resume after a stop")
     folders = parser.parse_args()
     spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
-    run(spark, folders.input, folders.work_dir).write.parquet(folders.output)
+    with freeing_scratch():
+        run(spark, folders.input, folders.work_dir).write.parquet(folders.output)
 
 
 if __name__ == "__main__":

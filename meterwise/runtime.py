@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import sys
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 from weakref import WeakKeyDictionary
 
@@ -26,6 +27,9 @@ Result = TypeVar("Result")
 # The folder behind each table that ``store`` has returned.
 _stored: WeakKeyDictionary[DataFrame, WorkFolder] = WeakKeyDictionary()
 
+# What each open ``freeing_scratch`` block has to remove.
+_cleanups: list[ExitStack] = []
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -44,11 +48,27 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> WorkFolder:
     """A folder in shared scratch space that no other run uses. A ``with`` block removes it again."""
-    return WorkFolder(spark, child(shared_folder(spark), "meterwise"), label)
+    folder = WorkFolder(spark, child(shared_folder(spark), "meterwise"), label)
+    if _cleanups:
+        _cleanups[-1].callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def freeing_scratch() -> Iterator[None]:
+    """Afterwards remove the scratch folders and stored tables that this process, in any thread, makes meanwhile.
+
+    It is for a program that runs one job at a time and writes its outputs inside the block.
+    """
+    _cleanups.append(ExitStack())
+    try:
+        yield
+    finally:
+        _cleanups.pop().close()
 
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
-    """The path of a ``scratch_folder`` that is to stay."""
+    """The path of a ``scratch_folder`` that outlasts the step which asks for it."""
     return scratch_folder(spark, label).path
 
 
