@@ -84,11 +84,11 @@ def join_files(spark: SparkSession, sources: Sequence[str], target: str) -> None
     hadoop = spark._jvm.org.apache.hadoop
     store, location = _locate(spark, target)
     parts = [part for part in map(hadoop.fs.Path, sources) if store.getFileStatus(part).getLen()]
-    if len(parts) > 1 and store.hasPathCapability(location, hadoop.fs.CommonPathCapabilities.FS_CONCAT):
-        later = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts) - 1)
-        later[:] = parts[1:]
-        store.concat(parts[0], later)
-        move_file(spark, parts[0].toString(), target)
+    if parts and store.hasPathCapability(location, hadoop.fs.CommonPathCapabilities.FS_CONCAT):
+        in_order = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
+        in_order[:] = parts
+        store.create(location, False).close()
+        store.concat(location, in_order)
         return
     with closing(store.create(location, False)) as joined:
         for part in parts:
