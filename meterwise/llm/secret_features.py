@@ -28,10 +28,10 @@ _LONG_TOKEN = re.compile(r"(?<![\w+/-])[\w+/-]{20,}(?:\.[\w+/-]+)*={0,2}", re.AS
 _EARLIER_PARTS = re.compile(r"(?<![\w+/-])(?:[\w+/-]+\.)+\Z", re.ASCII)
 _ASSIGNED = re.compile(
     r"""[=:] (?=
-        //[^\s:@/]*: ([^\s@/]+) @                           # the password of a URL
+        //[^\s:@/]*: ([^\s@/]+) @                              # the password of a URL
         | [=>]{0,2} [ \t]* (?:
             " ((?:[^"\\\n]|\\.)+) " | ' ((?:[^'\\\n]|\\.)+) '  # a quoted value, up to its closing quote
-            | ["']? ([^\s"',;=:>][^\s"',;=:]*)              # a bare value, or one whose quote never closes
+            | ["']? ([^\s"',;=:>][^\s"',;=:]*)                 # a bare value, or one whose quote never closes
         ))""",
     re.VERBOSE,
 )
