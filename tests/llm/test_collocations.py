@@ -45,7 +45,7 @@ def plain_collocations(rows, max_words: int, min_count: int):
 
 @pytest.fixture
 def tiny_pieces_of_work(spark, many_partitions, monkeypatch):
-    """Makes a small corpus need several blocks for a text, several passes, and several ranges and batches for a word."""
+    """Makes a small corpus need several passes, blocks for a text, and ranges and batches for a word."""
     monkeypatch.setattr(phrase_counts, "BLOCK_WORDS", 7000)
     monkeypatch.setattr(phrase_counts, "BUCKET_TEXT_BYTES", 10_000)
     monkeypatch.setattr(phrase_counts, "FAN_OUT", 4)
