@@ -5,13 +5,16 @@ one block of text at a time and deals its phrases by hash into a fixed number of
 parcels would be too large to add up, it is dealt again in the same way, as in an external distribution sort. One pass
 serves a gigabyte, two half a terabyte and three over 200 terabytes. Parcels stay large and tasks bounded at any size,
 and a phrase that fills a third of the corpus is added up along a tree.
+
+Each pass would leave all counts on the executors' disks once more. So if there are several, the first goes to shared
+storage and the others take its buckets in waves. Only one wave's shuffle files exist at a time, or can be lost.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -24,8 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterwise.llm.arrays import as_binary, bounds_of, flatten, hash_words, portions, runs_of, text_slices, unflatten
+from meterwise.llm.groups import store_and_release
 from meterwise.llm.tables import TEXT, whole_text
-from meterwise.runtime import ship_with_tasks, shuffle_partitions
+from meterwise.runtime import release, ship_with_tasks, shuffle_partitions, store
 
 ship_with_tasks(__name__)
 
@@ -49,6 +53,9 @@ FAN_OUT = 512
 BUCKET_TEXT_BYTES = 2 << 20
 _BUCKETS_PER_TASK = 64
 
+# Passes after the first take the buckets in this many shares.
+WAVES = 8
+
 # Two odd multipliers, by which a phrase's hash follows from that of its beginning and of its last word.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -163,6 +170,31 @@ def _deal_again(parcels: DataFrame, lanes: int, tasks: int, fan_out: int) -> Dat
     return in_lanes.groupBy("bucket", "source").applyInArrow(deal, from_arrow_schema(_PARCELS))
 
 
+def _frequent(parcels: DataFrame, buckets: int, tasks: int, fan_out: int, min_count: int) -> DataFrame:
+    """Deal parcels on until the corpus would fill so many ``buckets``, add each up and keep its frequent phrases."""
+
+    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = _add_up(batches)
+        yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
+
+    lanes = buckets
+    while (lanes := math.ceil(lanes / fan_out)) > 1:
+        parcels = _deal_again(parcels, lanes, tasks, fan_out)
+    by_bucket = parcels.repartition(tasks, "bucket").groupBy("bucket")
+    halves = F.split(F.col("phrase").cast("string"), " ", 2)
+    return by_bucket.applyInArrow(keep_frequent, from_arrow_schema(_COUNTS)).select(
+        F.unhex(halves[0]).cast("string").alias(LANG), F.coalesce(F.get(halves, 1), F.lit("")).alias("phrase"), "count"
+    )
+
+
+def _in_waves(parcels: DataFrame, waves: int, finish: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the parcels and ``finish`` one share of their buckets after the other, freeing its shuffle files."""
+    stored = store(parcels.withColumn("wave", F.col("bucket") % waves), partition_by="wave", compression="none")
+    finished = [store_and_release(finish(stored.where(F.col("wave") == wave).drop("wave"))) for wave in range(waves)]
+    release(stored)
+    return reduce(DataFrame.unionByName, finished)
+
+
 def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> DataFrame:
     """Each ``lang`` and ``phrase`` of up to ``max_words`` with a ``count`` of at least ``min_count``.
 
@@ -185,17 +217,9 @@ def count_phrases(docs: DataFrame, max_words: int = 3, min_count: int = 10) -> D
                 counted = pa.concat_batches(_count_block(words, langs.dictionary, starts, max_words))
                 yield _dealt(counted, 0, TaskContext.get().partitionId(), fan_out)
 
-    def keep_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = _add_up(batches)
-        yield from totals.filter(pc.greater_equal(totals["count"], min_count)).to_batches()
-
-    lanes = math.ceil((texts.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0) / BUCKET_TEXT_BYTES)
-    tasks = max(math.ceil(lanes / _BUCKETS_PER_TASK), shuffle_partitions(docs))
+    buckets = math.ceil((texts.agg(F.sum(F.octet_length(TEXT))).first()[0] or 0) / BUCKET_TEXT_BYTES)
     parcels = texts.mapInArrow(count_partition, from_arrow_schema(_PARCELS))
-    while (lanes := math.ceil(lanes / fan_out)) > 1:
-        parcels = _deal_again(parcels, lanes, tasks, fan_out)
-    buckets = parcels.repartition(tasks, "bucket").groupBy("bucket")
-    halves = F.split(F.col("phrase").cast("string"), " ", 2)
-    return buckets.applyInArrow(keep_frequent, from_arrow_schema(_COUNTS)).select(
-        F.unhex(halves[0]).cast("string").alias(LANG), F.coalesce(F.get(halves, 1), F.lit("")).alias("phrase"), "count"
-    )
+    waves = 1 if buckets <= fan_out else min(WAVES, fan_out)
+    tasks = max(math.ceil(buckets / waves / _BUCKETS_PER_TASK), shuffle_partitions(docs))
+    frequent = partial(_frequent, buckets=buckets, tasks=tasks, fan_out=fan_out, min_count=min_count)
+    return frequent(parcels) if waves == 1 else _in_waves(parcels, waves, frequent)
