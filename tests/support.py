@@ -14,7 +14,7 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-from meterwise.runtime import small_table
+from meterwise.runtime import shared_folder, small_table
 from meterwise.sources.schemas import TABLES, TRIPS, as_ddl
 from meterwise.sql_checks import with_featured_trips
 
@@ -106,5 +106,14 @@ def losing_work(spark: SparkSession) -> Iterator[set[int]]:
         striking.result()
 
 
+def scratch_files(spark: SparkSession) -> dict[Path, int]:
+    """The size of each file in the shared folder of a local session."""
+    return {file: file.stat().st_size for file in Path(shared_folder(spark)).rglob("*") if file.is_file()}
+
+
+def scratch_bytes_since(spark: SparkSession, earlier: dict[Path, int]) -> int:
+    return sum(size for file, size in scratch_files(spark).items() if file not in earlier)
+
+
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
