@@ -16,7 +16,7 @@ from meterwise.ml.training import training_matrix
 from meterwise.ml.trees import error_removed, tree_nodes
 from meterwise.operators.features import BASE_FEATURES, with_features
 from tests.made_up import random_trips
-from tests.support import by_key, table, trip_table
+from tests.support import by_key, leaving_no_shuffle_files, table, trip_table
 
 
 def matrix_of(spark, trips):
@@ -57,6 +57,12 @@ def test_the_matrix_does_not_depend_on_how_the_input_is_stored(spark, train):
     assert matrix_of(spark, random_trips(600)[::-1]).collect() == train.collect()
 
 
+def test_the_matrix_leaves_no_shuffled_copy_of_the_trips(spark):
+    with leaving_no_shuffle_files(spark):
+        matrix = matrix_of(spark, random_trips(50))
+    assert matrix.count() == 50
+
+
 def test_a_forest_is_the_mean_of_all_its_different_trees(train, held_out):
     forest = fit_forest(train, ForestSettings(trees=7, depth=5))
     row = forest.transform(held_out).first()
