@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterwise.functions.numeric import evenly_spaced
-from meterwise.ml.training import LABEL, PREDICTION, assembler
+from meterwise.ml.training import LABEL, PREDICTION, assembler, fits_at_once
 from meterwise.ml.trees import error_removed
 from meterwise.operators.moments import varies
 from meterwise.operators.profile import column_moments
@@ -58,7 +58,7 @@ def out_of_fold_predictions(matrix: DataFrame, folds: int, fit: Callable[[DataFr
         held_out = F.col("fold") == fold
         return fit(matrix.where(~held_out)).transform(matrix.where(held_out))
 
-    return reduce(DataFrame.unionByName, concurrently(matrix.sparkSession, predict, range(folds)))
+    return reduce(DataFrame.unionByName, concurrently(matrix.sparkSession, predict, range(folds), fits_at_once(matrix)))
 
 
 def prediction_grid(

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterwise.runtime import concurrently, freeing_shuffles, materialize
+from meterwise.runtime import CONCURRENT_ACTIONS, concurrently, freeing_shuffles, materialize
 from meterwise.sources.schemas import FARE, KEY
 
 FEATURES = "features"
@@ -23,6 +23,9 @@ PARTITION_ROWS = 500_000
 SMALL_PARTITION_ROWS = 50_000
 SMALL_TABLE_PARTITIONS = 8
 
+# Fits run side by side only while they hold, in all, no more than so many rows for each core.
+CACHED_ROWS_PER_CORE = 1_000_000
+
 
 def partition_count(rows: int) -> int:
     """Depends on the row count alone, so that a seed gives the same model on any cluster."""
@@ -55,6 +58,16 @@ def require_rows(train: DataFrame) -> None:
         raise ValueError("No trips are left to train on")
 
 
+def fits_at_once(train: DataFrame) -> int:
+    """How many fits to these rows should run side by side.
+
+    That fills idle cores on a small table. But each fit caches its own copy of the rows, and on a large table, where
+    one fit keeps all cores busy, the copies would only push each other out of memory.
+    """
+    room = CACHED_ROWS_PER_CORE * train.sparkSession.sparkContext.defaultParallelism
+    return min(max(room // max(train.count(), 1), 1), CONCURRENT_ACTIONS)
+
+
 def fit_all(train: DataFrame, learners: Mapping[str, Callable[[DataFrame], Model]]) -> dict[str, Model]:
     """Fit several named learners to the same rows side by side."""
     models = concurrently(train.sparkSession, lambda fit: fit(train), learners.values())
