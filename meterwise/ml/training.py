@@ -69,6 +69,6 @@ def fits_at_once(train: DataFrame) -> int:
 
 
 def fit_all(train: DataFrame, learners: Mapping[str, Callable[[DataFrame], Model]]) -> dict[str, Model]:
-    """Fit several named learners to the same rows side by side."""
-    models = concurrently(train.sparkSession, lambda fit: fit(train), learners.values())
+    """Fit several named learners to the same rows, side by side as far as the table's size allows."""
+    models = concurrently(train.sparkSession, lambda fit: fit(train), learners.values(), fits_at_once(train))
     return dict(zip(learners, models, strict=True))
