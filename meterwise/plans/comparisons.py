@@ -13,7 +13,7 @@ from meterwise.ml.encoders import CyclicalEncoder
 from meterwise.ml.evaluation import importance_table, regression_metrics
 from meterwise.ml.forest import DEFAULT_FOREST, SIX_FEATURE_FOREST, ForestSettings, fit_forest
 from meterwise.ml.network import deep_network
-from meterwise.ml.training import FEATURES, PREDICTION, fit_all, training_matrix
+from meterwise.ml.training import FEATURES, PREDICTION, fit_all, fits_at_once, training_matrix
 from meterwise.operators.cleaning import TIGHT, WIDE
 from meterwise.operators.features import AIRPORT_FEATURES, BASE_FEATURES, DISTANCE
 from meterwise.operators.joins import stack
@@ -86,7 +86,7 @@ def feature_set_comparison(
         model = fit_boosted(sliced.where(in_split("train")), settings)
         return importance_table(spark, model, features), model.transform(sliced.where(in_split("test"))).drop("split")
 
-    results = zip(*concurrently(spark, try_set, feature_sets.values()), strict=True)
+    results = zip(*concurrently(spark, try_set, feature_sets.values(), fits_at_once(matrix)), strict=True)
     importances, scored = (stack(dict(zip(feature_sets, tables, strict=True)), "feature_set") for tables in results)
     outputs.csv("importances", importances)
     return report_predictions(scored, outputs, by="feature_set")
