@@ -134,3 +134,12 @@ def leaving_no_shuffle_files(spark: SparkSession) -> Iterator[None]:
 
 def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
+
+
+def count_as_large(monkeypatch, *learners: type) -> None:
+    """From here on any table is binned, into several blocks and tasks, and these Spark ML learners cannot be used."""
+    sizes = {"BINNED_FROM_ROWS": 0, "BLOCK_ROWS": 300, "TASK_ROWS": (500, 10**6), "CHANGES_BETWEEN_SAVES": 3}
+    for name, size in sizes.items():
+        monkeypatch.setattr(f"meterwise.ml.binned.{name}", size)
+    for learner in learners:
+        monkeypatch.setattr(learner, "fit", None)
