@@ -38,7 +38,7 @@ def predictions(model, rows) -> dict:
 def assert_like_spark_on_all_rows(train, monkeypatch, depth: int) -> None:
     # Among fares in steps of a half, different splits can gain exactly as much, and then rounding picks one.
     train = train.withColumn("fare_amount", F.col("fare_amount") + F.xxhash64("trip_key") / 2.0**66)
-    for module in (binned,):
+    for module in (binned, forests):
         monkeypatch.setattr(module, "draw_counts", lambda seed, rows, fraction: np.ones(rows, np.uint8))
     settings = ForestSettings(trees=1, depth=depth, min_leaf_rows=4)
     forest = fit_forest(train, settings)
@@ -79,3 +79,20 @@ def test_the_forest_does_not_depend_on_tasks_or_passes(spark, train, monkeypatch
     with leaving_no_shuffle_files(spark), freeing_shuffles(spark):
         forest = fit_forest(train, settings)
     assert predictions(forest, train) == pytest.approx(expected, rel=1e-9)
+
+
+def test_a_deep_tree_with_grafted_branches_is_that_of_spark_ml(train, monkeypatch):
+    monkeypatch.setattr(forests, "BRANCH_ROWS", 400)
+    assert_like_spark_on_all_rows(train, monkeypatch, depth=12)
+
+
+def test_the_shards_of_a_deep_forest_share_their_importances(spark, train, monkeypatch):
+    monkeypatch.setattr(forests, "BRANCH_ROWS", 800)
+    forest = fit_forest(train, ForestSettings(trees=2, depth=18, min_leaf_rows=4, shard_nodes=1))
+    shards = [RandomForestRegressionModel.load(forest.shard_path(number)) for number in range(2)]
+    shares = np.mean([shard.featureImportances.toArray() for shard in shards], axis=0)
+    assert forest.featureImportances.toArray() == pytest.approx(shares)
+    nodes = tree_nodes(spark, forest.shard_path(0)).toPandas().set_index("id")
+    splits = nodes.dropna()
+    assert nodes.rows.min() == 4
+    assert (nodes.rows[splits.left].to_numpy() + nodes.rows[splits.right].to_numpy() == splits.rows).all()
