@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from meterwise.ml import tree_kernels
 from meterwise.ml.training import FEATURES, LABEL
-from meterwise.ml.tree_kernels import Block, Growth, Routes, add_rows, draw_counts, reached
+from meterwise.ml.tree_kernels import Block, Growth, Routes, add_rows, draw_counts, keep_freed_memory, reached
 from meterwise.runtime import scratch_folder, ship_with_tasks
 from meterwise.sources.files import child
 
@@ -160,13 +160,15 @@ class BinnedRows:
     def histograms(self, growths: Sequence[Growth], fraction: float | None) -> list[np.ndarray]:
         """What each tree wants, out of its own ``draw_counts`` of the rows. The trees share one pass."""
         starts, asked = self.starts, [(growth.seed, growth.tree, growth.wanted) for growth in growths]
-        ends = np.cumsum([len(growth.wanted) for growth in growths])
+        ends, has_changed = np.cumsum([len(growth.wanted) for growth in growths]), self._changes not in self._moments
 
         def tally(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
+            keep_freed_memory()
             sums = np.zeros((ends[-1] + 1, starts[-1]), complex)
             parts, routes = np.split(sums, ends[:-1]), Routes([tree for _, tree, _ in asked])
             for block in blocks:
-                sums[-1, 0] += complex(block[2].sum(), np.square(block[2]).sum())
+                if has_changed:
+                    sums[-1, 0] += complex(block[2].sum(), np.square(block[2]).sum())
                 for part, (seed, tree, nodes), leaves in zip(parts, asked, routes.leaves(block[1]), strict=True):
                     counts = draw_counts([*seed, *block[0]], len(leaves), fraction)
                     add_rows(part, starts, tree, nodes, block, counts, leaves)
@@ -179,8 +181,8 @@ class BinnedRows:
             by_tree.cleanShuffleDependencies()
         else:
             total = self._sum(parts)
-        self._moments[self._changes], total = total[-1, 0] / self.count, total[:-1]
-        return np.split(total - 1j * self._offset * total.real, ends[:-1])
+        self._moments.setdefault(self._changes, total[-1, 0] / self.count)
+        return np.split(total[:-1] - 1j * self._offset * total[:-1].real, ends[:-1])
 
     def grow(self, growths: Sequence[Growth], fraction: float | None) -> None:
         """Grow the trees to their end, in one pass for each level."""
@@ -194,6 +196,7 @@ class BinnedRows:
         splits = [(tree, values) for tree, values in steps if len(tree) > 1]
 
         def lowered(block: Block) -> Block:
+            keep_freed_memory()
             key, bins, targets = block
             return key, bins, targets - sum((values.take(reached(tree, bins)) for tree, values in splits), offset)
 

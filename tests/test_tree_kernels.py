@@ -1,16 +1,18 @@
 """The arithmetic of trees on a block of made-up bin numbers, against row-by-row loops."""
 
 import math
+import multiprocessing
+import resource
 
 import numpy as np
 import pytest
 
-from meterwise.ml.tree_kernels import Growth, Routes, add_rows, draw_counts, reached
+from meterwise.ml.tree_kernels import Growth, Routes, add_rows, draw_counts, keep_freed_memory, reached
 
 
 def random_block(rows: int, bins: int) -> tuple:
     draw = np.random.default_rng(1)
-    return (0, 1), draw.integers(bins, size=(4, rows)).astype(np.min_scalar_type(bins - 1)), draw.random(rows)
+    return (0, 1), draw.integers(bins, size=(4, rows), dtype=np.min_scalar_type(bins - 1)), draw.random(rows)
 
 
 def grown(block: tuple, bins: int, depth: int) -> np.ndarray:
@@ -46,3 +48,18 @@ def test_rare_counts_of_the_bootstrap_are_not_cut_off():
     steps = np.cumsum([1 / math.e / math.factorial(k) for k in range(12)])
     counts = draw_counts([1, 2], len(lots), None)
     assert (counts == sum(lots >= int(step * 2**32) for step in steps)).all() and counts.max() >= 8
+
+
+def pages_fetched_for_later_trees() -> int:
+    keep_freed_memory()
+    block = random_block(65_536, 8)
+    grown(block, 8, depth=8)
+    before = resource.getrusage(resource.RUSAGE_SELF).ru_minflt
+    for _ in range(20):
+        grown(block, 8, depth=8)
+    return resource.getrusage(resource.RUSAGE_SELF).ru_minflt - before
+
+
+def test_a_fresh_worker_reuses_the_memory_of_its_working_arrays():
+    with multiprocessing.get_context("spawn").Pool(1) as worker:
+        assert worker.apply(pages_fetched_for_later_trees) < 1000
