@@ -5,12 +5,14 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Collection
+from functools import partial
 from queue import SimpleQueue
 from threading import Event, Thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from meterwise.ml.binned import SharedBins, is_large
 from meterwise.ml.boosting import BoostingSettings, early_rmse, growing_fits
 from meterwise.ml.trial_log import Trial, TrialLog
 from meterwise.runtime import concurrently
@@ -30,6 +32,8 @@ class TrialRunner:
 
     def __init__(self, train: DataFrame, validation: DataFrame, log: TrialLog):
         self._train, self._validation, self._log = train, validation, log
+        self._bins = SharedBins(train, validation)
+        self._fits = partial(growing_fits, shared=self._bins) if is_large(train) else growing_fits
         self._news: SimpleQueue[tuple[str, float | Trial | Exception]] = SimpleQueue()
         self._running: dict[BoostingSettings, tuple[Thread, Event]] = {}
         self.trials = {trial.settings: trial for trial in log.trials()}
@@ -37,7 +41,7 @@ class TrialRunner:
 
     def _fit(self, settings: BoostingSettings, tag: str, called_off: Event) -> None:
         def in_full() -> None:
-            for fit in growing_fits(self._train, self._validation, settings):
+            for fit in self._fits(self._train, self._validation, settings):
                 self._news.put((tag, self._log.keep(fit) if fit.is_finished else fit.best_rmse))
                 if called_off.is_set():
                     return
@@ -92,4 +96,5 @@ class TrialRunner:
         return self
 
     def __exit__(self, *_) -> None:
-        self.pursue(())
+        with self._bins:
+            self.pursue(())
