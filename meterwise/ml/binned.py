@@ -169,20 +169,29 @@ class BinnedRows:
         return total
 
     def histograms(self, growths: Sequence[Growth], fraction: float | None) -> list[np.ndarray]:
-        """What each tree wants, out of its own ``draw_counts`` of the rows. The trees share one pass."""
+        """What each tree wants, out of its own ``draw_counts`` of the rows. The trees share one pass.
+
+        If they are several roots that each draw most rows, all rows are added up once, and each root only adds up
+        those that it has to take off.
+        """
         starts, asked = self.starts, [(growth.seed, growth.tree, growth.wanted) for growth in growths]
         ends, has_changed = np.cumsum([len(growth.wanted) for growth in growths]), self._changes not in self._moments
+        by_absence = len(growths) > 1 and (fraction or 0) > 0.5 and all(len(growth.tree) == 1 for growth in growths)
 
         def tally(blocks: Iterable[Block]) -> Iterator[np.ndarray]:
             keep_freed_memory()
-            sums = np.zeros((ends[-1] + 1, starts[-1]), complex)
+            sums, whole = np.zeros((ends[-1] + 1, starts[-1]), complex), np.zeros((1, starts[-1]), complex)
             parts, routes = np.split(sums, ends[:-1]), Routes([tree for _, tree, _ in asked])
             for block in blocks:
                 if has_changed:
                     sums[-1, 0] += complex(block[2].sum(), np.square(block[2]).sum())
                 for part, (seed, tree, nodes), leaves in zip(parts, asked, routes.leaves(block[1]), strict=True):
                     counts = draw_counts([*seed, *block[0]], len(leaves), fraction)
-                    add_rows(part, starts, tree, nodes, block, counts, leaves)
+                    add_rows(part, starts, tree, nodes, block, 1 - counts if by_absence else counts, leaves)
+                if by_absence:
+                    add_rows(whole, starts, tree, nodes, block, np.ones_like(counts), leaves)
+            if by_absence:
+                sums[:-1] = whole - sums[:-1]
             yield sums
 
         parts = self.blocks.mapPartitions(tally)
@@ -232,7 +241,7 @@ class BinnedRows:
             _, bins, targets = block
             left, sums = targets - offset, np.empty(len(steps))
             for at, (tree, values) in enumerate(steps):
-                left -= values.take(reached(tree, bins))
+                left -= values.take(reached(tree, bins)) if len(tree) > 1 else values[0]
                 sums[at] = np.square(left).sum()
             return sums
 
