@@ -8,14 +8,14 @@ from pyspark.ml import Estimator
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import functions as F
 
-from meterwise.ml import binned
+from meterwise.ml import binned, scoring
 from meterwise.ml import forest as forests
 from meterwise.ml.forest import ForestSettings, fit_forest
 from meterwise.ml.tree_kernels import draw_counts
 from meterwise.ml.trees import tree_nodes
 from meterwise.runtime import freeing_shuffles
 from tests.made_up import random_trips
-from tests.support import by_key, count_as_large, leaving_no_shuffle_files
+from tests.support import by_key, count_as_large, leaving_no_shuffle_files, trip_table
 from tests.test_models import matrix_of, metrics
 
 SMALL = ForestSettings(trees=6, depth=4, features_per_split=6, min_leaf_rows=8)
@@ -104,3 +104,14 @@ def test_the_shards_of_a_deep_forest_share_their_importances(spark, train, monke
     splits = nodes.dropna()
     assert nodes.rows.min() == 4
     assert (nodes.rows[splits.left].to_numpy() + nodes.rows[splits.right].to_numpy() == splits.rows).all()
+
+
+@pytest.mark.parametrize("trees, depth", [(6, 10), (1, 2), (2, 0)])
+def test_trips_scored_in_bulk_get_the_very_predictions_of_spark_ml(spark, train, monkeypatch, trees, depth):
+    model = scoring.fare_model(fit_forest(train, replace(SMALL, trees=trees, depth=depth, min_leaf_rows=1)))
+    trips = trip_table(spark, random_trips(300, seed=2))
+    trips = trips.withColumn("passenger_count", F.nullif("passenger_count", F.lit(1)))
+    expected = predictions(model, trips)
+    monkeypatch.setattr(scoring, "BULK_FROM_VOTES", 0)
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", None)
+    assert by_key(scoring.score_trips(model, trips), "fare_amount") == expected
