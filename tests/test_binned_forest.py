@@ -13,7 +13,10 @@ from meterwise.ml import forest as forests
 from meterwise.ml.forest import ForestSettings, fit_forest
 from meterwise.ml.tree_kernels import draw_counts
 from meterwise.ml.trees import tree_nodes
+from meterwise.operators.features import BASE_FEATURES
+from meterwise.plans.steps import report_tree_model
 from meterwise.runtime import freeing_shuffles
+from meterwise.sources.sinks import Outputs
 from tests.made_up import random_trips
 from tests.support import by_key, count_as_large, leaving_no_shuffle_files, trip_table
 from tests.test_models import matrix_of, metrics
@@ -115,3 +118,13 @@ def test_trips_scored_in_bulk_get_the_very_predictions_of_spark_ml(spark, train,
     monkeypatch.setattr(scoring, "BULK_FROM_VOTES", 0)
     monkeypatch.setattr(RandomForestRegressionModel, "transform", None)
     assert by_key(scoring.score_trips(model, trips), "fare_amount") == expected
+
+
+def test_the_report_of_a_forest_is_scored_in_bulk(spark, train, monkeypatch, tmp_path):
+    forest, matrix = fit_forest(train, SMALL), train.withColumn("split", F.lit("train"))
+    expected = predictions(forest, matrix)
+    monkeypatch.setattr(scoring, "BULK_FROM_VOTES", 0)
+    monkeypatch.setattr(RandomForestRegressionModel, "transform", None)
+    reported = report_tree_model(forest, matrix, BASE_FEATURES, Outputs(spark, str(tmp_path), "forest"))
+    assert reported.columns == ["trip_key", "fare_amount", "split", "prediction"]
+    assert by_key(reported, "prediction") == expected
