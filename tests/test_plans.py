@@ -6,11 +6,11 @@ import pytest
 
 from meterwise.operators.cleaning import TIGHT
 from meterwise.operators.ranking import newest_rows
-from meterwise.plans import distances, fares, features, ingest, outliers, places, selection
+from meterwise.plans import distances, fares, features, ingest, outliers, places, selection, steps
 from meterwise.sources.csv_lines import accepted_lines, parse_lines
 from meterwise.sources.schemas import TRIPS
 from meterwise.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 ROW_SHUFFLE = re.compile(r"Exchange (hash|range|Single|RoundRobin)")
 
@@ -73,3 +73,11 @@ def test_filters_on_parsed_fields_do_not_repeat_the_parsing(spark, small_dir):
 def test_old_versions_are_dropped_before_the_shuffle(spark, small_dir):
     plan = physical_plan(newest_rows(read_table(spark, small_dir, "trip_feed"), "trip_key", "delivery_id"))
     assert re.search(r"WindowGroupLimit .*Partial", plan)
+
+
+def test_the_time_of_a_trip_is_parsed_only_once_for_a_model(spark, odd_dir, monkeypatch):
+    trips, plans, store = read_table(spark, odd_dir, "trips"), [], steps.store
+    expected = steps.stored_features(TIGHT.timed().keep(trips))
+    monkeypatch.setattr(steps, "store", lambda df: plans.append(physical_plan(df)) or store(df))
+    assert_same_rows(steps.model_trips(spark, odd_dir, TIGHT), expected, tolerance=0)
+    assert plans[0].count("RLIKE") == 1 and expected.count() < TIGHT.keep(trips).count()
